@@ -1,0 +1,17 @@
+"""Size guards for joins against catalogue-sized tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a catalogue side may have to be broadcast to every task.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; bigger sides keep the planner's choice
+    (a shuffled join, with AQE free to re-plan from measured sizes)."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
