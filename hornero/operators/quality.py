@@ -18,6 +18,11 @@ USER_STATUSES = ("activo", "inactivo")
 EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
 
 
+def errors_of(v: Column, codes: list[Column]) -> Column:
+    """Field codes of an object body, in rule order."""
+    return F.array_compact(F.array(*codes))
+
+
 def _with_errors(df: DataFrame, codes: list[Column]) -> DataFrame:
     e = R.errors(F.col("v"), F.col("is_obj"), codes)
     return df.select("request_id", e.alias("errors")).withColumn("valid", F.size("errors") == 0)
