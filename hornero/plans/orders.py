@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hornero.operators import changes as ch
@@ -130,3 +130,103 @@ def delete_couriers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     change = ch.delete_couriers(events, t.couriers, t.deliveries)
     _publish(spark, "delete_couriers", change, out_dir)
     return change.result
+
+
+
+def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole order intake: validate new-order requests, resolve each one's recipe (by id, else
+    by name), apply the service defaults and size codes, admit the orders in arrival order
+    against stock (all-or-nothing, every ingredient of recipe x quantity), deduct accepted needs
+    first-expired-first-out, append the accepted orders and dispatch a delivery for each
+    accepted home-delivery order.
+
+    An order whose given recipe id is not an active recipe, or whose ingredients are short, is
+    refused as 'stock_insuficiente'; an order whose recipe cannot be resolved skips the stock
+    gate. Publishes order_lines, stock_lots, movements, deliveries and rejects as one version
+    and returns one outcome row per request.
+    """
+    from hornero.functions import json_body as J
+    from hornero.operators import ledger as lg
+    from hornero.operators import quality as q
+    from hornero.operators import recipes as rec
+
+    t = _t(spark, data_dir)
+    reqs = _new_orders(t)
+    v = F.col("v")
+    defaults = od.default_order_requests(reqs)
+    extra = reqs.select(
+        "request_id", "ts", F.col("actor_email").alias("cashier_email"),
+        F.size(q.errors_of(v, q.order_codes(v))).alias("n_err"),
+        od.size_code(J.any_text(v, "pizza_size")).alias("pizza_size"),
+        F.coalesce(J.integer(v, "pizza_id"), F.lit(0)).alias("pizza_id"),
+        J.text(v, "pizza_name").alias("term"),
+    )
+    orders = defaults.join(extra, "request_id", "inner")
+    active = t.recipes.filter(F.col("active")).select(F.col("id").alias("recipe_id"), F.lit(True).alias("_active"))
+    terms = orders.filter(F.col("recipe_id").isNull()).select("term").filter(
+        F.col("term").isNotNull() & (F.col("term") != "")
+    ).distinct()
+    named = rec.match_recipe_by_name(terms, t.recipes).select("term", F.col("recipe_id").alias("named_id"))
+    orders = (
+        orders.join(active, "recipe_id", "left")
+        .join(named, "term", "left")
+        .withColumn("unknown_recipe", F.col("recipe_id").isNotNull() & F.col("_active").isNull())
+        .withColumn("resolved", F.coalesce(F.col("recipe_id"), F.col("named_id")))
+        .withColumn(
+            "reject",
+            F.when(F.col("n_err") > 0, F.lit("invalid")).when(F.col("unknown_recipe"), F.lit("stock_insuficiente")),
+        )
+        .checkpoint(eager=True)
+    )
+    components = rec.recipe_components(t.recipe_lines, t.ingredients)
+    per_recipe = components.groupBy("recipe_id", "ingredient_id").agg(F.sum("qty").alias("per_unit"))
+    gated = orders.filter(F.col("reject").isNull() & F.col("resolved").isNotNull())
+    lines = gated.join(per_recipe, gated["resolved"] == per_recipe["recipe_id"], "inner").select(
+        "request_id", "ingredient_id", (F.col("per_unit") * F.col("quantity")).cast("decimal(20,2)").alias("need"),
+    )
+    avail = t.stock_lots.groupBy("ingredient_id").agg(F.sum("qty").alias("avail"))
+    decided = lg.admit(spark, lines, avail)
+    outcome = orders.join(decided, "request_id", "left").withColumn(
+        "reason",
+        F.when(F.col("reject").isNotNull(), F.col("reject")).when(~F.coalesce(F.col("accepted"), F.lit(True)), "stock_insuficiente"),
+    ).checkpoint(eager=True)
+    ok = outcome.filter(F.col("reason").isNull())
+    new_lines = ok.select(
+        "order_id", F.lit(1).cast("bigint").alias("line_no"), F.col("pizza_id").cast("bigint").alias("pizza_id"),
+        "quantity", "unit_price", F.coalesce(F.col("total_price"), (F.col("unit_price") * F.col("quantity")).cast("decimal(10,2)")).alias("total_price"),
+        "pizza_size", "pizza_category", "pizza_name", "address", F.col("resolved").alias("recipe_id"),
+        F.lit("pendiente").alias("status"), "mode", "customer", "cashier_email",
+    )
+    taken = lines.join(decided.filter(F.col("accepted")), "request_id", "left_semi")
+    allocation = lg.allocate_lots(
+        taken.select(F.col("request_id").alias("demand_id"), "ingredient_id", F.col("need").alias("qty")),
+        t.stock_lots.select(F.col("id").alias("lot_id"), "ingredient_id", "qty", "expires_on"),
+        order=[F.asc("demand_id")], chunk=F.floor(F.col("demand_id") / lg.ARRIVAL_CHUNK),
+    )
+    moves = taken.join(ok.select("request_id", "order_id", "cashier_email", "ts"), "request_id").select(
+        "request_id", F.lit(0).alias("line"), "ingredient_id", F.lit("SALIDA").alias("kind"),
+        F.concat(F.lit("Orden "), F.col("order_id")).alias("reason"), F.col("need").alias("qty"),
+        F.col("order_id").alias("reference"), F.col("cashier_email").alias("actor"), "ts",
+    )
+    moves = moves.withColumn("line", F.row_number().over(Window.partitionBy("request_id").orderBy("ingredient_id")))
+    accepted_reqs = reqs.join(ok.select("request_id"), "request_id", "left_semi")
+    deliveries, no_courier = pt.assign_deliveries(accepted_reqs, t.couriers)
+    top = t.deliveries.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_m"))
+    new_deliveries = deliveries.crossJoin(F.broadcast(top)).select(
+        (F.col("_m") + F.col("request_id")).alias("id"), "order_id", "address", "customer", "assigned_on",
+        "promised_time", "courier_id", "status",
+    )
+    rejects = outcome.filter(F.col("reason").isNotNull()).select("request_id", "reason").unionByName(
+        no_courier.select("request_id", "reason")
+    )
+    publish(spark, out_dir or default_out(spark, "place_orders"), {
+        "order_lines": t.order_lines.unionByName(new_lines),
+        "stock_lots": lg.drain_lots(t.stock_lots, allocation),
+        "movements": t.movements.unionByName(lg._new_movements(t.movements, moves)),
+        "deliveries": t.deliveries.unionByName(new_deliveries),
+        "rejects": rejects,
+    })
+    return outcome.select(
+        "request_id", "order_id", F.col("resolved").alias("recipe_id"),
+        F.col("reason").isNull().alias("accepted"), "reason",
+    )
