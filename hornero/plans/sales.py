@@ -86,3 +86,12 @@ def sales_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = out_dir or default_out(spark, "sales_reports")
     raw = load_table(spark, data_dir, "pizza_sales")
     return run_sales_reports(spark, raw, out_dir)["typed"]
+
+
+def read_report_files(spark: SparkSession, data_dir: str, name: str = "sales_by_category",
+                      out_dir: str | None = None) -> DataFrame:
+    """Serve one report: run the report job into ``out_dir`` and read the report's part files
+    back (no rows for a missing folder, unreadable files skipped)."""
+    out_dir = out_dir or default_out(spark, "sales_reports")
+    run_sales_reports(spark, load_table(spark, data_dir, "pizza_sales"), out_dir)
+    return report_io.read_report(spark, out_dir, name)
