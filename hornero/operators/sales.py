@@ -40,15 +40,49 @@ def truncated_quantity(c: Column) -> Column:
     return F.trim(c).try_cast("decimal(38,10)").try_cast("int")
 
 
+def shape_of(fmt: str) -> str | None:
+    """An anchored regex every text parseable under ``fmt`` matches, or None when unknown.
+
+    Doubled letters take exactly that many digits, single letters one or two, 'yyyy' four or
+    more. A failed parse is expensive (the parser throws internally), so each format is only
+    tried on texts of its shape; a shape never rejects a text the format would accept.
+    """
+    out = ""
+    i = 0
+    while i < len(fmt):
+        ch = fmt[i]
+        j = i
+        while j < len(fmt) and fmt[j] == ch:
+            j += 1
+        n = j - i
+        if ch == "y":
+            out += r"[+-]?[0-9]{4,}" if n >= 4 else r"[0-9]{%d}" % n
+        elif ch in "MdHms":
+            out += r"[0-9]{1,2}" if n == 1 else r"[0-9]{%d}" % n
+        elif ch.isalpha():
+            return None
+        else:
+            out += "\\" + ch if ch in r".^$*+?()[]{}|\/" else ch
+        i = j
+    return "^" + out + "$"
+
+
+def _parse(text: Column, fmt: str) -> Column:
+    attempt = F.try_to_timestamp(text, F.lit(fmt))
+    shape = shape_of(fmt)
+    return attempt if shape is None else F.when(text.rlike(shape), attempt)
+
+
 def order_timestamp(
     date: Column,
     time: Column,
     datetime_formats: Sequence[str] = DATETIME_FORMATS,
     date_formats: Sequence[str] = DATE_FORMATS,
 ) -> Column:
+    """First format that parses "date time", then the date alone at midnight."""
     joined = F.concat(date, F.lit(" "), time)
-    tries = [F.try_to_timestamp(joined, F.lit(f)) for f in datetime_formats]
-    tries += [F.try_to_timestamp(date, F.lit(f)) for f in date_formats]
+    tries = [_parse(joined, f) for f in datetime_formats]
+    tries += [_parse(date, f) for f in date_formats]
     return F.coalesce(*tries)
 
 

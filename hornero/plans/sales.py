@@ -13,6 +13,51 @@ from hornero.sources import reports as report_io
 from hornero.sources.tables import load_table
 from hornero.sources.versions import default_out, write_table
 
+# Reference SQL (DuckDB, tables as views) stating what each report returns; the tests compare
+# the jobs with it.
+_TYPED_SQL = open(os.path.join(os.path.dirname(__file__), "sales_reference.sql"), encoding="utf-8").read()
+
+SALES_BY_CATEGORY_SQL = _TYPED_SQL + """
+SELECT pizza_category, CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS total_sales,
+       CAST(sum(quantity_i) AS BIGINT) AS total_qty
+FROM valid GROUP BY pizza_category ORDER BY total_sales DESC, pizza_category NULLS FIRST"""
+
+SALES_BY_SIZE_SQL = _TYPED_SQL + """
+SELECT pizza_size, CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS total_sales,
+       CAST(sum(quantity_i) AS BIGINT) AS total_qty
+FROM valid GROUP BY pizza_size ORDER BY total_sales DESC, pizza_size NULLS FIRST"""
+
+HOURLY_SALES_SQL = _TYPED_SQL + """
+SELECT order_hour, CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS sales, CAST(sum(quantity_i) AS BIGINT) AS qty
+FROM valid GROUP BY order_hour ORDER BY order_hour"""
+
+TOP_PIZZAS_SQL = _TYPED_SQL + """
+SELECT pizza_name, CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS total_sales,
+       CAST(sum(quantity_i) AS BIGINT) AS total_qty
+FROM valid GROUP BY pizza_name ORDER BY total_sales DESC, pizza_name NULLS FIRST LIMIT 5"""
+
+DAILY_KPIS_SQL = _TYPED_SQL + """
+SELECT order_date_std, daily_sales, daily_qty, orders,
+       -- exact half-up division in integer cents
+       CAST(sign(c) * ((2 * abs(c) + o) // (2 * o)) AS DECIMAL(38,0)) / 100 AS avg_ticket
+FROM (SELECT *, CAST(daily_sales * 100 AS HUGEINT) AS c, greatest(orders, 1) AS o FROM (
+    SELECT order_date_std, CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS daily_sales,
+           CAST(sum(quantity_i) AS BIGINT) AS daily_qty, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+    FROM valid GROUP BY order_date_std
+)) ORDER BY order_date_std"""
+
+SALES_INGEST_AUDIT_SQL = _TYPED_SQL + """
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+       CAST(count(*) FILTER (WHERE order_ts IS NOT NULL AND amount IS NOT NULL) AS BIGINT) AS valid_rows
+FROM sales"""
+
+INVALID_SALES_ROWS_SQL = _TYPED_SQL + """
+SELECT order_details_id, order_id, pizza_id, quantity, order_date, order_time, unit_price, total_price,
+       pizza_size, pizza_category, pizza_ingredients, pizza_name,
+       list_filter([CASE WHEN order_ts IS NULL THEN 'order_ts' END, CASE WHEN amount IS NULL THEN 'amount' END],
+                   lambda x: x IS NOT NULL) AS reasons
+FROM sales WHERE order_ts IS NULL OR amount IS NULL"""
+
 
 def _typed(spark: SparkSession, data_dir: str, keep_raw: bool = False) -> DataFrame:
     use_utc(spark)
