@@ -14,6 +14,102 @@ from hornero.sources import requests as rq
 from hornero.sources.tables import Tables
 
 
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+_FOLD = "translate(lower({}), 'áéíóúüñ', 'aeiouun')"
+_PLACES = """CASE WHEN lower(coalesce(i.unit, '')) LIKE '%kg%' OR lower(coalesce(i.unit, '')) LIKE '%lt%' THEN 3
+     WHEN lower(coalesce(i.unit, '')) LIKE '%und%' OR lower(coalesce(i.unit, '')) IN ('unidad', 'unid') THEN 0
+     WHEN lower(coalesce(i.unit, '')) LIKE '%g%' OR lower(coalesce(i.unit, '')) LIKE '%ml%' THEN 0
+     ELSE 3 END"""
+_LOTS = """SELECT l.id AS lot_id, l.ingredient_id, i.name AS ingredient_name, i.unit, l.lot, l.qty, l.min_threshold,
+       l.expires_on, l.created_at
+FROM stock_lots l JOIN ingredients i ON i.id = l.ingredient_id AND i.active"""
+
+ACTIVE_INGREDIENTS_SQL = f"SELECT * FROM ingredients WHERE active ORDER BY {_FOLD.format('name')}, id"
+
+STOCK_DETAIL_SQL = _LOTS + f" ORDER BY {_FOLD.format('i.name')}, l.id"
+
+LOW_STOCK_SQL = _LOTS + f" WHERE l.qty <= l.min_threshold ORDER BY {_FOLD.format('i.name')}, l.id"
+
+STOCK_ALERTS_SQL = f"""
+SELECT l.id AS lot_id, l.ingredient_id, i.name AS ingredient_name, i.supplier, l.lot, l.qty, l.min_threshold,
+       CAST(greatest(0, l.min_threshold - l.qty) AS DECIMAL(11,2)) AS deficit,
+       CASE WHEN l.qty = 0 THEN 'CRITICA' WHEN l.qty < l.min_threshold / 2 THEN 'ALTA' ELSE 'MEDIA' END AS urgency
+FROM stock_lots l JOIN ingredients i ON i.id = l.ingredient_id AND i.active
+WHERE l.qty <= l.min_threshold
+ORDER BY CASE urgency WHEN 'CRITICA' THEN 1 WHEN 'ALTA' THEN 2 ELSE 3 END, {_FOLD.format('i.name')}, l.id"""
+
+ALERT_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total, CAST(count(*) FILTER (WHERE urgency = 'CRITICA') AS BIGINT) AS critical,
+       CAST(count(*) FILTER (WHERE urgency = 'ALTA') AS BIGINT) AS high,
+       CAST(count(*) FILTER (WHERE urgency = 'MEDIA') AS BIGINT) AS medium
+FROM ({STOCK_ALERTS_SQL})"""
+
+REORDER_SUGGESTIONS_SQL = f"""
+SELECT lot_id, ingredient_id, lot, unit, deficit,
+       CAST(round(deficit + greatest(min_threshold * 0.10, 1), 3) AS DECIMAL(12,3)) AS suggested_qty, 'ENTRADA' AS kind
+FROM (
+    SELECT l.id AS lot_id, l.ingredient_id, l.lot, i.unit, l.min_threshold,
+           CAST(greatest(0, CASE WHEN {_PLACES} = 0 THEN round(l.min_threshold - l.qty, 0)
+                                 ELSE round(l.min_threshold - l.qty, 3) END) AS DECIMAL(12,3)) AS deficit
+    FROM stock_lots l JOIN ingredients i ON i.id = l.ingredient_id AND i.active
+    WHERE l.qty <= l.min_threshold
+) WHERE deficit > 0"""
+
+DISPLAY_LOT_QUANTITIES_SQL = f"""
+SELECT l.id AS lot_id, i.unit, {_PLACES} AS places,
+       CAST(CASE WHEN {_PLACES} = 0 THEN round(l.qty, 0) ELSE round(l.qty, 3) END AS DECIMAL(13,3)) AS qty_shown,
+       CAST(CASE WHEN {_PLACES} = 0 THEN round(l.min_threshold, 0) ELSE round(l.min_threshold, 3) END AS DECIMAL(13,3))
+           AS threshold_shown
+FROM stock_lots l JOIN ingredients i ON i.id = l.ingredient_id"""
+
+DELETABLE_INGREDIENTS_SQL = """
+SELECT id, name, active FROM ingredients i
+WHERE NOT EXISTS (SELECT 1 FROM stock_lots l WHERE l.ingredient_id = i.id AND l.qty > 0)
+  AND NOT EXISTS (SELECT 1 FROM recipe_lines rl JOIN recipes r ON r.id = rl.recipe_id AND r.active
+                  WHERE rl.ingredient_id = i.id)"""
+
+LOOKUP_REQUESTED_INGREDIENTS_SQL = """
+SELECT * FROM ingredients WHERE active AND id IN (
+    SELECT TRY_CAST(regexp_extract(path, '^/api/ingredientes/([0-9]+)$', 1) AS BIGINT)
+    FROM api_requests WHERE method IN ('PUT', 'DELETE') AND regexp_full_match(path, '/api/ingredientes/[0-9]+'))"""
+
+MOVEMENT_DETAIL_SQL = """
+SELECT m.id, m.ingredient_id, i.name AS ingredient_name, i.unit, m.kind, m.reason, m.qty, m.reference, m.actor, m.ts
+FROM movements m JOIN ingredients i ON i.id = m.ingredient_id"""
+
+MOVEMENT_SUMMARY_SQL = f"""
+SELECT m.ingredient_id, i.name AS ingredient_name,
+       CAST(sum(CASE WHEN kind = 'ENTRADA' THEN qty ELSE 0 END) AS DECIMAL(20,2)) AS total_in,
+       CAST(sum(CASE WHEN kind = 'SALIDA' THEN qty ELSE 0 END) AS DECIMAL(20,2)) AS total_out,
+       CAST(count(*) AS BIGINT) AS movement_count
+FROM movements m JOIN ingredients i ON i.id = m.ingredient_id
+WHERE m.ts BETWEEN TIMESTAMPTZ '2025-01-01 00:00:00+00' AND TIMESTAMPTZ '2025-06-30 00:00:00+00'
+GROUP BY m.ingredient_id, i.name ORDER BY {_FOLD.format('i.name')}, m.ingredient_id"""
+
+MOVEMENT_HISTORY_SQL = MOVEMENT_DETAIL_SQL + """
+WHERE m.ingredient_id = 1 AND m.kind = 'SALIDA' ORDER BY m.ts DESC NULLS LAST, m.id LIMIT 50"""
+
+STOCK_SUFFICIENCY_SQL = """
+WITH req AS (
+    SELECT request_id,
+           json_type(body, '$.ingrediente_id') AS ti, json_extract_string(body, '$.ingrediente_id') AS si,
+           json_type(body, '$.cantidad') AS tq, json_extract_string(body, '$.cantidad') AS sq
+    FROM api_requests
+    WHERE method = 'POST' AND path = '/api/stock/salida' AND json_valid(body) AND json_type(body) = 'OBJECT'
+), typed AS (
+    SELECT request_id,
+           CASE WHEN ti IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR') THEN TRY_CAST(trim(si) AS DECIMAL(38,10)) END AS ing,
+           CASE WHEN tq IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR') THEN TRY_CAST(trim(sq) AS DECIMAL(38,10)) END AS qty
+    FROM req
+)
+SELECT request_id, CAST(ing AS BIGINT) AS ingredient_id, CAST(round(qty, 2) AS DECIMAL(12,2)) AS need,
+       CAST(coalesce((SELECT sum(qty) FROM stock_lots l WHERE l.ingredient_id = CAST(typed.ing AS BIGINT)), 0)
+            AS DECIMAL(20,2)) AS on_hand,
+       coalesce((SELECT sum(qty) FROM stock_lots l WHERE l.ingredient_id = CAST(typed.ing AS BIGINT)), 0)
+            >= CAST(round(qty, 2) AS DECIMAL(12,2)) AS sufficient
+FROM typed WHERE ing > 0 AND ing = trunc(ing) AND qty > 0"""
+
+
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     use_utc(spark)
     return Tables(spark, data_dir)

@@ -16,6 +16,50 @@ from hornero.sources.tables import Tables
 from hornero.sources.versions import default_out, publish, write_table
 
 
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+_FOLD = "translate(lower({}), 'áéíóúüñ', 'aeiouun')"
+
+ORDER_TICKETS_SQL = """
+SELECT order_id, CAST(sum(total_price) AS DECIMAL(20,2)) AS total,
+       arg_min({'c': customer}, line_no).c AS customer, arg_min({'s': status}, line_no).s AS status,
+       arg_min({'e': cashier_email}, line_no).e AS cashier_email,
+       string_agg(coalesce(pizza_name, 'null') || ' ' ||
+                  CASE pizza_size WHEN 'S' THEN 'Pequeña' WHEN 'M' THEN 'Mediana' WHEN 'L' THEN 'Grande'
+                                  WHEN 'XL' THEN 'Familiar' ELSE pizza_size END || ' x' || quantity, ', '
+                  ORDER BY line_no) AS items,
+       CAST(count(*) AS BIGINT) AS line_count
+FROM order_lines GROUP BY order_id"""
+
+SEARCH_ORDERS_SQL = f"""
+SELECT order_id, line_no, customer, status, cashier_email, total_price FROM order_lines
+WHERE {_FOLD.format('customer')} LIKE '%' || {_FOLD.format("'jose'")} || '%'"""
+
+ORDERS_BY_CASHIER_SQL = f"""
+SELECT order_id, line_no, cashier_email, status, total_price FROM order_lines
+WHERE {_FOLD.format('cashier_email')} IN (SELECT {_FOLD.format('email')} FROM app_users WHERE id = 2)"""
+
+RESOLVE_COURIERS_SQL = f"""
+WITH ev AS (
+    SELECT request_id,
+           CASE WHEN json_type(body, '$.correo') = 'VARCHAR' THEN json_extract_string(body, '$.correo') END AS correo,
+           CASE WHEN json_type(body, '$.telefono') NOT IN ('NULL') THEN json_extract_string(body, '$.telefono') END AS tel
+    FROM api_requests
+    WHERE method = 'PUT' AND (regexp_full_match(path, '/api/domicilios/[^/]+/estado')
+                              OR regexp_full_match(path, '/api/repartidores/[^/]+/estado'))
+      AND json_valid(body) AND json_type(body) = 'OBJECT'
+), keyed AS (
+    SELECT request_id,
+           CASE WHEN length(trim(correo)) > 0 THEN 'email' WHEN length(trim(tel)) > 0 THEN 'phone' END AS matched_by,
+           correo, tel FROM ev
+)
+SELECT k.request_id, k.matched_by, min(c.id) AS courier_id,
+       coalesce(arg_min(coalesce({_FOLD.format('trim(c.status)')}, '') <> 'inactivo', c.id), false) AS authorized
+FROM keyed k LEFT JOIN couriers c ON
+    (k.matched_by = 'email' AND {_FOLD.format('c.email')} = {_FOLD.format('k.correo')})
+    OR (k.matched_by = 'phone' AND c.phone = k.tel)
+GROUP BY k.request_id, k.matched_by"""
+
+
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     use_utc(spark)
     return Tables(spark, data_dir)

@@ -17,6 +17,47 @@ from hornero.sources.tables import Tables
 from hornero.sources.versions import default_out, publish
 
 
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+_EMAIL = "lower(regexp_replace({}, '^\\s+|\\s+$', '', 'g'))"
+
+USER_DIRECTORY_SQL = f"""
+SELECT id, name, {_EMAIL.format('email')} AS email, phone, role, status,
+       lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'activo' AS is_active, created_at
+FROM app_users"""
+
+FIND_USERS_SQL = f"""
+WITH contacts AS (
+    SELECT DISTINCT 'email' AS kind, actor_email AS contact FROM api_requests WHERE actor_email IS NOT NULL
+    UNION
+    SELECT DISTINCT 'phone', json_extract_string(body, '$.telefono') FROM api_requests
+    WHERE method = 'POST' AND path = '/usuarios' AND json_valid(body) AND json_type(body) = 'OBJECT'
+      AND json_type(body, '$.telefono') = 'VARCHAR'
+      AND length(regexp_replace(json_extract_string(body, '$.telefono'), '^\\s+|\\s+$', '', 'g')) > 0
+)
+SELECT c.kind, c.contact, arg_min(u.id, u.id) AS user_id, arg_min(u.name, u.id) AS name,
+       arg_min(u.role, u.id) AS role, arg_min(u.status, u.id) AS status
+FROM contacts c LEFT JOIN app_users u ON
+    (c.kind = 'email' AND {_EMAIL.format('u.email')} = {_EMAIL.format('c.contact')})
+    OR (c.kind = 'phone' AND regexp_replace(u.phone, '^\\s+|\\s+$', '', 'g')
+                             = regexp_replace(c.contact, '^\\s+|\\s+$', '', 'g'))
+GROUP BY c.kind, c.contact"""
+
+AUDIT_ACTOR_ROLES_SQL = f"""
+SELECT r.request_id,
+       CASE WHEN r.path = '/api/ingredientes' OR r.path LIKE '/api/ingredientes/%' OR r.path = '/api/recetas'
+                 OR r.path LIKE '/api/recetas/%' OR r.path = '/api/stock' OR r.path LIKE '/api/stock/%' THEN 'admin'
+            WHEN r.path = '/api/validaciones/preparar-receta' THEN 'any'
+            WHEN r.path = '/api/ordenes' OR r.path LIKE '/api/ordenes/%' THEN 'cajero' END AS required_role,
+       u.role,
+       CASE WHEN required_role IS NULL THEN 'open'
+            WHEN r.actor_email IS NULL OR u.role IS NULL THEN 'unknown_user'
+            WHEN required_role <> 'any' AND lower(u.role) <> required_role THEN 'wrong_role'
+            ELSE 'allowed' END AS verdict
+FROM api_requests r LEFT JOIN (
+    SELECT {_EMAIL.format('email')} AS ek, arg_min(role, id) AS role FROM app_users GROUP BY 1
+) u ON u.ek = {_EMAIL.format('r.actor_email')}"""
+
+
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     use_utc(spark)
     return Tables(spark, data_dir)

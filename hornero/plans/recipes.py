@@ -12,6 +12,74 @@ from hornero.sources import requests as rq
 from hornero.sources.tables import Tables
 
 
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+_FOLD = "translate(lower({}), 'áéíóúüñ', 'aeiouun')"
+_COMPONENTS = """SELECT rl.id AS line_id, rl.recipe_id, rl.ingredient_id, rl.qty, i.name AS ingredient_name, i.unit, i.unit_cost
+FROM recipe_lines rl JOIN ingredients i ON i.id = rl.ingredient_id AND i.active"""
+_COST = f"""SELECT r.id AS recipe_id, CAST(coalesce(sum(c.qty * c.unit_cost), 0) AS DECIMAL(31,4)) AS cost
+FROM recipes r LEFT JOIN ({_COMPONENTS}) c ON c.recipe_id = r.id WHERE r.active GROUP BY r.id"""
+_STOCK = "SELECT ingredient_id, sum(qty) AS on_hand FROM stock_lots GROUP BY ingredient_id"
+
+RECIPE_COMPONENTS_SQL = _COMPONENTS
+RECIPE_COST_SQL = _COST
+
+RECIPE_MARGIN_SQL = f"""
+SELECT r.id AS recipe_id, r.name, r.base_price, c.cost, CAST(r.base_price - c.cost AS DECIMAL(32,4)) AS margin,
+       -- margin / price * 100 rounded half-up to 2 places, in exact integer arithmetic
+       CASE WHEN r.base_price = 0 THEN NULL ELSE CAST(
+           sign(m) * ((2 * abs(m) * 100 + p) // (2 * p)) AS DECIMAL(38,0)) / 100 END AS margin_pct
+FROM recipes r JOIN ({_COST}) c ON c.recipe_id = r.id,
+     LATERAL (SELECT CAST((r.base_price - c.cost) * 10000 AS HUGEINT) AS m, CAST(r.base_price * 100 AS HUGEINT) AS p)
+WHERE r.active"""
+
+RECIPE_AVAILABILITY_SQL = f"""
+WITH lines AS (
+    SELECT c.recipe_id, c.ingredient_name AS name, c.unit, CAST(c.qty AS DECIMAL(21,2)) AS need,
+           coalesce(s.on_hand, 0) < c.qty AS short
+    FROM ({_COMPONENTS}) c LEFT JOIN ({_STOCK}) s ON s.ingredient_id = c.ingredient_id
+)
+SELECT r.id AS recipe_id, r.name, r.type, r.size, r.base_price, co.cost,
+       coalesce(bool_and(NOT l.short), true) AS available,
+       coalesce(list({{'name': l.name, 'need': l.need, 'unit': l.unit}} ORDER BY {_FOLD.format('l.name')}, l.need)
+                FILTER (WHERE l.short), []) AS missing
+FROM recipes r JOIN ({_COST}) co ON co.recipe_id = r.id LEFT JOIN lines l ON l.recipe_id = r.id
+WHERE r.active GROUP BY r.id, r.name, r.type, r.size, r.base_price, co.cost"""
+
+AVAILABILITY_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_recipes, CAST(count(*) FILTER (WHERE available) AS BIGINT) AS available,
+       CAST(count(*) FILTER (WHERE NOT available) AS BIGINT) AS unavailable
+FROM ({RECIPE_AVAILABILITY_SQL})"""
+
+MENU_BY_TYPE_SQL = f"""
+SELECT menu_type, menu_size, arg_min(recipe_id, k) AS recipe_id, arg_min(name, k) AS name,
+       arg_min(base_price, k) AS base_price
+FROM (
+    SELECT recipe_id, name, base_price,
+           CASE WHEN type <> '' THEN type
+                ELSE coalesce(nullif(split_part(name, ' ', 2), ''), 'Desconocido') END AS menu_type,
+           CASE WHEN size <> '' THEN size ELSE 'MEDIANA' END AS menu_size,
+           ({_FOLD.format('type')}, {_FOLD.format('size')}, recipe_id) AS k
+    FROM ({RECIPE_AVAILABILITY_SQL}) WHERE available
+) GROUP BY menu_type, menu_size ORDER BY menu_type, menu_size"""
+
+RECIPE_CATALOG_SQL = f"""
+SELECT r.id, r.name, r.type, r.size, r.base_price, r.waste_tolerance, co.cost,
+       coalesce(list({{'ingredient_id': c.ingredient_id, 'name': c.ingredient_name, 'unit': c.unit, 'qty': c.qty,
+                      'unit_cost': c.unit_cost}} ORDER BY {_FOLD.format('c.ingredient_name')}, c.line_id)
+                FILTER (WHERE c.line_id IS NOT NULL), []) AS ingredients
+FROM recipes r JOIN ({_COST}) co ON co.recipe_id = r.id LEFT JOIN ({_COMPONENTS}) c ON c.recipe_id = r.id
+WHERE r.active GROUP BY r.id, r.name, r.type, r.size, r.base_price, r.waste_tolerance, co.cost
+ORDER BY {_FOLD.format('r.type')}, {_FOLD.format('r.size')}, r.id"""
+
+DUPLICATE_ACTIVE_RECIPES_SQL = f"""
+SELECT recipe_id, type, size, keeper_id, recipe_id = keeper_id AS is_keeper FROM (
+    SELECT id AS recipe_id, type, size,
+           min(id) OVER (PARTITION BY {_FOLD.format('trim(type)')}, {_FOLD.format('trim(size)')}) AS keeper_id,
+           count(*) OVER (PARTITION BY {_FOLD.format('trim(type)')}, {_FOLD.format('trim(size)')}) AS n
+    FROM recipes WHERE active
+) WHERE n >= 2"""
+
+
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     use_utc(spark)
     return Tables(spark, data_dir)
