@@ -14,7 +14,7 @@ from hornero.sources.tables import schema, table_path
 from hornero.sources.versions import default_out
 from hornero.streaming.sinks import BATCH_COL, latest, read_batches, stream_files
 
-PARTIAL_DDL = "order_date_std date, order_id string, amount decimal(38,4), qty bigint"
+PARTIAL_DDL = "order_date_std date, order_id string, amount decimal(38,4), qty bigint, month date"
 DAILY_DDL = (
     "order_date_std date, daily_sales decimal(38,2), daily_qty bigint, orders bigint, avg_ticket decimal(38,2)"
 )
@@ -24,7 +24,7 @@ def run_daily_kpis(spark: SparkSession, source: str, out_dir: str, max_files: in
     """Keep per-day KPIs current as export files arrive; late rows for any past day update it.
 
     Distinct order counts cannot live in a streaming aggregate, so each micro-batch stores its
-    per-(day, order) partial sums (partitioned by day) and then recomputes only the days it
+    per-(day, order) partial sums (partitioned by month) and then recomputes only the days it
     touched from the partials of all batches so far. Batch outputs are keyed by batch id, so a
     replayed batch overwrites itself; progress is in ``out_dir/_checkpoint``.
     """
@@ -37,14 +37,16 @@ def run_daily_kpis(spark: SparkSession, source: str, out_dir: str, max_files: in
         partial = valid.groupBy("order_date_std", "order_id").agg(
             F.sum("amount").cast("decimal(38,4)").alias("amount"), F.sum("quantity_i").cast("bigint").alias("qty")
         )
-        partial.repartition("order_date_std").write.mode("overwrite").partitionBy("order_date_std").parquet(
+        partial = partial.withColumn("month", F.trunc("order_date_std", "month"))
+        partial.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
             os.path.join(partial_path, f"{BATCH_COL}={batch_id}")
         )
-        touched = partial.select("order_date_std").distinct()
+        # Only the months and days this batch touched are read back (partition pruning on month).
+        touched = partial.select("month", "order_date_std").distinct()
         history = read_batches(batch.sparkSession, partial_path, StructType.fromDDL(PARTIAL_DDL)).filter(
             F.col(BATCH_COL) <= batch_id
         )
-        history = history.join(touched, "order_date_std", "left_semi")
+        history = history.join(touched, ["month", "order_date_std"], "left_semi")
         per_order = history.groupBy("order_date_std", "order_id").agg(
             F.sum("amount").alias("amount"), F.sum("qty").alias("qty")
         )
