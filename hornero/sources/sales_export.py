@@ -46,6 +46,8 @@ def read_sales_csv(spark: SparkSession, path: str, sep: str | None = None) -> Da
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     df = clean_headers(df)
@@ -53,12 +55,15 @@ def read_sales_csv(spark: SparkSession, path: str, sep: str | None = None) -> Da
 
 
 def write_sales_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write sales rows as headered, fully quoted delimited text (for exchanges and tests)."""
+    """Write sales rows as headered, fully quoted delimited text (for exchanges and tests).
+    Values keep their surrounding spaces ('M ' and 'M' are different sizes)."""
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("sep", sep)
         .option("quoteAll", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
