@@ -33,6 +33,11 @@ def email_key(c: Column | str) -> Column:
 
 
 def blank_to_null(c: Column | str) -> Column:
-    """Empty (after trimming) optional text becomes NULL; other text is returned trimmed."""
+    """Empty (after trimming) optional text becomes NULL; other text is kept as sent."""
+    return F.when(F.length(strip(c)) > 0, col_(c))
+
+
+def trimmed_or_null(c: Column | str) -> Column:
+    """Text trimmed, with empty text as NULL."""
     s = strip(c)
     return F.when(F.length(s) > 0, s)

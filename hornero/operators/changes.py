@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hornero.functions import json_body as J
-from hornero.functions.text import blank_to_null, email_key, fold, strip
+from hornero.functions.text import blank_to_null, email_key, fold, strip, trimmed_or_null
 from hornero.operators.orders import ORDER_STATUSES, size_code
 from hornero.operators.parties import resolve_couriers
 
@@ -299,9 +299,9 @@ def _ingredient_values(v: Column) -> list[Column]:
         strip(J.text(v, "nombre")).alias("name"),
         strip(J.text(v, "unidad_medida")).alias("unit"),
         J.number(v, "costo_unitario").try_cast("decimal(10,2)").alias("unit_cost"),
-        blank_to_null(J.text(v, "alergenos")).alias("allergens"),
+        trimmed_or_null(J.text(v, "alergenos")).alias("allergens"),
         J.integer(v, "vida_util").try_cast("int").alias("shelf_life"),
-        blank_to_null(J.text(v, "proveedor")).alias("supplier"),
+        trimmed_or_null(J.text(v, "proveedor")).alias("supplier"),
     ]
 
 

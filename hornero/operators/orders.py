@@ -65,7 +65,8 @@ def default_order_requests(orders: DataFrame) -> DataFrame:
         "request_id",
         default_order_id(v, F.col("ts"), F.col("request_id")).alias("order_id"),
         order_quantity(v).alias("quantity"),
-        F.coalesce(J.number(v, "unit_price").try_cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)")).alias("unit_price"),
+        F.when(J.absent(v, "unit_price"), F.lit(0).cast("decimal(10,2)"))
+        .otherwise(J.number(v, "unit_price").try_cast("decimal(10,2)")).alias("unit_price"),
         J.number(v, "total_price").try_cast("decimal(10,2)").alias("total_price"),
         F.coalesce(mode, F.lit("para_llevar")).alias("mode"),
         F.lit("pendiente").alias("status"),

@@ -60,6 +60,50 @@ FROM keyed k LEFT JOIN couriers c ON
 GROUP BY k.request_id, k.matched_by"""
 
 
+_NUM = """CASE WHEN json_type(body, '$.{k}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+     THEN TRY_CAST(trim(json_extract_string(body, '$.{k}')) AS DECIMAL(38,10)) END"""
+_TEXT = "CASE WHEN json_type(body, '$.{k}') = 'VARCHAR' THEN json_extract_string(body, '$.{k}') END"
+_SENT = "CASE WHEN json_type(body, '$.{k}') <> 'NULL' THEN json_extract_string(body, '$.{k}') END"
+_BLANK_NULL = "CASE WHEN length(trim(" + _TEXT + ")) > 0 THEN " + _TEXT + " END"
+_NEW_ORDERS = """FROM api_requests WHERE method = 'POST' AND path = '/api/ordenes'
+  AND json_valid(body) AND json_type(body) = 'OBJECT'"""
+_SIZE = """CASE {s} WHEN 'PEQUEÑA' THEN 'S' WHEN 'PEQUEÑO' THEN 'S' WHEN 'SMALL' THEN 'S' WHEN 'S' THEN 'S'
+  WHEN 'GRANDE' THEN 'L' WHEN 'LARGE' THEN 'L' WHEN 'L' THEN 'L'
+  WHEN 'FAMILIAR' THEN 'XL' WHEN 'FAMILY' THEN 'XL' WHEN 'EXTRA_LARGE' THEN 'XL' WHEN 'XL' THEN 'XL' ELSE 'M' END"""
+_QTY = "CASE WHEN CAST(trunc(q) AS INTEGER) IS NULL OR CAST(trunc(q) AS INTEGER) = 0 THEN 1 ELSE CAST(trunc(q) AS INTEGER) END"
+
+NORMALIZE_ORDER_SIZES_SQL = f"""
+SELECT request_id, size_sent, {_SIZE.format(s='size_sent')} AS pizza_size,
+       CASE {_SIZE.format(s='size_sent')} WHEN 'S' THEN 'Pequeña' WHEN 'M' THEN 'Mediana' WHEN 'L' THEN 'Grande'
+            ELSE 'Familiar' END AS size_label
+FROM (SELECT request_id, {_SENT.format(k='pizza_size')} AS size_sent FROM api_requests
+      WHERE ((method = 'POST' AND path = '/api/ordenes') OR (method = 'PUT' AND regexp_full_match(path, '/api/ordenes/[^/]+')))
+        AND json_valid(body) AND json_type(body) = 'OBJECT')"""
+
+DEFAULT_ORDER_REQUESTS_SQL = f"""
+SELECT request_id,
+       CASE WHEN length(trim({_TEXT.format(k='order_id')})) > 0 THEN {_TEXT.format(k='order_id')}
+            ELSE 'ORD-' || (epoch_us(ts) // 1000) || '-' || request_id END AS order_id,
+       {_QTY} AS quantity,
+       CASE WHEN coalesce(json_type(body, '$.unit_price'), 'NULL') = 'NULL' THEN CAST(0 AS DECIMAL(10,2))
+            ELSE TRY_CAST({_NUM.format(k='unit_price')} AS DECIMAL(10,2)) END AS unit_price,
+       TRY_CAST({_NUM.format(k='total_price')} AS DECIMAL(10,2)) AS total_price,
+       coalesce({_BLANK_NULL.format(k='modo_entrega')}, 'para_llevar') AS mode, 'pendiente' AS status,
+       {_BLANK_NULL.format(k='nombre')} AS customer, {_BLANK_NULL.format(k='orden_direccion')} AS address,
+       {_BLANK_NULL.format(k='pizza_name')} AS pizza_name, {_BLANK_NULL.format(k='pizza_category')} AS pizza_category,
+       CASE WHEN r = trunc(r) AND r <> 0 THEN CAST(r AS BIGINT) END AS recipe_id
+FROM (SELECT *, {_NUM.format(k='quantity')} AS q, {_NUM.format(k='receta_id')} AS r {_NEW_ORDERS})"""
+
+PRICE_ORDER_REQUESTS_SQL = f"""
+SELECT o.request_id, r.id AS recipe_id, o.quantity, r.base_price AS unit_price,
+       CAST(r.base_price * o.quantity AS DECIMAL(21,2)) AS total_price, o.submitted_total,
+       coalesce(o.submitted_total <> CAST(r.base_price * o.quantity AS DECIMAL(21,2)), false) AS mismatch
+FROM (SELECT request_id, {_QTY} AS quantity, CASE WHEN rid = trunc(rid) THEN CAST(rid AS BIGINT) END AS recipe_id,
+             TRY_CAST({_NUM.format(k='total_price')} AS DECIMAL(18,2)) AS submitted_total
+      FROM (SELECT *, {_NUM.format(k='quantity')} AS q, {_NUM.format(k='receta_id')} AS rid {_NEW_ORDERS})) o
+JOIN recipes r ON r.id = o.recipe_id AND r.active"""
+
+
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     use_utc(spark)
     return Tables(spark, data_dir)

@@ -26,6 +26,9 @@ CASES = [
     (orders, "search_orders", orders.SEARCH_ORDERS_SQL, False),
     (orders, "orders_by_cashier", orders.ORDERS_BY_CASHIER_SQL, False),
     (orders, "resolve_couriers", orders.RESOLVE_COURIERS_SQL, False),
+    (orders, "normalize_order_sizes", orders.NORMALIZE_ORDER_SIZES_SQL, False),
+    (orders, "default_order_requests", orders.DEFAULT_ORDER_REQUESTS_SQL, False),
+    (orders, "price_order_requests", orders.PRICE_ORDER_REQUESTS_SQL, False),
     (parties, "user_directory", parties.USER_DIRECTORY_SQL, False),
     (parties, "find_users", parties.FIND_USERS_SQL, False),
     (parties, "audit_actor_roles", parties.AUDIT_ACTOR_ROLES_SQL, False),
