@@ -38,11 +38,12 @@ def run_daily_kpis(spark: SparkSession, source: str, out_dir: str, max_files: in
             F.sum("amount").cast("decimal(38,4)").alias("amount"), F.sum("quantity_i").cast("bigint").alias("qty")
         )
         partial = partial.withColumn("month", F.trunc("order_date_std", "month"))
-        partial.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
-            os.path.join(partial_path, f"{BATCH_COL}={batch_id}")
-        )
-        # Only the months and days this batch touched are read back (partition pruning on month).
-        touched = partial.select("month", "order_date_std").distinct()
+        batch_partials = os.path.join(partial_path, f"{BATCH_COL}={batch_id}")
+        partial.repartition("month").write.mode("overwrite").partitionBy("month").parquet(batch_partials)
+        # Only the months and days this batch touched are read back (partition pruning on month);
+        # they come from the partials just written, so the batch is typed once.
+        written = batch.sparkSession.read.schema(StructType.fromDDL(PARTIAL_DDL)).parquet(batch_partials)
+        touched = written.select("month", "order_date_std").distinct()
         history = read_batches(batch.sparkSession, partial_path, StructType.fromDDL(PARTIAL_DDL)).filter(
             F.col(BATCH_COL) <= batch_id
         )
