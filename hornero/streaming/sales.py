@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from hornero.sources.tables import schema, table_path
 from hornero.sources.versions import default_out
 from hornero.streaming.sinks import BATCH_COL, latest, read_batches, stream_files
 
+LOG = logging.getLogger(__name__)
 PARTIAL_DDL = "order_date_std date, order_id string, amount decimal(38,4), qty bigint, month date"
 DAILY_DDL = (
     "order_date_std date, daily_sales decimal(38,2), daily_qty bigint, orders bigint, avg_ticket decimal(38,2)"
@@ -39,7 +41,9 @@ def run_daily_kpis(spark: SparkSession, source: str, out_dir: str, max_files: in
         )
         partial = partial.withColumn("month", F.trunc("order_date_std", "month"))
         batch_partials = os.path.join(partial_path, f"{BATCH_COL}={batch_id}")
-        partial.repartition("month").write.mode("overwrite").partitionBy("month").parquet(batch_partials)
+        LOG.debug("batch %d: writing partials", batch_id)
+        partial.write.mode("overwrite").partitionBy("month").parquet(batch_partials)
+        LOG.debug("batch %d: partials written", batch_id)
         # Only the months and days this batch touched are read back (partition pruning on month);
         # they come from the partials just written, so the batch is typed once.
         written = batch.sparkSession.read.schema(StructType.fromDDL(PARTIAL_DDL)).parquet(batch_partials)
@@ -54,6 +58,7 @@ def run_daily_kpis(spark: SparkSession, source: str, out_dir: str, max_files: in
         ops._daily_from_orders(per_order).write.mode("overwrite").parquet(
             os.path.join(daily_path, f"{BATCH_COL}={batch_id}")
         )
+        LOG.debug("batch %d: days written", batch_id)
 
     query = (
         stream_files(spark, source, schema("pizza_sales"), max_files)
@@ -63,6 +68,7 @@ def run_daily_kpis(spark: SparkSession, source: str, out_dir: str, max_files: in
         .start()
     )
     query.awaitTermination()
+    LOG.debug("stream caught up")
     current = latest(read_batches(spark, daily_path, StructType.fromDDL(DAILY_DDL)), ["order_date_std"])
     return current.select(*[f.name for f in StructType.fromDDL(DAILY_DDL).fields]).orderBy("order_date_std")
 
