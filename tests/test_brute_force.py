@@ -168,3 +168,113 @@ def test_collisions_equal_brute_force(spark, scale):
                        [(int(r.id), email_key(r.email)) for r in users.itertuples()], email_key)
     got = {r.request_id: (r.email_key, r.conflict) for r in quality.duplicate_user_emails(spark, data).collect()}
     assert got == want
+
+
+def _active_recipes_in_catalog_order(data):
+    rec = pd.read_parquet(f"{data}/recipes.parquet")
+    rec = rec[rec.active]
+    return sorted(rec.itertuples(), key=lambda r: (P.fold(r.type), P.fold(r.size), r.id))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_match_by_name_equals_scan(spark, scale):
+    from hornero.plans import recipes as plans
+
+    data = sf_dir(scale)
+    terms = set()
+    for r in requests(data).itertuples():
+        if r.method == "POST" and r.path == "/api/ordenes":
+            o = P.parse(r.body)
+            if o is not None and P.missing(P.get(o, "receta_id")):
+                t = P.get(o, "pizza_name")
+                if P.is_text(t) and t != "":
+                    terms.add(t)
+    catalog = _active_recipes_in_catalog_order(data)
+    want = {}
+    for t in terms:
+        hit = next((r for r in catalog if t.lower() in r.name.lower()), None)
+        want[t] = (hit.id, hit.name) if hit else (None, None)
+    got = {r.term: (r.recipe_id, r.recipe_name) for r in plans.match_recipe_by_name(spark, data).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feasibility_equals_line_checks(spark, scale):
+    from decimal import Decimal
+
+    from hornero.plans import recipes as plans
+
+    data = sf_dir(scale)
+    ing = pd.read_parquet(f"{data}/ingredients.parquet")
+    active_ing = {int(r.id): r for r in ing.itertuples() if r.active}
+    lines = pd.read_parquet(f"{data}/recipe_lines.parquet")
+    lots = pd.read_parquet(f"{data}/stock_lots.parquet")
+    stock = {int(k): Decimal(v) for k, v in lots.groupby("ingredient_id").qty.sum().items()}
+    active_rec = {int(r.id) for r in _active_recipes_in_catalog_order(data)}
+    want = {}
+    for r in requests(data).itertuples():
+        if not (r.method == "POST" and r.path == "/api/validaciones/stock-suficiente"):
+            continue
+        o = P.parse(r.body)
+        if o is None:
+            continue
+        rid, cnt = P.number(P.get(o, "receta_id")), P.get(o, "cantidad")
+        cnt = Decimal(1) if P.missing(cnt) else P.number(cnt)
+        if rid is None or cnt is None or rid != rid.to_integral_value() or cnt != cnt.to_integral_value():
+            continue
+        if rid <= 0 or cnt <= 0 or int(rid) not in active_rec:
+            continue
+        missing = []
+        for ln in lines[lines.recipe_id == int(rid)].itertuples():
+            if int(ln.ingredient_id) not in active_ing:
+                continue
+            need = Decimal(ln.qty) * int(cnt)
+            if stock.get(int(ln.ingredient_id), Decimal(0)) < need:
+                i = active_ing[int(ln.ingredient_id)]
+                missing.append((P.fold(i.name), need, i.name, i.unit))
+        missing.sort(key=lambda m: (m[0], m[1]))
+        want[int(r.request_id)] = (int(rid), int(cnt), not missing, [(m[2], m[1], m[3]) for m in missing])
+    got = {r.request_id: (r.recipe_id, r["count"], r.feasible, [(m.name, m.need, m.unit) for m in r.missing])
+           for r in plans.recipe_feasibility(spark, data).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_receipts_equal_sequential_application(spark, scale, tmp_path):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hornero.plans import ledger as plans
+
+    data = sf_dir(scale)
+    ing = pd.read_parquet(f"{data}/ingredients.parquet")
+    active = {int(r.id) for r in ing.itertuples() if r.active}
+    lots = pd.read_parquet(f"{data}/stock_lots.parquet")
+    qty = {int(r.id): Decimal(r.qty) for r in lots.itertuples()}
+    received = {k: Decimal(0) for k in qty}
+    rules = movement_rules()
+    for r in requests(data).sort_values("request_id").itertuples():
+        if not (r.method == "POST" and r.path == "/api/stock/entrada"):
+            continue
+        o = P.parse(r.body)
+        if o is None or P.errors(o, rules):
+            continue
+        iid = int(P.number(P.get(o, "ingrediente_id")))
+        q = P.number(P.get(o, "cantidad")).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        if iid not in active or q == 0:
+            continue
+        mine = lots[lots.ingredient_id == iid]
+        lote = P.get(o, "lote")
+        lote = P.strip(lote) if P.is_text(lote) and P.strip(lote) else None
+        if lote is not None:
+            named = mine[mine.lot == lote]
+            target = int(named.id.min()) if len(named) else None
+        elif len(mine):
+            order = sorted(mine.itertuples(), key=lambda x: (not pd.isna(x.created_at), x.created_at if not pd.isna(x.created_at) else 0, x.id))
+            target = int(order[0].id)
+        else:
+            target = None
+        if target is not None:
+            qty[target] += q
+            received[target] += q
+    got = {r.lot_id: (r.qty, r.received) for r in plans.apply_receipts(spark, data, str(tmp_path)).collect()}
+    assert got == {k: (qty[k], received[k]) for k in qty}
