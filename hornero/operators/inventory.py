@@ -189,3 +189,26 @@ def movement_history(
 def on_hand(lots: DataFrame) -> DataFrame:
     """Total quantity per ingredient over all its lots, expired ones included."""
     return lots.groupBy("ingredient_id").agg(F.sum("qty").cast("decimal(20,2)").alias("on_hand"))
+
+
+def stock_coverage(lots: DataFrame, movements: DataFrame, ingredients: DataFrame, days: int = 30) -> DataFrame:
+    """Days of stock left per active ingredient at its recent rate of issue.
+
+    The window is the ``days`` UTC days ending at the ledger's last movement day. daily_out is
+    the ingredient's issued (SALIDA) quantity in the window divided by ``days``; coverage_days
+    is on_hand / daily_out to 1 place, NULL when nothing was issued. Ordered by coverage, the
+    shortest first (NULLs last), then name.
+    """
+    last = movements.filter(F.col("ts").isNotNull()).agg(F.max(F.to_date("ts")).alias("last_day"))
+    recent = movements.filter(F.col("kind") == "SALIDA").join(F.broadcast(last), how="cross").filter(
+        (F.to_date("ts") > F.date_sub(F.col("last_day"), days)) & (F.to_date("ts") <= F.col("last_day"))
+    )
+    out = recent.groupBy("ingredient_id").agg(F.sum("qty").alias("issued"))
+    ing = ingredients.filter(F.col("active")).select(F.col("id").alias("ingredient_id"), "name", "unit")
+    df = ing.join(on_hand(lots), "ingredient_id", "left").join(out, "ingredient_id", "left")
+    daily = (F.coalesce(F.col("issued"), F.lit(0)) / F.lit(days)).cast("decimal(20,4)")
+    stock = F.coalesce(F.col("on_hand"), F.lit(0)).cast("decimal(20,2)")
+    return df.select(
+        "ingredient_id", "name", "unit", stock.alias("on_hand"), daily.alias("daily_out"),
+        F.round(F.try_divide(stock, F.when(daily > 0, daily)), 1).cast("decimal(20,1)").alias("coverage_days"),
+    ).orderBy(F.asc_nulls_last("coverage_days"), fold(F.col("name")), "ingredient_id")

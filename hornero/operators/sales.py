@@ -86,7 +86,7 @@ def order_timestamp(
     return F.coalesce(*tries)
 
 
-def type_sales(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+def type_sales(raw: DataFrame, keep_raw: bool = False, extra: Sequence[str] = ()) -> DataFrame:
     """Typed sales rows: prices, truncated quantity, order time, amount and the ``valid`` flag.
 
     ``amount`` is the stated total when readable, else unit price times quantity; a stated total
@@ -98,6 +98,7 @@ def type_sales(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     ts = order_timestamp(F.col("order_date"), F.col("order_time"))
     typed = raw.select(
         *[F.col(c) for c in (RAW_COLUMNS if keep_raw else ("order_details_id", "order_id", "pizza_name", "pizza_category", "pizza_size"))],
+        *[F.col(c) for c in extra if not keep_raw],
         qty.alias("quantity_i"),
         unit.alias("unit_price_f"),
         total.alias("total_price_f"),
@@ -112,7 +113,7 @@ def type_sales(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     ).withColumn("valid", F.col("order_ts").isNotNull() & F.col("amount").isNotNull())
     if keep_raw:
         return typed
-    return typed.select(*TYPED_COLUMNS)
+    return typed.select(*TYPED_COLUMNS, *extra)
 
 
 def valid_sales(typed: DataFrame) -> DataFrame:
@@ -275,3 +276,27 @@ def reports_from_rollup(rollup: DataFrame) -> dict[str, DataFrame]:
         F.coalesce(F.sum(F.when(valid, F.col("rows"))), F.lit(0)).cast("bigint").alias("valid_rows"),
     )
     return out
+
+
+def ingredient_demand(valid: DataFrame) -> DataFrame:
+    """Units sold and sales per ingredient named in the export's ingredient lists.
+
+    Each valid line's comma-separated ``pizza_ingredients`` is exploded (names trimmed, empty
+    names dropped); an ingredient's units are the summed quantities of the lines naming it and
+    its sales the summed amounts, so a line counts once for each ingredient it lists. Partial
+    aggregation runs before the shuffle, so a best-selling pizza costs no more than any other.
+    """
+    names = F.filter(
+        F.transform(F.split(F.coalesce(F.col("pizza_ingredients"), F.lit("")), ","), lambda x: F.trim(x)),
+        lambda x: F.length(x) > 0,
+    )
+    exploded = valid.select(F.explode(F.array_distinct(names)).alias("ingredient"), "quantity_i", "amount")
+    return (
+        exploded.groupBy("ingredient")
+        .agg(
+            F.sum("quantity_i").cast("bigint").alias("units"),
+            F.round(F.sum("amount"), 2).cast("decimal(38,2)").alias("sales"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+        .orderBy(F.desc("units"), F.asc("ingredient"))
+    )

@@ -206,3 +206,9 @@ def stock_sufficiency(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "ingredient_id", "need",
         F.coalesce(F.col("on_hand"), F.lit(0).cast("decimal(20,2)")).alias("on_hand"),
     ).withColumn("sufficient", F.col("on_hand") >= F.col("need"))
+
+
+def stock_coverage(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Days of stock left per active ingredient at the rate of the ledger's last ``days`` days."""
+    t = _t(spark, data_dir)
+    return inv.stock_coverage(t.stock_lots, t.movements, t.ingredients, days)

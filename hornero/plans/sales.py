@@ -140,3 +140,10 @@ def read_report_files(spark: SparkSession, data_dir: str, name: str = "sales_by_
     out_dir = out_dir or default_out(spark, "sales_reports")
     run_sales_reports(spark, load_table(spark, data_dir, "pizza_sales"), out_dir)
     return report_io.read_report(spark, out_dir, name)
+
+
+def ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and sales per ingredient named in the valid export lines (purchasing signal)."""
+    use_utc(spark)
+    typed = ops.type_sales(load_table(spark, data_dir, "pizza_sales"), extra=("pizza_ingredients",))
+    return ops.ingredient_demand(ops.valid_sales(typed))

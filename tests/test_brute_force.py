@@ -278,3 +278,49 @@ def test_receipts_equal_sequential_application(spark, scale, tmp_path):
             received[target] += q
     got = {r.lot_id: (r.qty, r.received) for r in plans.apply_receipts(spark, data, str(tmp_path)).collect()}
     assert got == {k: (qty[k], received[k]) for k in qty}
+
+
+def test_ingredient_demand_equals_python(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hornero.plans import sales as plans
+
+    data = sf_dir("sf0.01")
+    raw = pd.read_parquet(f"{data}/pizza_sales.parquet")
+    from hornero.operators import sales as ops
+    from hornero.sources.tables import load_table
+    valid = ops.valid_sales(ops.type_sales(load_table(spark, data, "pizza_sales"), keep_raw=True)).collect()
+    units, sales, lines = {}, {}, {}
+    for r in valid:
+        names = {n.strip() for n in (r.pizza_ingredients or "").split(",") if n.strip()}
+        for n in names:
+            if r.quantity_i is not None:
+                units[n] = units.get(n, 0) + r.quantity_i
+            sales[n] = sales.get(n, Decimal(0)) + r.amount
+            lines[n] = lines.get(n, 0) + 1
+    got = {r.ingredient: (r.units, r.sales, r.lines) for r in plans.ingredient_demand(spark, data).collect()}
+    want = {n: (units.get(n), sales[n].quantize(Decimal("0.01"), rounding=ROUND_HALF_UP), lines[n]) for n in sales}
+    assert got == want and len(raw) >= len(valid)
+
+
+def test_stock_coverage_equals_python(spark):
+    import datetime as dt
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hornero.plans import inventory as plans
+
+    data = sf_dir("sf0.01")
+    mv = pd.read_parquet(f"{data}/movements.parquet")
+    last = mv.ts.dropna().dt.tz_convert("UTC").dt.date.max()
+    first = last - dt.timedelta(days=29)
+    day = mv.ts.dt.tz_convert("UTC").dt.date
+    recent = mv[(mv.kind == "SALIDA") & (day >= first) & (day <= last)]
+    issued = {int(k): Decimal(v) for k, v in recent.groupby("ingredient_id").qty.sum().items()}
+    lots = pd.read_parquet(f"{data}/stock_lots.parquet")
+    stock = {int(k): Decimal(v) for k, v in lots.groupby("ingredient_id").qty.sum().items()}
+    got = {r.ingredient_id: (r.on_hand, r.coverage_days) for r in plans.stock_coverage(spark, data).collect()}
+    for iid, (on_hand, cover) in got.items():
+        assert on_hand == stock.get(iid, Decimal(0))
+        daily = (issued.get(iid, Decimal(0)) / 30).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+        want = None if daily == 0 else (on_hand / daily).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+        assert cover == want, (iid, cover, want)
