@@ -15,7 +15,7 @@ from hornero.sources.versions import default_out, write_table
 
 # Reference SQL (DuckDB, tables as views) stating what each report returns; the tests compare
 # the jobs with it.
-_TYPED_SQL = open(os.path.join(os.path.dirname(__file__), "sales_reference.sql"), encoding="utf-8").read()
+_TYPED_SQL = open(os.path.join(os.path.dirname(__file__), "typed_sales.sql"), encoding="utf-8").read()
 
 SALES_BY_CATEGORY_SQL = _TYPED_SQL + """
 SELECT pizza_category, CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS total_sales,

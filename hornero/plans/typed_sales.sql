@@ -1,4 +1,4 @@
--- Typed sales rows: the reference definition of the export typing, for DuckDB.
+-- Typed sales rows, for DuckDB: the typing of the raw export that every sales report starts from.
 -- Prices: commas become points, then decimal; quantity: decimal, truncated toward zero.
 -- Order time: first format that parses; digit counts follow the pattern letters exactly
 -- (doubled letters two digits, single letters one or two), so each format is guarded by its shape.

@@ -156,13 +156,17 @@ def test_collisions_equal_brute_force(spark, scale):
             out.append((int(r.request_id), target, key_of(v)))
         return sorted(out)
 
-    name_key = lambda s: P.fold(P.strip(s))
+    def name_key(s):
+        return P.fold(P.strip(s))
+
     ing = pd.read_parquet(f"{data}/ingredients.parquet")
     want = _collisions(reqs("/api/ingredientes", "/api/ingredientes", "nombre", name_key),
                        [(int(r.id), name_key(r.name)) for r in ing.itertuples()], name_key)
     got = {r.request_id: (r.name_key, r.conflict) for r in quality.duplicate_ingredient_names(spark, data).collect()}
     assert got == want
-    email_key = lambda s: P.strip(s).lower()
+    def email_key(s):
+        return P.strip(s).lower()
+
     users = pd.read_parquet(f"{data}/app_users.parquet")
     want = _collisions(reqs("/usuarios", "/usuarios", "email", email_key),
                        [(int(r.id), email_key(r.email)) for r in users.itertuples()], email_key)

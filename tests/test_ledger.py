@@ -67,7 +67,9 @@ def test_allocation_equals_loop(spark, scale):
          for r in lots.itertuples()],
     )
     got = [(r.demand_id, r.ingredient_id, r.lot_id, r.used, r.lot_left) for r in plans.allocate_lots(spark, data).collect()]
-    key = lambda x: (x[0], -1 if x[2] is None else x[2])
+    def key(x):
+        return (x[0], -1 if x[2] is None else x[2])
+
     assert sorted(got, key=key) == sorted(want, key=key)
 
 

@@ -1,4 +1,5 @@
-"""Sales typing and reports: hand-worked rows, odd rows, and the DuckDB reference SQL."""
+"""Sales typing and reports: hand-worked rows, odd rows, and the DuckDB reference SQL.
+The small export rows built here, junk dates and prices included, are made up for the tests."""
 
 from __future__ import annotations
 
