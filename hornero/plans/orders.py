@@ -229,8 +229,8 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     accepted home-delivery order.
 
     An order whose given recipe id is not an active recipe, or whose ingredients are short, is
-    refused as 'stock_insuficiente'; an order whose recipe cannot be resolved skips the stock
-    gate. Publishes order_lines, stock_lots, movements, deliveries and rejects as one version
+    refused as 'stock_insuficiente'; a shortage lists the ingredients that ran short at the
+    order's turn in ``missing``. An order whose recipe cannot be resolved skips the stock gate. Publishes order_lines, stock_lots, movements, deliveries and rejects as one version
     and returns one outcome row per request.
     """
     from hornero.functions import json_body as J
@@ -274,10 +274,15 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
     avail = t.stock_lots.groupBy("ingredient_id").agg(F.sum("qty").alias("avail"))
     decided = lg.admit(spark, lines, avail)
-    outcome = orders.join(decided, "request_id", "left").withColumn(
+    # A shortage names the ingredients whose need exceeded what was left at the order's turn.
+    names = t.ingredients.select(F.col("id").alias("ingredient_id"), "name")
+    short = lg.shortages(lines, decided, avail).join(names, "ingredient_id", "left").groupBy("request_id").agg(
+        F.sort_array(F.collect_set("name")).alias("missing")
+    )
+    outcome = orders.join(decided, "request_id", "left").join(short, "request_id", "left").withColumn(
         "reason",
         F.when(F.col("reject").isNotNull(), F.col("reject")).when(~F.coalesce(F.col("accepted"), F.lit(True)), "stock_insuficiente"),
-    ).checkpoint(eager=True)
+    ).withColumn("missing", F.coalesce(F.col("missing"), F.array().cast("array<string>"))).checkpoint(eager=True)
     ok = outcome.filter(F.col("reason").isNull())
     new_lines = ok.select(
         "order_id", F.lit(1).cast("bigint").alias("line_no"), F.col("pizza_id").cast("bigint").alias("pizza_id"),
@@ -316,5 +321,5 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     })
     return outcome.select(
         "request_id", "order_id", F.col("resolved").alias("recipe_id"),
-        F.col("reason").isNull().alias("accepted"), "reason",
+        F.col("reason").isNull().alias("accepted"), "reason", "missing",
     )

@@ -182,3 +182,40 @@ def test_upsert_sets_every_matching_lot_or_inserts(spark):
     got = {r.lot_id: (r.lot, r.qty) for r in lg.upsert_lots(changes, lots).result.collect()}
     assert got[1] == ("A", Decimal("8.00")) and got[2] == ("A", Decimal("8.00"))
     assert [v for k, v in got.items() if k not in (1, 2)] == [("N", Decimal("4.00"))]
+
+
+def test_shortages_name_what_ran_out(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, Decimal(4)), (1, 2, Decimal(1)), (2, 1, Decimal(3)), (2, 2, Decimal(1)), (3, 2, Decimal(5))],
+        "request_id bigint, ingredient_id bigint, need decimal(20,2)",
+    )
+    avail = spark.createDataFrame([(1, Decimal(6)), (2, Decimal(2))], "ingredient_id bigint, avail decimal(20,2)")
+    decided = lg.admit(spark, lines, avail)
+    assert {r.request_id: r.accepted for r in decided.collect()} == {1: True, 2: False, 3: False}
+    got = sorted((r.request_id, r.ingredient_id, r.left) for r in lg.shortages(lines, decided, avail).collect())
+    assert got == [(2, 1, Decimal("2.00")), (3, 2, Decimal("1.00"))]
+
+
+def test_place_orders_publishes_consistent_version(spark, tmp_path):
+    from hornero.plans import orders as order_plans
+
+    data = sf_dir("sf0.01")
+    out = tmp_path / "orders"
+    result = order_plans.place_orders(spark, data, str(out)).collect()
+    version = next(p for p in out.iterdir())
+    assert (version / "_PUBLISHED").exists()
+    def read(name):
+        return spark.read.parquet(str(version / name))
+
+    accepted = [r for r in result if r.accepted]
+    old_lines = pd.read_parquet(f"{data}/order_lines.parquet")
+    assert read("order_lines").count() == len(old_lines) + len(accepted)
+    lots = read("stock_lots")
+    assert lots.filter(F.col("qty") < 0).count() == 0
+    before = pd.read_parquet(f"{data}/stock_lots.parquet").qty.map(Decimal).sum()
+    moved = read("movements").subtract(spark.read.parquet(f"{data}/movements.parquet")).agg(F.sum("qty")).collect()[0][0]
+    assert before - lots.agg(F.sum("qty")).collect()[0][0] == (moved or 0)
+    recipes = pd.read_parquet(f"{data}/recipes.parquet")
+    active = set(recipes[recipes.active].id)
+    shortages = [r for r in result if r.reason == "stock_insuficiente" and r.recipe_id in active]
+    assert shortages and all(r.missing for r in shortages)
