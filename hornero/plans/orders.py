@@ -269,7 +269,7 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     per_recipe = components.groupBy("recipe_id", "ingredient_id").agg(F.sum("qty").alias("per_unit"))
     gated = orders.filter(F.col("reject").isNull() & F.col("resolved").isNotNull())
     lines = gated.join(per_recipe, gated["resolved"] == per_recipe["recipe_id"], "inner").select(
-        "request_id", "ingredient_id", (F.col("per_unit") * F.col("quantity")).cast("decimal(20,2)").alias("need"),
+        "request_id", "ingredient_id", (F.col("per_unit") * F.col("quantity")).cast(lg.NEED).alias("need"),
     )
     avail = t.stock_lots.groupBy("ingredient_id").agg(F.sum("qty").alias("avail"))
     decided = lg.admit(spark, lines, avail)
@@ -285,7 +285,7 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ok = outcome.filter(F.col("reason").isNull())
     new_lines = ok.select(
         "order_id", F.lit(1).cast("bigint").alias("line_no"), F.col("pizza_id").cast("bigint").alias("pizza_id"),
-        "quantity", "unit_price", F.coalesce(F.col("total_price"), (F.col("unit_price") * F.col("quantity")).cast("decimal(10,2)")).alias("total_price"),
+        "quantity", "unit_price", F.coalesce(F.col("total_price"), (F.col("unit_price") * F.col("quantity")).try_cast("decimal(10,2)")).alias("total_price"),
         "pizza_size", "pizza_category", "pizza_name", "address", F.col("resolved").alias("recipe_id"),
         F.lit("pendiente").alias("status"), "mode", "customer", "cashier_email",
     )

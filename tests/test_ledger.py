@@ -219,3 +219,12 @@ def test_place_orders_publishes_consistent_version(spark, tmp_path):
     active = set(recipes[recipes.active].id)
     shortages = [r for r in result if r.reason == "stock_insuficiente" and r.recipe_id in active]
     assert shortages and all(r.missing for r in shortages)
+
+
+def test_absurd_needs_are_refused_not_fatal(spark):
+    huge = Decimal("1" + "0" * 30)
+    lines = spark.createDataFrame(
+        [(1, 1, huge), (2, 1, Decimal(3)), (3, 1, None)], "request_id bigint, ingredient_id bigint, need decimal(38,2)"
+    )
+    avail = spark.createDataFrame([(1, Decimal(5))], "ingredient_id bigint, avail decimal(20,2)")
+    assert {r.request_id: r.accepted for r in lg.admit(spark, lines, avail).collect()} == {1: False, 2: True, 3: False}
