@@ -71,6 +71,21 @@ FROM recipes r JOIN ({_COST}) co ON co.recipe_id = r.id LEFT JOIN ({_COMPONENTS}
 WHERE r.active GROUP BY r.id, r.name, r.type, r.size, r.base_price, r.waste_tolerance, co.cost
 ORDER BY {_FOLD.format('r.type')}, {_FOLD.format('r.size')}, r.id"""
 
+MATCH_RECIPE_BY_TYPE_SIZE_SQL = f"""
+WITH pairs AS (
+    SELECT DISTINCT regexp_replace(json_extract_string(body, '$.pizza_name'), '^Pizza ', '') AS type,
+           json_extract_string(body, '$.pizza_size') AS size
+    FROM api_requests WHERE method = 'POST' AND path = '/api/ordenes' AND json_valid(body) AND json_type(body) = 'OBJECT'
+      AND coalesce(json_type(body, '$.pizza_name'), 'NULL') <> 'NULL' AND coalesce(json_type(body, '$.pizza_size'), 'NULL') <> 'NULL'
+), firsts AS (
+    SELECT lower(type) AS lt, upper(size) AS us,
+           arg_min(id, ({_FOLD.format('type')}, {_FOLD.format('size')}, id)) AS recipe_id
+    FROM recipes WHERE active GROUP BY 1, 2
+)
+SELECT p.type, p.size, f.recipe_id, c.cost, r.base_price
+FROM pairs p LEFT JOIN firsts f ON f.lt = lower(p.type) AND f.us = upper(p.size)
+LEFT JOIN ({_COST}) c ON c.recipe_id = f.recipe_id LEFT JOIN recipes r ON r.id = f.recipe_id"""
+
 DUPLICATE_ACTIVE_RECIPES_SQL = f"""
 SELECT recipe_id, type, size, keeper_id, recipe_id = keeper_id AS is_keeper FROM (
     SELECT id AS recipe_id, type, size,

@@ -8,7 +8,7 @@ import pytest
 
 from hornero.operators import orders as od
 from hornero.operators import recipes as rec
-from hornero.plans import orders, parties, recipes
+from hornero.plans import orders, parties, quality, recipes
 from hornero.sources.tables import schema
 from tests.compare import diff, rows_of_duck, rows_of_spark, same_rows
 from tests.conftest import duck, sf_dir
@@ -22,6 +22,7 @@ CASES = [
     (recipes, "menu_by_type", recipes.MENU_BY_TYPE_SQL, True),
     (recipes, "recipe_catalog", recipes.RECIPE_CATALOG_SQL, True),
     (recipes, "duplicate_active_recipes", recipes.DUPLICATE_ACTIVE_RECIPES_SQL, False),
+    (recipes, "match_recipe_by_type_size", recipes.MATCH_RECIPE_BY_TYPE_SIZE_SQL, False),
     (orders, "order_tickets", orders.ORDER_TICKETS_SQL, False),
     (orders, "search_orders", orders.SEARCH_ORDERS_SQL, False),
     (orders, "orders_by_cashier", orders.ORDERS_BY_CASHIER_SQL, False),
@@ -32,16 +33,19 @@ CASES = [
     (parties, "user_directory", parties.USER_DIRECTORY_SQL, False),
     (parties, "find_users", parties.FIND_USERS_SQL, False),
     (parties, "audit_actor_roles", parties.AUDIT_ACTOR_ROLES_SQL, False),
+    (quality, "parse_request_log", quality.PARSE_REQUEST_LOG_SQL, False),
+    (quality, "malformed_requests", quality.MALFORMED_REQUESTS_SQL, False),
 ]
 
 
 @pytest.mark.parametrize("module,name,sql,ordered", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, module, name, sql, ordered, scale):
+def test_matches_reference_sql(spark, module, name, sql, ordered, scale, tmp_path):
     data = sf_dir(scale)
     if module is parties and name == "audit_actor_roles":
-        from hornero.plans import quality
         df = quality.audit_actor_roles(spark, data)
+    elif module is quality:
+        df = getattr(module, name)(spark, data, str(tmp_path))
     else:
         df = getattr(module, name)(spark, data)
     got, want = rows_of_spark(df), rows_of_duck(duck(data), sql)
