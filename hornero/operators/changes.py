@@ -292,6 +292,18 @@ def replace_users(events: DataFrame, users: DataFrame, checked: DataFrame, colli
     return Change(out, _rejects(ev, F.col("reason")), {"app_users": out})
 
 
+def delete_users(users: DataFrame, emails: DataFrame) -> Change:
+    """Hard-delete users by email, compared trimmed and lower-cased. emails: request_id, email.
+    Unknown emails are refused ('not_found')."""
+    keyed = users.select(email_key(F.col("email")).alias("k")).distinct().withColumn("_known", F.lit(True))
+    ev = emails.withColumn("k", email_key(F.col("email"))).join(keyed, "k", "left").withColumn(
+        "reason", F.when(F.col("_known").isNull(), "not_found")
+    )
+    gone = ev.filter(F.col("reason").isNull()).select("k").distinct()
+    remaining = users.withColumn("k", email_key(F.col("email"))).join(gone, "k", "left_anti").drop("k")
+    return Change(remaining, _rejects(ev, F.col("reason")), {"app_users": remaining})
+
+
 # --- ingredients and recipes -------------------------------------------------------------------
 
 def _ingredient_values(v: Column) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hornero.functions.text import strip
-from hornero.operators.changes import Change, _rejects, _winners
+from hornero.operators.changes import Change, _next_ids, _rejects, _winners
 
 PURCHASE_STATUSES = ("pendiente", "en_proceso", "entregado", "cancelado")
 
@@ -76,3 +76,27 @@ def set_purchase_order_status(purchase_orders: DataFrame, events: DataFrame) ->
         "id", "item_id", "qty", F.coalesce(F.col("new_status"), F.col("status")).alias("status"), "set_by"
     )
     return Change(out, _rejects(ev, F.col("reason")), {"purchase_orders": out.drop("set_by")})
+
+
+def append_supplier_rows(table: DataFrame, rows: DataFrame, kind: str) -> Change:
+    """Insert new supplier items or purchase orders that pass their row checks, with fresh ids
+    (the table's maximum plus the request id). rows: request_id plus the table's columns except
+    id; purchase orders get status 'pendiente' when none is given. kind is 'item' or
+    'purchase_order'."""
+    checked = validate_supplier_rows(rows, kind)
+    checked = checked.withColumn("reason", F.when(~F.col("valid"), F.lit("invalid")))
+    ok = checked.filter(F.col("reason").isNull()).drop("errors", "valid", "reason")
+    new = _next_ids(table, ok)
+    out = table.unionByName(new.select(*table.columns))
+    return Change(new.select("request_id", *table.columns), _rejects(checked, F.col("reason")), {kind: out})
+
+
+def delete_supplier_items(items: DataFrame, purchase_orders: DataFrame, keys: DataFrame) -> Change:
+    """Hard-delete supplier items by id; their purchase orders go with them (cascade).
+    keys: request_id, item_id. Unknown items are refused ('not_found')."""
+    known = items.select(F.col("id").alias("item_id"), F.lit(True).alias("_known"))
+    k = keys.join(known, "item_id", "left").withColumn("reason", F.when(F.col("_known").isNull(), "not_found"))
+    gone = k.filter(F.col("reason").isNull()).select("item_id").distinct()
+    left_items = items.join(gone, items["id"] == gone["item_id"], "left_anti")
+    left_orders = purchase_orders.join(gone, "item_id", "left_anti")
+    return Change(left_items, _rejects(k, F.col("reason")), {"supplier_items": left_items, "purchase_orders": left_orders})

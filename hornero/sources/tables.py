@@ -86,3 +86,23 @@ class Tables:
         if name not in _DDL:
             raise AttributeError(name)
         return load_table(self.spark, self.data_dir, name)
+
+
+def load_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    source_table: str,
+    properties: dict[str, str],
+    partition_column: str = "id",
+    lower: int = 0,
+    upper: int = 1_000_000,
+    partitions: int = 8,
+) -> DataFrame:
+    """Full scan of an operational table read over JDBC in ``partitions`` parallel id ranges,
+    cast to the table's declared schema (columns not in the schema are not read)."""
+    df = spark.read.jdbc(
+        url, source_table, column=partition_column, lowerBound=lower, upperBound=upper,
+        numPartitions=partitions, properties=properties,
+    )
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema(name).fields])

@@ -157,3 +157,29 @@ def test_patch_distinguishes_null_from_absent(spark):
     row = res.result.filter(F.col("order_id") == "ORD-2").collect()[0]
     assert (row.address, row.status, row.customer, row.set_by) == (None, "entregado", "Luis", 2)
     assert [(r.request_id, r.reason) for r in res.rejects.collect()] == [(3, "not_found")]
+
+
+def test_delete_users_by_normalised_email(spark):
+    emails = spark.createDataFrame([(1, " CAJA@x.co"), (2, "nadie@x.co")], "request_id bigint, email string")
+    res = ch.delete_users(users(spark), emails)
+    assert [r.id for r in res.result.collect()] == [3]
+    assert [(r.request_id, r.reason) for r in res.rejects.collect()] == [(2, "not_found")]
+
+
+def test_supplier_appends_and_cascading_delete(spark):
+    from hornero.operators import suppliers as sup
+
+    items = spark.createDataFrame([(1, "Harina", 10, "Molinos")], "id bigint, name string, stock bigint, supplier string")
+    orders_ = spark.createDataFrame([(5, 1, 3, "pendiente")], "id bigint, item_id bigint, qty bigint, status string")
+    new_items = spark.createDataFrame([(7, "Sal", 2, "Andes"), (8, "", 1, None)],
+                                      "request_id bigint, name string, stock bigint, supplier string")
+    added = sup.append_supplier_rows(items, new_items, "item")
+    assert [(r.request_id, r.id, r.name) for r in added.result.collect()] == [(7, 8, "Sal")]
+    assert [(r.request_id, r.reason) for r in added.rejects.collect()] == [(8, "invalid")]
+    new_orders = spark.createDataFrame([(9, 1, 4, None)], "request_id bigint, item_id bigint, qty bigint, status string")
+    placed = sup.append_supplier_rows(orders_, new_orders, "purchase_order")
+    assert [(r.id, r.status) for r in placed.result.collect()] == [(14, "pendiente")]
+    keys = spark.createDataFrame([(1, 1), (2, 99)], "request_id bigint, item_id bigint")
+    res = sup.delete_supplier_items(items, orders_, keys)
+    assert res.result.count() == 0 and res.tables["purchase_orders"].count() == 0
+    assert [(r.request_id, r.reason) for r in res.rejects.collect()] == [(2, "not_found")]
