@@ -51,24 +51,37 @@ def run_daily_flow(spark: SparkSession, source: str, out_dir: str, lateness: str
                    max_files: int | None = None) -> DataFrame:
     """Received and issued per ingredient and UTC day of the event time.
 
-    The watermark lets rows up to ``lateness`` behind the newest event still land in their day;
-    a day's state is dropped, and its row final, once the watermark passes the day's end.
-    Rows with no event time are left out.
+    The watermark lets rows up to ``lateness`` behind the newest event still land in their day.
+    Two outputs: ``daily`` is kept current (every batch writes the days it changed), and
+    ``final`` receives each day's row exactly once, when the watermark passes the day's end plus
+    the allowance (append mode into a file sink, which commits each batch exactly once). Rows
+    with no event time are left out. Returns the current table.
     """
     use_utc(spark)
-    stream = movement_stream(spark, source, max_files).filter(F.col("ts").isNotNull()).withWatermark("ts", lateness)
-    agg = stream.groupBy("ingredient_id", F.window("ts", "1 day").alias("w")).agg(
-        *_flows(), F.count(F.lit(1)).alias("movements")
-    )
-    query = (
-        agg.select("ingredient_id", F.to_date(F.col("w.start")).alias("day"), "received", "issued", "movements")
-        .writeStream.outputMode("update")
+
+    def daily_rows():
+        stream = movement_stream(spark, source, max_files).filter(F.col("ts").isNotNull()).withWatermark("ts", lateness)
+        agg = stream.groupBy("ingredient_id", F.window("ts", "1 day").alias("w")).agg(
+            *_flows(), F.count(F.lit(1)).alias("movements")
+        )
+        return agg.select("ingredient_id", F.to_date(F.col("w.start")).alias("day"), "received", "issued", "movements")
+
+    current = (
+        daily_rows().writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .foreachBatch(batch_writer(os.path.join(out_dir, "daily")))
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    final = (
+        daily_rows().writeStream.outputMode("append").format("parquet")
+        .option("path", os.path.join(out_dir, "final"))
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint_final"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    current.awaitTermination()
+    final.awaitTermination()
     return latest(read_batches(spark, os.path.join(out_dir, "daily"), StructType.fromDDL(DAILY_DDL)), ["ingredient_id", "day"])
 
 

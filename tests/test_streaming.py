@@ -105,3 +105,16 @@ def test_order_status_stream_equals_batch_merge(spark, tmp_path):
     final = order_stream.run_order_status(spark, watched, lines, out)
     batch = order_plans.set_order_status(spark, data, str(tmp_path / "batch"))
     assert same_rows(rows_of_spark(final), rows_of_spark(batch))
+
+
+def test_daily_flow_final_rows_only_after_lateness(spark, tmp_path):
+    data = sf_dir("sf0.01")
+    parts = split_table(spark, data, "movements", str(tmp_path / "parts"), parts=2)
+    watched, out = str(tmp_path / "in"), str(tmp_path / "out")
+    stage(parts, 2, watched)
+    current = ledger_stream.run_daily_flow(spark, watched, out)
+    final = spark.read.parquet(str(tmp_path / "out" / "final"))
+    last = load_table(spark, data, "movements").agg(F.max("ts")).collect()[0][0]
+    # every final row is a closed day (ended more than the allowance before the newest event)
+    assert final.filter(F.col("day") >= F.to_date(F.lit(last) - F.expr("INTERVAL 3 DAYS"))).count() == 0
+    assert final.count() > 0 and final.subtract(current).count() == 0
