@@ -18,7 +18,7 @@ USER_STATUSES = ("activo", "inactivo")
 EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
 
 
-def errors_of(v: Column, codes: list[Column]) -> Column:
+def errors_of(codes: list[Column]) -> Column:
     """Field codes of an object body, in rule order."""
     return F.array_compact(F.array(*codes))
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +15,7 @@ from hornero.operators import recipes as rec
 from hornero.session import use_utc
 from hornero.sources import requests as rq
 from hornero.sources.tables import Tables
-from hornero.sources.versions import default_out, publish, write_table
-
+from hornero.sources.versions import default_out, publish
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
 _FOLD = "translate(lower({}), 'áéíóúüñ', 'aeiouun')"
@@ -243,7 +240,7 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     defaults = od.default_order_requests(reqs)
     extra = reqs.select(
         "request_id", "ts", F.col("actor_email").alias("cashier_email"),
-        F.size(q.errors_of(v, q.order_codes(v))).alias("n_err"),
+        F.size(q.errors_of(q.order_codes(v))).alias("n_err"),
         od.size_code(J.any_text(v, "pizza_size")).alias("pizza_size"),
         F.coalesce(J.integer(v, "pizza_id"), F.lit(0)).alias("pizza_id"),
         J.text(v, "pizza_name").alias("term"),

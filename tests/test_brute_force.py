@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 import pytest
 
@@ -20,7 +22,7 @@ def _routes(df, pairs):
     keep = []
     for r in df.itertuples():
         for method, pattern in pairs:
-            if r.method == method and __import__("re").fullmatch(pattern, r.path):
+            if r.method == method and re.fullmatch(pattern, r.path):
                 keep.append(r)
                 break
     return keep
@@ -134,8 +136,6 @@ def _collisions(reqs, stored, key_of):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_collisions_equal_brute_force(spark, scale):
-    import re
-
     data = sf_dir(scale)
     df = requests(data)
 
