@@ -139,15 +139,22 @@ def malformed_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def typed_route_tables(requests: DataFrame) -> dict[str, DataFrame]:
-    """One table per route with readable bodies: the request columns plus one text column per
-    body key (numbers as written, nested lists as JSON text)."""
+def classify(requests: DataFrame) -> DataFrame:
+    """Every request with its route, path id, parsed body (``v``) and ``is_obj``, computed once."""
+    m, p = F.col("method"), F.col("path")
+    return requests.select(
+        "*", route_of(m, p).alias("route"), target_of(m, p).alias("target_id"), J.parse(F.col("body")).alias("v")
+    ).withColumn("is_obj", J.is_object(F.col("v")))
+
+
+def typed_route_tables(classified: DataFrame) -> dict[str, DataFrame]:
+    """One table per route with readable bodies, from the output of ``classify``: the request
+    columns plus one text column per body key (numbers as written, nested lists as JSON text)."""
     out = {}
     for route, keys in BODY_KEYS.items():
-        method, template = route.split(" ", 1)
-        df = for_route(requests, method, template).filter(F.col("is_obj"))
+        df = classified.filter((F.col("route") == route) & F.col("is_obj"))
         cols = [F.col(c) for c in ("request_id", "ts", "method", "path", "actor_email")]
-        if "target_id" in df.columns:
+        if "{" in route:
             cols.append(F.col("target_id"))
         cols += [J.any_text(F.col("v"), k).alias(k) for k in keys]
         out[route] = df.select(*cols)
