@@ -95,6 +95,23 @@ SELECT request_id,
        CASE WHEN r = trunc(r) AND r <> 0 THEN CAST(r AS BIGINT) END AS recipe_id
 FROM (SELECT *, {_NUM.format(k='quantity')} AS q, {_NUM.format(k='receta_id')} AS r {_NEW_ORDERS})"""
 
+ASSIGN_DELIVERIES_SQL = f"""
+WITH courier AS (
+    SELECT min(id) AS courier_id FROM couriers WHERE {_FOLD.format('trim(status)')} = 'activo'
+), home AS (
+    SELECT request_id, ts,
+           CASE WHEN length(trim({_TEXT.format(k='order_id')})) > 0 THEN {_TEXT.format(k='order_id')}
+                ELSE 'ORD-' || (epoch_us(ts) // 1000) || '-' || request_id END AS order_id,
+           {_TEXT.format(k='orden_direccion')} AS address, {_TEXT.format(k='nombre')} AS customer
+    {_NEW_ORDERS}
+      AND {_TEXT.format(k='modo_entrega')} = 'domicilio' AND length(trim({_TEXT.format(k='orden_direccion')})) > 0
+)
+SELECT h.request_id, h.order_id, h.address, h.customer,
+       CAST(timezone('America/Bogota', h.ts) AS DATE) AS assigned_on,
+       strftime(timezone('America/Bogota', h.ts) + INTERVAL 2 HOUR, '%H:%M:%S') AS promised_time,
+       c.courier_id, 'pendiente' AS status
+FROM home h, courier c WHERE c.courier_id IS NOT NULL"""
+
 PRICE_ORDER_REQUESTS_SQL = f"""
 SELECT o.request_id, r.id AS recipe_id, o.quantity, r.base_price AS unit_price,
        CAST(r.base_price * o.quantity AS DECIMAL(21,2)) AS total_price, o.submitted_total,

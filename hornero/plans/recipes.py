@@ -71,6 +71,32 @@ FROM recipes r JOIN ({_COST}) co ON co.recipe_id = r.id LEFT JOIN ({_COMPONENTS}
 WHERE r.active GROUP BY r.id, r.name, r.type, r.size, r.base_price, r.waste_tolerance, co.cost
 ORDER BY {_FOLD.format('r.type')}, {_FOLD.format('r.size')}, r.id"""
 
+RECIPE_FEASIBILITY_SQL = f"""
+WITH req AS (
+    SELECT request_id,
+           CASE WHEN json_type(body, '$.receta_id') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+                THEN TRY_CAST(trim(json_extract_string(body, '$.receta_id')) AS DECIMAL(38,10)) END AS rid,
+           CASE WHEN coalesce(json_type(body, '$.cantidad'), 'NULL') = 'NULL' THEN 1
+                WHEN json_type(body, '$.cantidad') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+                THEN TRY_CAST(trim(json_extract_string(body, '$.cantidad')) AS DECIMAL(38,10)) END AS cnt
+    FROM api_requests
+    WHERE method = 'POST' AND path = '/api/validaciones/stock-suficiente'
+      AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+), ok AS (
+    SELECT request_id, CAST(rid AS BIGINT) AS recipe_id, CAST(cnt AS INTEGER) AS count FROM req
+    WHERE rid > 0 AND rid = trunc(rid) AND cnt > 0 AND cnt = trunc(cnt)
+      AND CAST(rid AS BIGINT) IN (SELECT id FROM recipes WHERE active)
+), lines AS (
+    SELECT ok.request_id, c.ingredient_name AS name, c.unit, CAST(c.qty * ok.count AS DECIMAL(21,2)) AS need,
+           coalesce(s.on_hand, 0) < c.qty * ok.count AS short
+    FROM ok JOIN ({_COMPONENTS}) c ON c.recipe_id = ok.recipe_id LEFT JOIN ({_STOCK}) s ON s.ingredient_id = c.ingredient_id
+)
+SELECT ok.request_id, ok.recipe_id, ok.count, coalesce(bool_and(NOT l.short), true) AS feasible,
+       coalesce(list({{'name': l.name, 'need': l.need, 'unit': l.unit}} ORDER BY {_FOLD.format('l.name')}, l.need)
+                FILTER (WHERE l.short), []) AS missing
+FROM ok LEFT JOIN lines l ON l.request_id = ok.request_id
+GROUP BY ok.request_id, ok.recipe_id, ok.count"""
+
 MATCH_RECIPE_BY_TYPE_SIZE_SQL = f"""
 WITH pairs AS (
     SELECT DISTINCT regexp_replace(json_extract_string(body, '$.pizza_name'), '^Pizza ', '') AS type,

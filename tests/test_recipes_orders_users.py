@@ -23,6 +23,8 @@ CASES = [
     (recipes, "recipe_catalog", recipes.RECIPE_CATALOG_SQL, True),
     (recipes, "duplicate_active_recipes", recipes.DUPLICATE_ACTIVE_RECIPES_SQL, False),
     (recipes, "match_recipe_by_type_size", recipes.MATCH_RECIPE_BY_TYPE_SIZE_SQL, False),
+    (recipes, "recipe_feasibility", recipes.RECIPE_FEASIBILITY_SQL, False),
+    (orders, "assign_deliveries", orders.ASSIGN_DELIVERIES_SQL, False),
     (orders, "order_tickets", orders.ORDER_TICKETS_SQL, False),
     (orders, "search_orders", orders.SEARCH_ORDERS_SQL, False),
     (orders, "orders_by_cashier", orders.ORDERS_BY_CASHIER_SQL, False),
@@ -44,7 +46,7 @@ def test_matches_reference_sql(spark, module, name, sql, ordered, scale, tmp_pat
     data = sf_dir(scale)
     if module is parties and name == "audit_actor_roles":
         df = quality.audit_actor_roles(spark, data)
-    elif module is quality:
+    elif module is quality or name == "assign_deliveries":
         df = getattr(module, name)(spark, data, str(tmp_path))
     else:
         df = getattr(module, name)(spark, data)
