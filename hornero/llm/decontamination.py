@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from hornero.llm.bitmap import fill_bitmap, in_bitmap
 from hornero.llm.tables import read_table
 from hornero.llm.words import hash_words, split_words
 
@@ -23,8 +24,6 @@ MASKS = ("1101111", "11100010011", "11000101011", "100101010011", "11111")
 STRETCH, AGREE = 15, 0.8
 #: Items with fewer words can't prove a leak.
 LEAST_WORDS = 5
-#: Size of the bitmap of benchmark hashes, 4 MB whatever the benchmark's size.
-BITMAP_BITS = 25
 _BEFORE, _AROUND = STRETCH - 1, STRETCH - 1 + max(map(len, MASKS)) + STRETCH - 1
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, (len(MASKS), 12), np.uint64) | np.uint64(1)
 
@@ -63,9 +62,7 @@ def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None, least: int, p
                 for found in hash_windows(words):
                     places = np.arange(len(found))
                     if bitmap is not None:
-                        slots = found >> np.uint64(64 - BITMAP_BITS)
-                        held = bitmap[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)
-                        places = np.flatnonzero(held)
+                        places = np.flatnonzero(in_bitmap(bitmap, found))
                     keys += [row] * len(places)
                     sizes += [len(words)] * len(places)
                     hashes.append(found[places])
@@ -81,18 +78,6 @@ def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None, least: int, p
     )
 
 
-def _fill_bitmap(hashes: DataFrame) -> np.ndarray:
-    slot = F.shiftrightunsigned("hash", 64 - BITMAP_BITS)
-    table = (
-        hashes.groupBy(F.shiftrightunsigned(slot, 6).alias("place"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - BITMAP_BITS}) & 63 as int))")).alias("bits"))
-        .toPandas()
-    )
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
-    bitmap[table["place"].to_numpy(np.int64)] = table["bits"].to_numpy(np.int64).view(np.uint64)
-    return bitmap
-
-
 def _agreement(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Keep hits around which enough words of a stretch agree, place by place."""
     for batch in batches:
@@ -123,7 +108,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
         F.col("around").alias("item_around"),
         F.col("n_words").alias("item_words"),
     ).distinct()
-    hits = _windows(docs, "doc_id", _fill_bitmap(items), LEAST_WORDS, 0)
+    hits = _windows(docs, "doc_id", fill_bitmap(items), LEAST_WORDS, 0)
     return (
         hits.select(F.col("key").alias("doc_id"), "hash", "around")
         .join(items, "hash")
