@@ -1,6 +1,6 @@
 """Nearest vectors by inner product, through a graph of neighbours.
 
-NN-descent starts from neighbours found in random blocks. In each round, the neighbours of a vector
+NN-descent starts from neighbours found in blocks of vectors on the same sides of random planes. In each round, the neighbours of a vector
 meet there and are compared with each other, because a neighbour of a neighbour is likely to be a
 neighbour too. Searches then walk the finished graph: they look at the neighbours of the best vectors
 found so far until none of them is new. Equal vectors share one node of the graph.
@@ -18,11 +18,12 @@ from hornero.llm.tables import read_table
 from hornero.session import checkpoint_dir
 
 #: Neighbours of a node, links that lead a node's neighbours together from the other side, and rounds.
-DEGREE, BACK, ROUNDS = 16, 16, 5
-#: Vectors compared with each other at the start.
-BLOCK = 512
+DEGREE, BACK, ROUNDS = 24, 24, 3
+#: Vectors compared with each other at the start, and how often they are dealt into such blocks.
+#: With one deal only, neighbours would never lead out of a block.
+BLOCK, DEALS = 512, 20
 #: Best nodes that a search remembers, how many it extends at a time, and its most steps.
-POOL, STEP, STEPS = 96, 24, 6
+POOL, STEP, STEPS = 240, 48, 5
 _GRAPH = "node long, near array<long>, sims array<float>, fresh array<boolean>"
 
 
@@ -58,19 +59,40 @@ def _best(nodes: np.ndarray, sims: np.ndarray, most: int) -> np.ndarray:
 
 
 def _start(codes: DataFrame, blocks: int, degree: int) -> DataFrame:
-    """A first graph: the nearest within random blocks."""
+    """A first graph: the nearest within blocks, for each deal by other random planes."""
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
         nodes, vectors = block["node"].to_numpy(), decode(block["code"].tolist())
         sims = vectors @ vectors.T
         np.fill_diagonal(sims, -np.inf)
-        order = np.argsort(-sims, axis=1)[:, : min(degree, len(nodes) - 1)]
+        most = min(degree, len(nodes) - 1)
+        order = np.argpartition(-sims, max(0, most - 1), axis=1)[:, :most]
         near, best = nodes[order], np.take_along_axis(sims, order, axis=1)
         fresh = [np.ones(len(row), bool) for row in near]
         return pd.DataFrame({"node": nodes, "near": list(near), "sims": list(best), "fresh": fresh})
 
-    block = F.pmod(F.xxhash64("node"), F.lit(blocks)).alias("block")
-    return codes.select("node", "code", block).groupBy("block").applyInPandas(run, _GRAPH)
+    deals = DEALS if blocks > 1 else 1
+
+    @F.pandas_udf("array<long>")
+    def sides(codes: pd.Series) -> pd.Series:
+        vectors = decode(codes.tolist())
+        planes = np.random.default_rng(11).normal(size=(vectors.shape[1], deals, blocks.bit_length() - 1))
+        above = np.einsum("vc,cdp->vdp", vectors, planes, optimize=True) > 0
+        return pd.Series(list(above @ (1 << np.arange(above.shape[2], dtype=np.int64))))
+
+    cut = codes.select("node", "code", F.posexplode(sides("code")).alias("deal", "side")).checkpoint()
+    # Sides that hold more than a block are split at random.
+    sizes = cut.groupBy("deal", "side").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("pieces"))
+    piece = F.pmod(F.xxhash64("node", "deal"), F.col("pieces")).alias("block")
+    dealt = cut.join(sizes, ["deal", "side"]).select("node", "code", "deal", "side", piece)
+    found = dealt.groupBy("deal", "side", "block").applyInPandas(run, _GRAPH)
+    none = F.array().cast("array<long>"), F.array().cast("array<float>")
+    return (
+        found.groupBy("node")
+        .agg(F.collect_list(F.struct(F.col("near").alias("found"), F.col("sims").alias("found_sims"))).alias("found"))
+        .select("node", none[0].alias("near"), none[1].alias("sims"), "found")
+        .mapInPandas(_merge(degree), _GRAPH)
+    )
 
 
 def _meet(degree: int):
