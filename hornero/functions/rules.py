@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from hornero.functions import json_body as J
 from hornero.functions.text import strip
 
+#: A date, with or without a time of day (seconds, fractions and zone optional).
+ISO_SHAPE = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+)
+
 
 def _code(key: str, rule: str) -> Column:
     return F.lit(f"{key}:{rule}")
@@ -40,7 +46,7 @@ def text_rule(
     if max_len is not None:
         expr = expr.when(F.length(trimmed) > max_len, _code(key, "length"))
     if enum is not None:
-        probe = F.lower(trimmed) if lower_enum else raw
+        probe = F.lower(raw) if lower_enum else raw
         expr = expr.when(~probe.isin(*enum), _code(key, "enum"))
     if pattern is not None:
         expr = expr.when(~trimmed.rlike(pattern), _code(key, "format"))
@@ -86,7 +92,7 @@ def iso_date_rule(v: Column, key: str) -> Column:
     trimmed = strip(raw)
     missing = k.isNull() | (k == "VOID") | ((k == "STRING") & (F.length(trimmed) == 0))
     day = F.try_to_timestamp(F.substring(trimmed, 1, 10), F.lit("yyyy-MM-dd"))
-    shape = trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$")
+    shape = trimmed.rlike(ISO_SHAPE)
     return (
         F.when(missing, _code(key, "required"))
         .when(k != "STRING", _code(key, "type"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hornero.functions.text import fold, strip
+from hornero.functions.units import divide_half_up
 from hornero.operators.inventory import on_hand
 
 MISSING_TYPE = "array<struct<name:string,need:decimal(21,2),unit:string>>"
@@ -50,7 +51,7 @@ def recipe_margin(recipes: DataFrame, costs: DataFrame) -> DataFrame:
     r = recipes.filter(F.col("active")).select(F.col("id").alias("recipe_id"), "name", "base_price")
     df = r.join(costs, "recipe_id", "inner")
     margin = (F.col("base_price") - F.col("cost")).cast("decimal(32,4)")
-    pct = F.round(F.try_divide(margin * 100, F.col("base_price")), 2).cast("decimal(10,2)")
+    pct = divide_half_up(margin * 100, F.col("base_price"), 4).try_cast("decimal(10,2)")
     return df.select("recipe_id", "name", "base_price", "cost", margin.alias("margin"), pct.alias("margin_pct"))
 
 
@@ -94,8 +95,8 @@ def feasibility(pairs: DataFrame, components: DataFrame, lots: DataFrame) -> Dat
         "recipe_id", "ingredient_name", "unit", "qty", F.coalesce(F.col("on_hand"), F.lit(0)).alias("on_hand")
     )
     df = pairs.join(lines, "recipe_id", "left")
-    need = (F.col("qty") * F.col("count")).cast("decimal(21,2)")
-    short = F.col("on_hand") < need
+    whole = F.col("qty") * F.col("count")
+    need, short = whole.try_cast("decimal(21,2)"), F.col("on_hand") < whole
     per = df.groupBy("recipe_id", "count").agg(
         F.coalesce(F.bool_and(~short), F.lit(True)).alias("feasible"),
         F.sort_array(

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hornero.functions.units import divide_half_up
+
 RAW_COLUMNS = (
     "order_details_id", "order_id", "pizza_id", "quantity", "order_date", "order_time",
     "unit_price", "total_price", "pizza_size", "pizza_category", "pizza_ingredients", "pizza_name",
@@ -155,7 +157,7 @@ def top_pizzas(valid: DataFrame, n: int = 5) -> DataFrame:
 
 
 def _ticket(daily_sales: Column, orders: Column) -> Column:
-    return F.round(daily_sales / F.greatest(orders, F.lit(1)), 2).cast("decimal(38,2)")
+    return divide_half_up(daily_sales, F.greatest(orders, F.lit(1)), 2).cast("decimal(38,2)")
 
 
 def daily_kpis(valid: DataFrame) -> DataFrame:
@@ -178,13 +180,15 @@ def _daily_from_orders(per_order: DataFrame) -> DataFrame:
     )
 
 
-def daily_orders_approx(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day: HyperLogLog++ estimate of distinct orders (one shuffle, no per-order state) and
-    exact sales. ``rsd`` 0.01 keeps the error well inside 5 %."""
+def daily_orders_approx(valid: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per day: estimated distinct orders (one shuffle, no state per order) and exact sales.
+
+    The sketch counts days with few orders exactly; a busy day's error stays well inside 5 %.
+    """
     return (
         valid.groupBy("order_date_std")
         .agg(
-            F.approx_count_distinct("order_id", rsd).cast("bigint").alias("approx_orders"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", log_buckets)), F.lit(0)).cast("bigint").alias("approx_orders"),
             F.round(F.sum("amount"), 2).cast("decimal(38,2)").alias("daily_sales"),
         )
         .orderBy("order_date_std")

@@ -192,20 +192,23 @@ def issue_requests(requests: DataFrame) -> DataFrame:
     qty = J.number(v, "cantidad")
     return df.select(
         "request_id", ing.alias("ingredient_id"),
-        F.round(qty, 2).try_cast("decimal(12,2)").alias("need"), qty.alias("raw_qty"),
-    ).filter((F.col("ingredient_id") > 0) & (F.col("raw_qty") > 0) & F.col("need").isNotNull()).drop("raw_qty")
+        F.round(qty, 2).alias("need"), qty.alias("raw_qty"),
+    ).filter((F.col("ingredient_id") > 0) & (F.col("raw_qty") > 0)).drop("raw_qty")
 
 
 def stock_sufficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each issue request: the ingredient's stock over all lots and whether it covers the need.
-    Requests are independent here; none consumes stock."""
+    Requests are independent here; none consumes stock. A need too large for its column is shown
+    as NULL and is not covered."""
     t = _t(spark, data_dir)
     req = issue_requests(t.api_requests)
     stock = inv.on_hand(t.stock_lots)
     return req.join(stock, "ingredient_id", "left").select(
         "request_id", "ingredient_id", "need",
         F.coalesce(F.col("on_hand"), F.lit(0).cast("decimal(20,2)")).alias("on_hand"),
-    ).withColumn("sufficient", F.col("on_hand") >= F.col("need"))
+    ).withColumn("sufficient", F.col("on_hand") >= F.col("need")).withColumn(
+        "need", F.col("need").try_cast("decimal(12,2)")
+    )
 
 
 def stock_coverage(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:

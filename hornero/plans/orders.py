@@ -297,8 +297,12 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.when(F.col("reject").isNotNull(), F.col("reject")).when(~F.coalesce(F.col("accepted"), F.lit(True)), "stock_insuficiente"),
     ).withColumn("missing", F.coalesce(F.col("missing"), F.array().cast("array<string>"))).checkpoint(eager=True)
     ok = outcome.filter(F.col("reason").isNull())
-    new_lines = ok.select(
-        "order_id", F.lit(1).cast("bigint").alias("line_no"), F.col("pizza_id").cast("bigint").alias("pizza_id"),
+    # Lines added to a stored order go on after its last one, in arrival order.
+    last = t.order_lines.groupBy("order_id").agg(F.max("line_no").alias("last_line"))
+    turn = F.row_number().over(Window.partitionBy("order_id").orderBy("request_id"))
+    numbered = ok.join(last, "order_id", "left").withColumn("line_no", F.coalesce("last_line", F.lit(0)) + turn)
+    new_lines = numbered.select(
+        "order_id", F.col("line_no").cast("bigint").alias("line_no"), F.col("pizza_id").cast("bigint").alias("pizza_id"),
         "quantity", "unit_price", F.coalesce(F.col("total_price"), (F.col("unit_price") * F.col("quantity")).try_cast("decimal(10,2)")).alias("total_price"),
         "pizza_size", "pizza_category", "pizza_name", "address", F.col("resolved").alias("recipe_id"),
         F.lit("pendiente").alias("status"), "mode", "customer", "cashier_email",

@@ -135,7 +135,7 @@ def save_recipes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     t = _t(spark, data_dir)
     post = rq.for_route(t.api_requests, "POST", "/api/recetas").withColumn("target_id", F.lit(None).cast("string"))
     put = rq.for_route(t.api_requests, "PUT", "/api/recetas/{id}")
-    events = post.unionByName(put).filter(F.col("is_obj"))
+    events = post.unionByName(put)
     change = ch.save_recipes(events, t.recipes, t.recipe_lines, t.ingredients, q.validate_recipe_requests(t.api_requests))
     _publish(spark, "save_recipes", change, out_dir)
     return change.result

@@ -178,13 +178,15 @@ def stock_check_requests(requests: DataFrame) -> DataFrame:
     v = F.col("v")
     rid = J.integer(v, "receta_id")
     cnt = F.when(J.absent(v, "cantidad"), F.lit(1)).otherwise(J.integer(v, "cantidad"))
-    return df.select("request_id", rid.alias("recipe_id"), cnt.try_cast("int").alias("count")).filter(
+    return df.select("request_id", rid.alias("recipe_id"), cnt.cast("bigint").alias("count")).filter(
         (F.col("recipe_id") > 0) & (F.col("count") > 0)
     )
 
 
 def recipe_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer stock checks once per distinct (recipe, count), then join back to every request."""
+    """Answer stock checks once per distinct (recipe, count), then join back to every request.
+
+    A count too large for its column is shown as NULL; its answer still counts all of it."""
     t = _t(spark, data_dir)
     req = stock_check_requests(t.api_requests)
     active = t.recipes.filter(F.col("active")).select(F.col("id").alias("recipe_id"))
@@ -192,7 +194,7 @@ def recipe_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = req.select("recipe_id", "count").distinct()
     feas = rec.feasibility(pairs, _components(t), t.stock_lots)
     return req.join(feas, ["recipe_id", "count"], "inner").select(
-        "request_id", "recipe_id", "count", "feasible", "missing"
+        "request_id", "recipe_id", F.col("count").try_cast("int").alias("count"), "feasible", "missing"
     )
 
 

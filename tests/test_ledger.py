@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 import random
 from decimal import Decimal
 
@@ -210,6 +212,8 @@ def test_place_orders_publishes_consistent_version(spark, tmp_path):
     accepted = [r for r in result if r.accepted]
     old_lines = pd.read_parquet(f"{data}/order_lines.parquet")
     assert read("order_lines").count() == len(old_lines) + len(accepted)
+    lines = read("order_lines")
+    assert lines.select("order_id", "line_no").distinct().count() == lines.count()
     lots = read("stock_lots")
     assert lots.filter(F.col("qty") < 0).count() == 0
     before = pd.read_parquet(f"{data}/stock_lots.parquet").qty.map(Decimal).sum()
@@ -228,3 +232,42 @@ def test_absurd_needs_are_refused_not_fatal(spark):
     )
     avail = spark.createDataFrame([(1, Decimal(5))], "ingredient_id bigint, avail decimal(20,2)")
     assert {r.request_id: r.accepted for r in lg.admit(spark, lines, avail).collect()} == {1: False, 2: True, 3: False}
+
+
+def requests_folder(spark, tmp_path, rows):
+    """The small tables with a request log of (method, path, body) made up for the test."""
+    folder = tmp_path / "data"
+    folder.mkdir()
+    for name in os.listdir(sf_dir("sf0.001")):
+        if name != "api_requests.parquet":
+            (folder / name).symlink_to(os.path.join(sf_dir("sf0.001"), name))
+    ts = dt.datetime(2025, 6, 1, 12)
+    log = [(i + 1, ts, method, path, "user@example.com", json.dumps(body)) for i, (method, path, body) in enumerate(rows)]
+    spark.createDataFrame(log, schema("api_requests")).write.parquet(str(folder / "api_requests.parquet"))
+    return str(folder)
+
+
+def test_oversized_quantities_are_answered(spark, tmp_path):
+    from hornero.plans import inventory, recipes
+
+    active = pd.read_parquet(f"{sf_dir('sf0.001')}/ingredients.parquet").query("active").id
+    stocked = int(pd.read_parquet(f"{sf_dir('sf0.001')}/stock_lots.parquet").query("ingredient_id in @active").ingredient_id.iloc[0])
+    recipe = int(pd.read_parquet(f"{sf_dir('sf0.001')}/recipes.parquet").query("active").id.iloc[0])
+    move = {"ingrediente_id": stocked, "motivo": "m", "referencia": "r", "usuario": "u"}
+    lot = {"ingrediente_id": stocked, "min_threshold": 1, "lote": "big", "fecha_vencimiento": "2026-01-01"}
+    rows = []
+    for size in (150_000_000, 10**9, 10**15):
+        rows += [
+            ("POST", "/api/stock/entrada", {**move, "tipo_movimiento": "ENTRADA", "cantidad": size}),
+            ("POST", "/api/stock/salida", {**move, "tipo_movimiento": "SALIDA", "cantidad": size}),
+            ("POST", "/api/stock", {**lot, "cantidad_disponible": size}),
+            ("POST", "/api/validaciones/stock-suficiente", {"receta_id": recipe, "cantidad": size}),
+        ]
+    data = requests_folder(spark, tmp_path, rows)
+    received = {r.received for r in plans.apply_receipts(spark, data, str(tmp_path / "a")).collect()}
+    assert Decimal(1_150_000_000) in received
+    issues = plans.apply_issues(spark, data, str(tmp_path / "b")).collect()
+    assert [r.reason for r in issues] == ["stock_insuficiente"] * 3
+    assert all(r.qty is not None for r in plans.upsert_lots(spark, data, str(tmp_path / "c")).collect())
+    assert [r.sufficient for r in inventory.stock_sufficiency(spark, data).collect()] == [False] * 3
+    assert len(recipes.recipe_feasibility(spark, data).collect()) == 3

@@ -4,11 +4,12 @@ The small export rows built here, junk dates and prices included, are made up fo
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from hornero.functions.units import divide_half_up
 from hornero.operators import sales as ops
 from hornero.plans import sales as plans
 from hornero.sources.reports import read_report
@@ -109,3 +110,19 @@ def test_approximate_orders_within_five_percent(spark):
     exact = {r.order_date_std: r.orders for r in plans.daily_kpis(spark, data).collect()}
     for r in plans.daily_orders_approx(spark, data).collect():
         assert abs(r.approx_orders - exact[r.order_date_std]) <= 0.05 * exact[r.order_date_std]
+
+
+def test_averages_round_once(spark):
+    rows = [("20100.99", 20001), ("0.05", 10), ("-0.05", 10), ("1.00", 3), ("9999999999999.99", 1), ("0", 5)]
+    df = spark.createDataFrame(rows, "a string, n bigint").select(F.col("a").cast("decimal(38,2)").alias("a"), "n")
+    got = [r[0] for r in df.select(divide_half_up(F.col("a"), F.col("n"), 2)).collect()]
+    exact = [(Decimal(a) / n).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, n in rows]
+    assert got == exact
+    assert df.select(divide_half_up(F.col("a"), F.lit(0), 2).alias("x")).where("x is not null").count() == 0
+
+
+def test_approximate_orders_on_quiet_days(spark, small):
+    exact = {r.order_date_std: r.orders for r in plans.daily_kpis(spark, small).collect()}
+    found = {r.order_date_std: r.approx_orders for r in plans.daily_orders_approx(spark, small).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[day] - n) <= 0.05 * n for day, n in exact.items())
