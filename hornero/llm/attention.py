@@ -14,8 +14,8 @@ import numpy as np
 SLOTS, OWN, WIDTH = 128, 80, 16
 #: Tokens of a window, and how many of them only give context if an earlier window scored them.
 WINDOW, CONTEXT = 16, 4
-#: Windows computed at a time.
-BATCH = 256
+#: Windows computed at a time; so few that they stay in a core's cache.
+BATCH = 48
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 Weights = dict[str, np.ndarray]
@@ -146,19 +146,22 @@ class LanguageModel:
         owner = np.repeat(np.arange(len(texts)), 1 + np.maximum(0, -(-(lengths - WINDOW) // (WINDOW - CONTEXT))))
         lookup = self.weights["token"][:, None] + self.weights["place"]
         match = self.weights["query"] @ self.weights["key"].T / np.float32(WIDTH**0.5)
-        place = np.arange(WINDOW)
+        place, ones = np.arange(WINDOW), np.ones((SLOTS, 1), np.float32)
+        # A last input of 1 adds the bias within the product.
+        out = np.vstack([self.weights["out"], self.weights["bias"]])
+        hidden = np.ones((BATCH * WINDOW, WIDTH + 1), np.float32)
         for first in range(0, len(before), BATCH):
             rows = slice(first, first + BATCH)
             x = lookup[before[rows], place]
             seen = np.exp((x @ match) @ x.transpose(0, 2, 1) + _MASK)
-            mixed = seen @ x
-            mixed /= seen.sum(axis=2, keepdims=True)
-            chosen = scored[rows]
-            hidden = x[chosen] + mixed[chosen] @ self.weights["value"]
-            logits = hidden @ self.weights["out"] + self.weights["bias"]
-            picked = logits[np.arange(len(logits)), following[rows][chosen]]
-            chance = picked - np.log(np.exp(logits, out=logits).sum(axis=1))
-            total += np.bincount(np.repeat(owner[rows], chosen.sum(axis=1)), chance, len(texts))
+            mixed = (seen @ x) / (seen @ ones[:WINDOW])
+            chosen = np.flatnonzero(scored[rows])
+            hidden[: len(chosen), :WIDTH] = x.reshape(-1, WIDTH)[chosen]
+            hidden[: len(chosen), :WIDTH] += mixed.reshape(-1, WIDTH)[chosen] @ self.weights["value"]
+            logits = hidden[: len(chosen)] @ out
+            picked = logits[np.arange(len(chosen)), following[rows].ravel()[chosen]]
+            chance = picked - np.log(np.exp(logits, out=logits) @ ones)[:, 0]
+            total += np.bincount(owner[first + chosen // WINDOW], chance, len(texts))
         return total / np.log(10)
 
 
