@@ -37,10 +37,15 @@ def _words(text: str | None) -> list[str]:
     return b" ".join(words).decode("utf-8", "surrogatepass").split(" ") if words else []
 
 
+def _spaced(text: str | None) -> list[str]:
+    """The words of a text, each after one space."""
+    words = b"\n ".join(split_words(text)).decode("utf-8", "surrogatepass")
+    return (" " + words).split("\n") if words else []
+
+
 def _encode(encoder: Subwords, texts: list[list[str]]) -> list[np.ndarray]:
-    """Ids of lower-cased words, each after one space, and the end mark."""
-    pieces = encoder.encode_pieces([[" " + word for word in words] for words in texts])
-    return [np.append(np.frombuffer(ids, np.uint16), END).astype(np.int64) for ids in pieces]
+    """Ids of spaced words and the end mark."""
+    return [np.append(np.frombuffer(ids, np.uint16), END).astype(np.int64) for ids in encoder.encode_pieces(texts)]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def fit_model(docs: DataFrame, words: DataFrame, vocabulary) -> LanguageModel:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             weights, size = split_weights(joined), 0
             for batch in batches:
-                texts = [slots[ids] for ids in _encode(subwords(vocabulary.value), list(map(_words, batch["text"])))]
+                texts = [slots[ids] for ids in _encode(subwords(vocabulary.value), list(map(_spaced, batch["text"])))]
                 seed = [number, TaskContext.get().partitionId(), size]
                 weights = train(weights, texts, end, seed, 0.01 / (1 + number))
                 size += sum(map(len, texts))
@@ -105,7 +110,8 @@ def fit_model(docs: DataFrame, words: DataFrame, vocabulary) -> LanguageModel:
 
 
 def _frequent(words: DataFrame) -> dict[str, int]:
-    """The most frequent words with their counts: as many powers of two as stay within the limit."""
+    """Counts of the most frequent words, each after a space: all down to a power of two that stays
+    within the limit."""
     levels = words.dropna().groupBy(F.floor(F.log2("n")).alias("level")).count().orderBy(F.desc("level")).collect()
     held, least = 0, None
     for level in levels:
@@ -116,7 +122,7 @@ def _frequent(words: DataFrame) -> dict[str, int]:
     if least is None:
         return {}
     table = words.dropna().where(F.col("n") >= least).toPandas()
-    return dict(zip(table["word"], table["n"].tolist()))
+    return dict(zip(" " + table["word"], table["n"].tolist()))
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, vocabulary: bytes | None = None) -> DataFrame:
@@ -142,7 +148,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, vocab
         for batch in batches:
             for start in range(0, len(batch), SLICE):
                 piece = batch.iloc[start : start + SLICE]
-                texts = list(map(_words, piece["text"]))
+                texts = list(map(_spaced, piece["text"]))
                 counts = [np.array([frequent.get(word, 0) for word in text] + [ends], float) for text in texts]
                 yield pd.DataFrame(
                     {
@@ -152,7 +158,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, vocab
                         # Words outside the table follow from the join.
                         "base": [float(np.log10(f[f > 0] + 0.5).sum()) + float(np.log10(0.5)) * (not ends) for f in counts],
                         "score": model.score(_encode(encoder, texts)),
-                        "rare": [[word for word in text if word not in frequent] for text in texts],
+                        "rare": [[word[1:] for word in text if word not in frequent] for text in texts],
                     }
                 )
 

@@ -58,11 +58,15 @@ class Subwords:
     def encode_pieces(self, texts: list[list[str]]) -> list[bytes]:
         """Ids of each text, given as the pieces that follow one another in it."""
         known = self._known
-        self._learn({piece for pieces in texts for piece in pieces if piece not in known})
-        return [
-            b"".join([known[piece] if piece in known else self._plain(piece).tobytes() for piece in pieces])
-            for pieces in texts
-        ]
+        self._learn(set().union(*texts).difference(known))
+        return [self._join(pieces) for pieces in texts]
+
+    def _join(self, pieces: list[str]) -> bytes:
+        known = self._known
+        try:
+            return b"".join(map(known.__getitem__, pieces))
+        except KeyError:  # a piece too long or too odd to keep
+            return b"".join([known[x] if x in known else self._plain(x).tobytes() for x in pieces])
 
     def starts_word(self) -> np.ndarray:
         """For each id up to ``END``, whether it stands for a piece that begins with a space."""
