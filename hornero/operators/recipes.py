@@ -204,3 +204,27 @@ def match_recipe_by_type_size(pairs: DataFrame, recipes: DataFrame, costs: DataF
     matched = first.join(costs, "recipe_id", "left")
     p = pairs.select("type", "size", F.lower(F.col("type")).alias("lt"), F.upper(F.col("size")).alias("us"))
     return p.join(matched, ["lt", "us"], "left").select("type", "size", "recipe_id", "cost", "base_price")
+
+
+def recipe_profit(order_lines: DataFrame, recipes: DataFrame, components: DataFrame) -> DataFrame:
+    """Units, revenue, ingredient cost and profit of every recipe sold, cancelled lines left out.
+
+    Revenue is the total as stored. Lines without a known recipe share one row whose recipe, cost
+    and profit are NULL, so that revenue adds up to that of all lines.
+    """
+    known = recipes.select(F.col("id").alias("recipe_id"), "name")
+    sold = (
+        order_lines.filter(F.col("status") != "cancelado")
+        .groupBy("recipe_id")
+        .agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue"))
+        .join(known, "recipe_id", "left")
+        .groupBy(F.when(F.col("name").isNotNull(), F.col("recipe_id")).alias("recipe_id"), "name")
+        .agg(F.sum("units").cast("bigint").alias("units"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    )
+    unit_cost = F.when(F.col("name").isNotNull(), F.coalesce(F.col("cost"), F.lit(0).cast("decimal(31,4)")))
+    df = sold.join(_costs(components), "recipe_id", "left").withColumn(
+        "cost", (unit_cost.cast("decimal(18,4)") * F.col("units")).cast("decimal(38,4)")
+    )
+    df = df.withColumn("profit", (F.col("revenue").cast("decimal(30,4)") - F.col("cost")).cast("decimal(38,4)"))
+    share = divide_half_up(F.col("profit") * 100, F.col("revenue"), 4).cast("decimal(38,2)")
+    return df.select("recipe_id", "name", "units", "revenue", "cost", "profit", share.alias("profit_pct"))

@@ -304,3 +304,26 @@ def ingredient_demand(valid: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("units"), F.asc("ingredient"))
     )
+
+
+def pizza_pairs(valid: DataFrame) -> DataFrame:
+    """Pairs of pizzas bought in one order, and how far that exceeds chance (``lift``).
+
+    Pairs come from each order's own set of names, so the work grows with the orders' sizes.
+    """
+    name = F.trim("pizza_name")
+    orders = valid.filter(F.col("order_id").isNotNull() & F.col("pizza_name").isNotNull()).groupBy("order_id").agg(
+        F.array_sort(F.collect_set(name)).alias("names")
+    )
+    single = orders.select(F.explode("names").alias("name")).groupBy("name").count()
+    first = orders.select("names", F.posexplode("names").alias("place", "name_a"))
+    pairs = first.select("name_a", F.explode(F.expr("slice(names, place + 2, size(names))")).alias("name_b"))
+    both = pairs.groupBy("name_a", "name_b").agg(F.count("*").alias("orders_both"))
+    total = orders.agg(F.count("*").alias("n"))
+    return (
+        both.join(single.select(F.col("name").alias("name_a"), F.col("count").alias("orders_a")), "name_a")
+        .join(single.select(F.col("name").alias("name_b"), F.col("count").alias("orders_b")), "name_b")
+        .crossJoin(F.broadcast(total))
+        .select("name_a", "name_b", "orders_both", "orders_a", "orders_b",
+                (F.col("orders_both").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+    )

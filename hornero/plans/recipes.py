@@ -229,3 +229,9 @@ def match_recipe_by_type_size(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     return rec.match_recipe_by_type_size(pairs, t.recipes, _costs(t))
+
+
+def recipe_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each recipe earned on its sold units, to decide prices and what stays on the menu."""
+    t = _t(spark, data_dir)
+    return rec.recipe_profit(t.order_lines, t.recipes, _components(t))

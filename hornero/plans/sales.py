@@ -6,6 +6,7 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hornero.operators import sales as ops
 from hornero.session import use_utc
@@ -147,3 +148,8 @@ def ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     typed = ops.type_sales(load_table(spark, data_dir, "pizza_sales"), extra=("pizza_ingredients",))
     return ops.ingredient_demand(ops.valid_sales(typed))
+
+
+def pizza_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pizzas are bought together, to design combos and offers."""
+    return ops.pizza_pairs(_typed(spark, data_dir).filter(F.col("valid")))

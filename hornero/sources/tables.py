@@ -53,6 +53,9 @@ _DDL = {
     "api_requests": (
         "request_id bigint, ts timestamp, method string, path string, actor_email string, body string"
     ),
+    "supplier_items": "id bigint, name string, stock int, supplier string",
+    "purchase_orders": "id bigint, item_id bigint, quantity int, status string",
+    "supplier_requests": "request_id bigint, ts timestamp, method string, path string, body string",
 }
 
 TABLES = tuple(_DDL)
