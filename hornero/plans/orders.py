@@ -332,7 +332,7 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     publish(spark, out_dir or default_out(spark, "place_orders"), {
         "order_lines": t.order_lines.unionByName(new_lines),
         "stock_lots": lg.drain_lots(t.stock_lots, allocation),
-        "movements": t.movements.unionByName(lg._new_movements(t.movements, moves)),
+        "movements": t.movements.unionByName(lg.new_movements(t.movements, moves)),
         "deliveries": t.deliveries.unionByName(new_deliveries),
         "rejects": rejects,
     })

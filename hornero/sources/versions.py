@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hornero.session import scratch_path
 
@@ -40,6 +41,12 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], versio
     return base
 
 
+def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` of the newest version published under ``root``."""
+    newest = spark.read.text(os.path.join(root, "*", MARKER)).agg(F.max("value")).first()[0]
+    return spark.read.parquet(os.path.join(root, newest, name))
+
+
 def write_table(df: DataFrame, path: str) -> str:
     """Write one side table (rejects, quarantine) as Parquet at a new path."""
     df.write.mode("errorifexists").parquet(path)
