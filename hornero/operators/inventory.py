@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hornero.functions.scan import running_sum
 from hornero.functions.text import fold
 from hornero.functions.units import round_places, unit_places
 
@@ -212,3 +213,45 @@ def stock_coverage(lots: DataFrame, movements: DataFrame, ingredients: DataFrame
         "ingredient_id", "name", "unit", stock.alias("on_hand"), daily.alias("daily_out"),
         F.round(F.try_divide(stock, F.when(daily > 0, daily)), 1).cast("decimal(20,1)").alias("coverage_days"),
     ).orderBy(F.asc_nulls_last("coverage_days"), fold(F.col("name")), "ingredient_id")
+
+
+def expiring_stock(lots: DataFrame, movements: DataFrame, ingredients: DataFrame, days: int = 30) -> DataFrame:
+    """What each lot of an active ingredient will still hold on its expiry day, and its value.
+
+    From the ledger's last day on, an ingredient's stock is used at its average rate of the last
+    ``days`` days, lots without an expiry date first, then the first to expire. Sums are in
+    cents times ``days``, so that only the results are rounded.
+    """
+    last = movements.agg(F.max(F.to_date("ts")).alias("today")).where("today IS NOT NULL")
+    rate = (
+        movements.where("kind = 'SALIDA'").crossJoin(F.broadcast(last))
+        .where((F.to_date("ts") > F.date_sub("today", days)) & (F.to_date("ts") <= F.col("today")))
+        .groupBy("ingredient_id").agg((F.sum("qty") * 100).cast("bigint").alias("rate"))
+    )
+    costs = ingredients.where("active").select(F.col("id").alias("ingredient_id"), (F.col("unit_cost") * 100).cast("decimal(12,0)").alias("cost"))
+    held = lots.where("qty > 0").join(costs, "ingredient_id").crossJoin(F.broadcast(last)).select(
+        F.col("id").alias("lot_id"), "ingredient_id", "qty", "cost", (F.col("qty") * 100 * days).cast("bigint").alias("size"),
+        F.greatest(F.datediff("expires_on", "today"), F.when(F.col("expires_on").isNotNull(), F.lit(0))).alias("days_left"), "expires_on",
+    )
+    # Lots of one day share what is used of that day's stock; there are only so many days.
+    in_turn = Window.partitionBy("ingredient_id").orderBy(F.asc_nulls_first("expires_on"))
+    by_day = held.groupBy("ingredient_id", "expires_on", "days_left").agg(F.sum("size").alias("day_size"))
+    undated = F.coalesce(F.sum(F.when(F.col("expires_on").isNull(), F.col("day_size"))).over(Window.partitionBy("ingredient_id")), F.lit(0))
+    by_day = by_day.join(rate, "ingredient_id", "left").withColumns({
+        "end": F.sum("day_size").over(in_turn), "undated": undated,
+    })
+    # The use reached by the end of a day's stock: all before it, less what had expired by then.
+    most = F.greatest(F.coalesce("rate", F.lit(0)) * F.col("days_left"), F.col("undated"))
+    by_day = by_day.withColumn("reached", F.col("end") + F.least(F.lit(0), F.min(most - F.col("end")).over(in_turn)))
+    by_day = by_day.withColumn("used", F.col("reached") - F.coalesce(F.lag("reached").over(in_turn), F.lit(0)))
+    day = F.coalesce("expires_on", F.to_date(F.lit("0001-01-01")))
+    held = running_sum(held, "ingredient_id", [F.asc_nulls_first("expires_on"), F.asc("lot_id")], "size", "before", day, inclusive=False)
+    by_day = by_day.select("ingredient_id", F.col("expires_on").alias("day"), "used", (F.col("end") - F.col("day_size")).alias("start"))
+    df = held.join(by_day, (held["ingredient_id"] == by_day["ingredient_id"]) & held["expires_on"].eqNullSafe(by_day["day"]), "inner").drop(by_day["ingredient_id"])
+    used = F.greatest(F.lit(0), F.least("size", F.col("used") - (F.col("before") - F.col("start"))))
+    df = df.withColumn("left", F.when(F.col("expires_on").isNull(), 0).otherwise(F.col("size") - used).cast("decimal(20,0)"))
+    return df.select(
+        "lot_id", "ingredient_id", "qty", "days_left",
+        (F.expr(f"(2 * left + {days}) div {2 * days}") / 100).cast("decimal(20,2)").alias("lost"),
+        (F.expr(f"(2 * left * cost + {100 * days}) div {200 * days}") / 100).cast("decimal(38,2)").alias("lost_value"),
+    )

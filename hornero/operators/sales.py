@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hornero.functions.units import divide_half_up
@@ -327,3 +327,44 @@ def pizza_pairs(valid: DataFrame) -> DataFrame:
         .select("name_a", "name_b", "orders_both", "orders_a", "orders_b",
                 (F.col("orders_both").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
     )
+
+
+def demand_forecast(valid: DataFrame, test_days: int = 28, coming_days: int = 7) -> DataFrame:
+    """Units expected per pizza for the days after the last one, and for the latest trading days
+    from those before them, beside the units really sold.
+
+    A forecast is the pizza's average of as many trading days before, times how busy that weekday is
+    for all pizzas. With fewer than twice ``test_days`` trading days there are no rows.
+    """
+    sold = valid.where("order_date_std IS NOT NULL").select(
+        F.trim("pizza_name").alias("pizza_name"), F.col("order_date_std").alias("day"), F.col("quantity_i").alias("units")
+    ).groupBy("pizza_name", "day").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
+    # One row for each calendar day: small at any number of sales.
+    trading = sold.groupBy("day").agg(F.sum("units").alias("total"))
+    trading = trading.withColumn("place", F.row_number().over(Window.orderBy(F.desc("day"))))
+    enough = trading.agg(F.max("place").alias("n"), F.max("day").alias("last")).where(F.col("n") >= 2 * test_days)
+    tests = trading.where(F.col("place") <= test_days).crossJoin(enough).select("day", F.lit(True).alias("is_test"))
+    coming = F.sequence(F.date_add("last", 1), F.date_add("last", coming_days))
+    wanted = tests.union(enough.select(F.explode(coming), F.lit(False))).withColumn("weekday", F.dayofweek("day"))
+
+    known = trading.withColumn("is_test", F.explode(F.array(F.lit(True), F.lit(False)))).where(
+        ~F.col("is_test") | (F.col("place") > test_days)
+    )
+    every = Window.partitionBy("is_test")
+    busy = known.groupBy("is_test", F.dayofweek("day").alias("weekday")).agg(F.sum("total").alias("u"), F.count("*").alias("n"))
+    busy = busy.select("is_test", "weekday", (F.col("u") / F.col("n") / (F.sum("u").over(every) / F.sum("n").over(every))).alias("factor"))
+
+    def level(first: int) -> Column:
+        units = F.when(F.col("place").between(first, first + test_days - 1), F.col("units"))
+        return F.coalesce(F.sum(units), F.lit(0)) / test_days
+
+    pizzas = sold.where("pizza_name IS NOT NULL").join(F.broadcast(trading), "day").groupBy("pizza_name").agg(
+        level(test_days + 1).alias("before"), level(1).alias("lately"), F.max("place").alias("first_sold")
+    ).where(F.col("first_sold") > test_days)
+    expected = F.when(F.col("is_test"), F.col("before")).otherwise(F.col("lately")) * F.coalesce("factor", F.lit(1.0))
+    return (
+        pizzas.crossJoin(F.broadcast(wanted.join(busy, ["is_test", "weekday"], "left")))
+        .join(sold, ["pizza_name", "day"], "left")
+        .select("pizza_name", "day", "is_test", F.when(F.col("is_test"), F.coalesce("units", F.lit(0))).cast("bigint").alias("actual"),
+                expected.cast("double").alias("forecast"))
+    )

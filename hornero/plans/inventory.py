@@ -215,3 +215,9 @@ def stock_coverage(spark: SparkSession, data_dir: str, days: int = 30) -> DataFr
     """Days of stock left per active ingredient at the rate of the ledger's last ``days`` days."""
     t = _t(spark, data_dir)
     return inv.stock_coverage(t.stock_lots, t.movements, t.ingredients, days)
+
+
+def expiring_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock that will expire before it is used at the present rate, with its value, to cut waste."""
+    t = _t(spark, data_dir)
+    return inv.expiring_stock(t.stock_lots, t.movements, t.ingredients)

@@ -153,3 +153,8 @@ def ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def pizza_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pizzas are bought together, to design combos and offers."""
     return ops.pizza_pairs(_typed(spark, data_dir).filter(F.col("valid")))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units to expect per pizza in the coming week, with a back-test, to plan purchases and staff."""
+    return ops.demand_forecast(_typed(spark, data_dir).filter(F.col("valid")))
