@@ -1,6 +1,6 @@
 """A small causal self-attention model in numpy: training, and scoring by overlapping windows.
 
-The vocabulary's ids share a few hundred slots: frequent ids have their own, the others are grouped
+The vocabulary's ids share about a thousand slots: frequent ids have their own, the others are grouped
 by frequency. The model predicts the next slot; an id's share of its slot makes that a probability of
 the id itself.
 """
@@ -11,11 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-SLOTS, OWN, WIDTH = 128, 80, 16
+SLOTS, OWN, WIDTH = 1024, 900, 32
 #: Tokens of a window, and how many of them only give context if an earlier window scored them.
-WINDOW, CONTEXT = 16, 4
+WINDOW, CONTEXT = 32, 8
 #: Windows computed at a time; so few that they stay in a core's cache.
-BATCH = 48
+BATCH = 16
+#: Windows of a training step.
+STEP = 16
+#: Largest exponent in scoring; a sum over all slots stays finite.
+HIGHEST = np.float32(80)
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 Weights = dict[str, np.ndarray]
@@ -111,7 +115,7 @@ def train(weights: Weights, texts: list[np.ndarray], end: int, seed: int, rate:
     rng = np.random.default_rng(seed)
     first = {name: np.zeros_like(part) for name, part in weights.items()}
     second = {name: np.zeros_like(part) for name, part in weights.items()}
-    weights, step, size = dict(weights), 0, 64
+    weights, step, size = dict(weights), 0, STEP
     for _ in range(passes):
         order = rng.permutation(len(before))
         for start in range(0, len(order), size):
@@ -121,7 +125,7 @@ def train(weights: Weights, texts: list[np.ndarray], end: int, seed: int, rate:
                 first[name] = 0.9 * first[name] + 0.1 * part
                 second[name] = 0.98 * second[name] + 0.02 * part**2
                 move = first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.98**step)) + 1e-8)
-                # Small weights keep exponents far from overflow, so that scoring needs no shift.
+                # Small weights keep exponents away from overflow, so that scoring needs no shift.
                 weights[name] = np.clip(weights[name] - rate * move, -2, 2).astype(np.float32)
     return weights
 
@@ -147,18 +151,20 @@ class LanguageModel:
         lookup = self.weights["token"][:, None] + self.weights["place"]
         match = self.weights["query"] @ self.weights["key"].T / np.float32(WIDTH**0.5)
         place, ones = np.arange(WINDOW), np.ones((SLOTS, 1), np.float32)
-        # A last input of 1 adds the bias within the product.
-        out = np.vstack([self.weights["out"], self.weights["bias"]])
+        # A last input of 1 adds the bias within the product. Slots without ids have no chance.
+        filled = np.bincount(self.slots, minlength=SLOTS) > 0
+        out = np.vstack([self.weights["out"], np.where(filled, self.weights["bias"], np.float32(-1e9))])
         hidden = np.ones((BATCH * WINDOW, WIDTH + 1), np.float32)
         for first in range(0, len(before), BATCH):
             rows = slice(first, first + BATCH)
             x = lookup[before[rows], place]
-            seen = np.exp((x @ match) @ x.transpose(0, 2, 1) + _MASK)
+            seen = np.exp(np.minimum((x @ match) @ x.transpose(0, 2, 1), HIGHEST) + _MASK)
             mixed = (seen @ x) / (seen @ ones[:WINDOW])
             chosen = np.flatnonzero(scored[rows])
             hidden[: len(chosen), :WIDTH] = x.reshape(-1, WIDTH)[chosen]
             hidden[: len(chosen), :WIDTH] += mixed.reshape(-1, WIDTH)[chosen] @ self.weights["value"]
             logits = hidden[: len(chosen)] @ out
+            np.minimum(logits, HIGHEST, out=logits)
             picked = logits[np.arange(len(chosen)), following[rows].ravel()[chosen]]
             chance = picked - np.log(np.exp(logits, out=logits) @ ones)[:, 0]
             total += np.bincount(owner[first + chosen // WINDOW], chance, len(texts))
@@ -173,9 +179,9 @@ def group_ids(counts: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.nda
     """
     order = np.argsort(-counts, kind="stable")
     slots = np.empty(len(counts), np.int64)
-    slots[order[:OWN]] = np.arange(OWN)
+    slots[order[:OWN]] = np.arange(len(order[:OWN]))
     rest = order[OWN:][np.argsort(kinds[order[OWN:]], kind="stable")]
     weight = (counts[rest] + 0.5).cumsum()
-    slots[rest] = OWN + np.minimum((weight / weight[-1] * (SLOTS - OWN)).astype(int), SLOTS - OWN - 1)
+    slots[rest] = OWN + np.minimum((weight / weight[-1:] * (SLOTS - OWN)).astype(int), SLOTS - OWN - 1)
     totals = np.bincount(slots, counts + 0.5, SLOTS)
     return slots, np.log((counts + 0.5) / totals[slots]).astype(np.float32)

@@ -1,8 +1,7 @@
 """Probabilities of whole texts under word frequencies and under an attention model.
 
 All training texts are counted: their words, and through these the subword ids. The attention model's
-weights are trained where the texts are, on a fixed share of them, and averaged between rounds. Each
-text is then scored in overlapping windows. Frequent words are looked up in a table of bounded size;
+weights are trained where the texts are, on all of them, and averaged between rounds. Each text is then scored in overlapping windows. Frequent words are looked up in a table of bounded size;
 the others are joined with the counts.
 """
 
@@ -24,10 +23,10 @@ from hornero.session import checkpoint_dir
 
 #: Most words in the table that every task holds.
 FREQUENT = 200_000
-#: One in so many training documents trains the weights, but no fewer than ``LEAST`` if there are.
-SHARE, LEAST = 64, 500
 #: Rounds of training, each followed by an average over the tasks, and documents of a task.
-ROUNDS, TASK_DOCS = 3, 500
+ROUNDS, TASK_DOCS = 4, 500
+#: Documents of a round; if there are fewer for each, rounds share them.
+ROUND_DOCS = 2000
 #: Texts scored at a time.
 SLICE = 64
 
@@ -81,13 +80,13 @@ def _count_ids(words: DataFrame, vocabulary) -> np.ndarray:
 
 
 def fit_model(docs: DataFrame, words: DataFrame, vocabulary) -> LanguageModel:
-    """Count all ids of the training texts and train the attention weights on a share of ``docs``."""
+    """Count all ids of the training texts and train the attention weights on all of ``docs``."""
     counts = _count_ids(words, vocabulary)
     slots, shares = group_ids(counts, subwords(vocabulary.value).starts_word())
     end = int(slots[END])
-    every = int(min(SHARE, max(1, counts[END] // LEAST)))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
-    sample = sample.repartition(max(1, int(counts[END] / every / TASK_DOCS)), F.xxhash64("text")).checkpoint()
+    parts = int(min(ROUNDS, max(1, counts[END] // ROUND_DOCS)))
+    tasks = max(1, int(counts[END] / parts / TASK_DOCS))
+    key = F.xxhash64("doc_id", "text")
     joined = join_weights(start_weights())
     for number in range(ROUNDS):
 
@@ -102,7 +101,8 @@ def fit_model(docs: DataFrame, words: DataFrame, vocabulary) -> LanguageModel:
                 parts = join_weights(weights).astype(float) * size
                 yield pd.DataFrame({"place": np.arange(len(parts)), "part": parts, "size": size})
 
-        trained = sample.mapInPandas(run, "place long, part double, size long").groupBy("place")
+        part = docs.where(F.pmod(key, F.lit(parts)) == number % parts).repartition(tasks, F.xxhash64(key)).select("text")
+        trained = part.mapInPandas(run, "place long, part double, size long").groupBy("place")
         table = trained.agg((F.sum("part") / F.sum("size")).alias("mean")).orderBy("place").toPandas()
         if len(table):
             joined = table["mean"].to_numpy(float)

@@ -37,6 +37,12 @@ def test_base_score_is_exact(spark, small, monkeypatch, frequent):
         assert abs(row.base_score - base) < 1e-6 * abs(base) and row.score < 0
 
 
+def test_attention_beats_word_frequencies_on_held_out_texts(spark, medium):
+    rows = [row for row in scoring.document_scores(spark, medium).collect() if row.held_out]
+    score, base = sum(row.score for row in rows), sum(row.base_score for row in rows)
+    assert len(rows) > 100 and score > base
+
+
 def test_slopes_match_differences():
     rng = np.random.default_rng(0)
     weights = {name: part.astype(float) for name, part in attention.start_weights().items()}
