@@ -4,13 +4,15 @@ A page's events are gathered into blocks, the lines of the method: each has its
 in it and the elements around it. The ratio of text to tags of each block is smoothed along the page
 and split into two clusters; dense blocks mark where the content is. The element that holds most of
 their text is the article, and everything in it stays except parts that name themselves as
-something else, such as menus, notices, forms and comments.
+something else, such as menus, notices, forms and comments. A name doesn't hide an element that the
+article is in: layout wrappers are often named after the sidebar or menu beside it.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
 
 import numpy as np
@@ -49,18 +51,25 @@ SMOOTH = np.exp(-np.arange(-2, 3) ** 2 / 2)
 class _Blocks(HTMLParser):
     """Blocks of a page as [text parts, number of tags, ids of the elements around it]."""
 
-    def __init__(self) -> None:
+    def __init__(self, shown: Container[int] = ()) -> None:
+        """``shown``: ids of elements that stay whatever their names are."""
         super().__init__(convert_charrefs=True)
+        self.shown = shown
+        #: Ids of elements with names that mark what surrounds an article.
+        self.named: set[int] = set()
+        #: Whether an article is in such an element, and the length of the text in them.
+        self.wrapped, self.unseen = False, 0
         self.blocks: list[tuple[list[str], int, tuple[int, ...]]] = []
         self.names: dict[int, str] = {}
-        self._open: list[tuple[str, int, bool]] = []
+        self._open: list[tuple[str, int, bool, bool]] = []
         self._parts: list[str] = []
         self._tags = 0
         self._hidden = 0
+        self._aside = 0
 
     def end_block(self) -> None:
         if self._parts:
-            around = tuple(number for _, number, _ in self._open)
+            around = tuple(number for _, number, _, _ in self._open)
             self.blocks.append((self._parts, self._tags, around))
             self._parts, self._tags = [], 0
 
@@ -73,18 +82,24 @@ class _Blocks(HTMLParser):
         if tag in SELF_ENDING:
             self._close(tag, within=GROUPS)
         hidden = tag in ASIDE or tag == "header" and not self._in_article()
+        number, named = len(self.names), False
         if attrs and not hidden and tag not in ("html", "body", "article", "main"):
-            hidden = any(
-                name == "hidden" or name in ("class", "id", "role") and BOILERPLATE.search(value or "")
-                for name, value in attrs
+            # The attribute hidden holds for all elements.
+            hidden = any(name == "hidden" for name, _ in attrs)
+            named = not hidden and any(
+                name in ("class", "id", "role") and BOILERPLATE.search(value or "") for name, value in attrs
             )
-        number = len(self.names)
+        if named:
+            self.named.add(number)
+            named = number not in self.shown
+        self.wrapped |= tag in ("article", "main") and self._aside > 0
         self.names[number] = tag
-        self._open.append((tag, number, hidden))
+        self._open.append((tag, number, hidden, named))
         self._hidden += hidden
+        self._aside += named
 
     def _in_article(self) -> bool:
-        return any(name in ("article", "main") for name, _, _ in self._open)
+        return any(name in ("article", "main") for name, _, _, _ in self._open)
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers aren't needed."""
@@ -105,14 +120,17 @@ class _Blocks(HTMLParser):
         """End the innermost open element of this kind, and what was left open in it."""
         for place in range(len(self._open) - 1, -1, -1):
             if self._open[place][0] == tag:
-                self._hidden -= sum(hidden for _, _, hidden in self._open[place:])
+                self._hidden -= sum(hidden for _, _, hidden, _ in self._open[place:])
+                self._aside -= sum(named for _, _, _, named in self._open[place:])
                 del self._open[place:]
                 return
             if self._open[place][0] in within:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._hidden:
+        if self._aside and not self._hidden:
+            self.unseen += len(data.strip())
+        elif not self._hidden:
             self._parts.append(data)
 
 
@@ -133,27 +151,59 @@ def dense_blocks(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return smooth >= threshold
 
 
-def extract_text(page: str | None) -> str:
-    """Main text of a whole page: blocks joined by one space; empty if there is none."""
-    page = page or ""
-    cut = page.rfind("<")
-    if page[cut + 1 : cut + 2].isalpha() and ">" not in page[cut:]:
-        page = page[:cut]  # a tag that the page's end cuts off
-    parser = _Blocks()
+def _read(page: str, shown: Container[int] = ()) -> tuple[_Blocks, list[tuple[str, int, tuple[int, ...]]]]:
+    """The parser after the whole page, and the blocks that have text."""
+    parser = _Blocks(shown)
     parser.feed(page)
     parser.close()
     parser.end_block()
     blocks = [(" ".join("".join(parts).split()), tags, around) for parts, tags, around in parser.blocks]
-    blocks = [block for block in blocks if block[0]]
-    if not blocks:
-        return ""
+    return parser, [block for block in blocks if block[0]]
+
+
+def _weigh(blocks: list[tuple[str, int, tuple[int, ...]]]) -> tuple[Counter[int], int]:
+    """Length of the dense text in each element, and in all."""
     lengths = np.array([len(text) for text, _, _ in blocks])
     dense = dense_blocks(lengths, np.array([tags for _, tags, _ in blocks]))
     weight: Counter[int] = Counter()
     for (_, _, around), length, chosen in zip(blocks, lengths, dense):
         if chosen:
             weight.update({number: int(length) for number in around})
-    total = int(lengths[dense].sum())
+    return weight, int(lengths[dense].sum())
+
+
+def _wrappers(page: str) -> set[int]:
+    """Elements that hold the article, though their names mark what surrounds one.
+
+    These hold a main element or the longest article. Comments are often articles too, but shorter.
+    On pages without articles, they hold most of the dense text.
+    """
+    parser, blocks = _read(page, range(len(page)))  # all elements
+    if not blocks:
+        return set()
+    weight, total = _weigh(blocks)
+    articles = [number for number in weight if parser.names[number] == "article"]
+    longest = max(articles, key=lambda number: (weight[number], -number), default=None)
+    held = {n for _, _, around in blocks for place, inner in enumerate(around)
+            if inner == longest or parser.names[inner] == "main" for n in around[:place]}
+    if longest is None:
+        held |= {number for number, length in weight.items() if length > 0.5 * total}
+    return held & parser.named
+
+
+def extract_text(page: str | None) -> str:
+    """Main text of a whole page: blocks joined by one space; empty if there is none."""
+    page = page or ""
+    cut = page.rfind("<")
+    if page[cut + 1 : cut + 2].isalpha() and ">" not in page[cut:]:
+        page = page[:cut]  # a tag that the page's end cuts off
+    parser, blocks = _read(page)
+    if parser.wrapped or parser.unseen > sum(len(text) for text, _, _ in blocks):
+        if shown := _wrappers(page):
+            parser, blocks = _read(page, shown)
+    if not blocks:
+        return ""
+    weight, total = _weigh(blocks)
     articles = [n for n in weight if parser.names[n] in ("article", "main")]
     # The innermost element with most of the dense text; a marked article needs less to be it.
     holds = [n for n, held in weight.items() if held > 0.6 * total or n in articles and held > 0.3 * total]

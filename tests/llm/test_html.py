@@ -41,6 +41,23 @@ def test_without_an_article_element(mark):
     assert pages.extract_text(page) == TEXT
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "page nav-open", "search-results"])
+@pytest.mark.parametrize("mark", ["article", "section"])
+def test_wrappers_named_after_what_is_beside_the_article(name, mark):
+    page = PAGE.replace('<div id="content">', f'<div class="{name}"><div id="with-comments">') + "</div>"
+    page = page.replace("</section></div>", "</section></div></div>")
+    if mark != "article":
+        page = page.replace("article>", f"{mark}>").replace("<header><h1>", "<h1>")
+    assert pages.extract_text(page) == TEXT
+
+
+def test_comments_marked_as_articles_stay_out():
+    comment = "<article><p>Reader: a made-up comment of some length, with many words.</p></article>"
+    page = PAGE.replace('<section class="comments">', f'<section class="comments">{comment * 9}')
+    assert pages.extract_text(page) == TEXT
+    assert pages.extract_text(page.replace('<div id="content">', "<main>").replace("</section></div>", "</section></main>")) == TEXT
+
+
 @pytest.mark.parametrize("page", [None, "", " \n", "<html><body></body></html>", "<p", "<!-- only -->"])
 def test_pages_without_text(page):
     assert pages.extract_text(page) == ""
