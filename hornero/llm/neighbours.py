@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from hornero.llm.tables import read_table
 from hornero.session import checkpoint_dir
 
-#: Neighbours of a node, links that lead a node's neighbours together from the other side, and rounds.
-DEGREE, BACK, ROUNDS = 24, 24, 3
+#: Neighbours of a node, and links that lead a node's neighbours together from the other side.
+DEGREE, BACK = 24, 24
+#: Rounds go on while more than this share of the graph's links is new.
+FEW = 0.01
 #: Vectors compared with each other at the start, and how often they are dealt into such blocks.
 #: With one deal only, neighbours would never lead out of a block.
 BLOCK, DEALS = 512, 20
-#: Best nodes that a search remembers, how many it extends at a time, and its most steps.
-POOL, STEP, STEPS = 240, 48, 5
+#: Best nodes that a search remembers, and how many it extends at a time.
+POOL, STEP = 240, 48
 _GRAPH = "node long, near array<long>, sims array<float>, fresh array<boolean>"
 
 
@@ -142,11 +144,17 @@ def _merge(degree: int):
     return run
 
 
-def build_graph(codes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
-    """NN-descent over (node, code): each node's nearest nodes, as far as found."""
+def _changed(graph: DataFrame) -> float:
+    """Share of the links that the last round found."""
+    fresh = F.size(F.filter("fresh", lambda new: new))
+    return graph.agg(F.sum(fresh) / F.sum(F.size("fresh"))).first()[0]
+
+
+def build_graph(codes: DataFrame, degree: int = DEGREE) -> DataFrame:
+    """NN-descent over (node, code) until few links change: each node's nearest nodes, as far as found."""
     blocks = max(1, codes.count() // BLOCK)
     graph = _start(codes, blocks, degree).checkpoint()
-    for _ in range(rounds if blocks > 1 else 0):
+    while blocks > 1 and _changed(graph) > FEW:
         links = graph.select("node", F.explode(F.arrays_zip("near", "fresh")).alias("link")).select(
             "node", F.col("link.near").alias("other"), F.col("link.fresh").alias("fresh")
         )
@@ -196,7 +204,10 @@ def _search_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def search_graph(codes: DataFrame, graph: DataFrame, starts: DataFrame) -> DataFrame:
-    """(node, pool): for each of the nodes in ``starts``, the nearest that greedy search reaches."""
+    """(node, pool): for each of the nodes in ``starts``, the nearest that greedy search reaches.
+
+    A search ends when all nodes in its pool are extended. None is extended twice, so each one ends.
+    """
     schema = "node long, code binary, pool array<long>, sims array<float>, done array<long>, turn array<long>"
     # Links are followed both ways, so that nodes that nobody is near to can be reached.
     links = graph.select("node", F.explode("near").alias("other"))
@@ -210,8 +221,8 @@ def search_graph(codes: DataFrame, graph: DataFrame, starts: DataFrame) -> DataF
         F.array().cast("array<float>").alias("sims"),
         F.array().cast("array<long>").alias("done"),
         F.array("node").alias("turn"),
-    )
-    for _ in range(STEPS):
+    ).checkpoint()
+    while not state.where(F.size("turn") > 0).isEmpty():
         ahead = state.select(F.col("node").alias("search"), F.explode("turn").alias("node"))
         reached = (
             ahead.join(around, "node")
@@ -223,8 +234,6 @@ def search_graph(codes: DataFrame, graph: DataFrame, starts: DataFrame) -> DataF
             .agg(F.collect_list(F.struct("node", "code")).alias("reached"))
         )
         state = state.join(reached, "node", "left").mapInPandas(_search_step, schema).checkpoint()
-        if state.where(F.size("turn") > 0).isEmpty():
-            break
     return state.select("node", "pool")
 
 

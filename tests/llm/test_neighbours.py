@@ -40,6 +40,16 @@ def test_recall_and_exact_scores(spark):
     assert right / (20 * len(by_query)) > 0.9
 
 
+def test_searches_go_on_until_nothing_is_new(spark):
+    neighbours.checkpoint_dir(spark)
+    turns = np.arange(12) / 12
+    codes = neighbours.encode(np.column_stack([np.cos(turns), np.sin(turns)]), 1.0)
+    nodes = spark.createDataFrame(list(enumerate(map(bytearray, codes))), "node long, code binary")
+    chain = spark.createDataFrame([(i, [i + 1]) for i in range(11)], "node long, near array<long>")
+    found = neighbours.search_graph(nodes, chain, nodes.where("node = 0").select("node")).collect()
+    assert [sorted(row.pool) for row in found] == [list(range(12))]
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (20, [0.0, 2.0]), (3, [1.0, 1.0]), (4, [1.0, 1.0]), (40, None), (60, [0.0, 0.0]),
             (80, [None, 1.0]), (100, [float("nan"), 1.0]), (120, [float("inf"), 1.0]), (140, []), (160, [-1.0, 0.5])]
