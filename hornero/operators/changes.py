@@ -70,7 +70,7 @@ def set_order_status(events: DataFrame, order_lines: DataFrame) -> Change:
     return Change(snap, _rejects(ev, F.col("reason")), {"order_lines": full})
 
 
-def _caller(users: DataFrame) -> DataFrame:
+def stored_callers(users: DataFrame) -> DataFrame:
     return users.groupBy(email_key(F.col("email")).alias("ek")).agg(F.min_by("email", "id").alias("caller_email"))
 
 
@@ -80,7 +80,7 @@ def _first_line(order_lines: DataFrame) -> DataFrame:
 
 def _own_order_check(events: DataFrame, order_lines: DataFrame, users: DataFrame) -> DataFrame:
     ev = events.withColumn("ek", email_key(F.col("actor_email")))
-    ev = ev.join(_caller(users), "ek", "left").join(_first_line(order_lines), F.col("target_id") == F.col("order_id"), "left")
+    ev = ev.join(stored_callers(users), "ek", "left").join(_first_line(order_lines), F.col("target_id") == F.col("order_id"), "left")
     return ev
 
 
@@ -100,37 +100,52 @@ def delete_orders(events: DataFrame, order_lines: DataFrame, users: DataFrame) -
 ORDER_REQUIRED = ("pizza_id", "quantity", "unit_price", "total_price", "pizza_size")
 
 
+#: Columns that an edit gives to every line of its order.
+ORDER_EDIT_COLUMNS = (
+    "pizza_id", "quantity", "unit_price", "total_price", "pizza_size", "pizza_category", "pizza_name",
+    "address", "recipe_id", "customer", "status", "mode",
+)
+
+
+def lacks_order_field(v: Column) -> Column:
+    """Whether an edit leaves out something it needs."""
+    return F.exists(F.array(*[J.absent(v, k) for k in ORDER_REQUIRED]), lambda x: x)
+
+
+def order_edit_values(v: Column) -> list[Column]:
+    """The values of ``ORDER_EDIT_COLUMNS`` in an edit's body."""
+    rid = J.integer(v, "receta_id")
+    values = (
+        J.integer(v, "pizza_id"),
+        J.number(v, "quantity").try_cast("int"),
+        J.number(v, "unit_price").try_cast("decimal(10,2)"),
+        J.number(v, "total_price").try_cast("decimal(10,2)"),
+        size_code(J.any_text(v, "pizza_size")),
+        blank_to_null(J.text(v, "pizza_category")),
+        blank_to_null(J.text(v, "pizza_name")),
+        blank_to_null(J.text(v, "orden_direccion")),
+        F.when(rid != 0, rid),
+        blank_to_null(J.text(v, "nombre")),
+        F.coalesce(blank_to_null(J.text(v, "estado")), F.lit("pendiente")),
+        F.coalesce(blank_to_null(J.text(v, "modo_entrega")), F.lit("para_llevar")),
+    )
+    return [value.alias(name) for name, value in zip(ORDER_EDIT_COLUMNS, values)]
+
+
 def replace_orders(events: DataFrame, order_lines: DataFrame, users: DataFrame) -> Change:
     """Full order edits, only by the order's own cashier; the latest accepted edit per order
     rewrites every line. Status and mode fall back to their defaults when omitted."""
     v = F.col("v")
     ev = _own_order_check(events.filter(F.col("is_obj")), order_lines, users)
-    missing = F.exists(F.array(*[J.absent(v, k) for k in ORDER_REQUIRED]), lambda x: x)
     reason = (
         F.when(F.col("owner").isNull(), "not_found")
         .when(F.col("caller_email").isNull() | (F.col("owner") != F.col("caller_email")), "forbidden")
-        .when(missing, "missing_field")
+        .when(lacks_order_field(v), "missing_field")
     )
     ev = ev.withColumn("reason", reason)
-    rid = J.integer(v, "receta_id")
-    vals = ev.filter(F.col("reason").isNull()).select(
-        "order_id", "request_id",
-        J.integer(v, "pizza_id").alias("n_pizza_id"),
-        J.number(v, "quantity").try_cast("int").alias("n_quantity"),
-        J.number(v, "unit_price").try_cast("decimal(10,2)").alias("n_unit_price"),
-        J.number(v, "total_price").try_cast("decimal(10,2)").alias("n_total_price"),
-        size_code(J.any_text(v, "pizza_size")).alias("n_pizza_size"),
-        blank_to_null(J.text(v, "pizza_category")).alias("n_pizza_category"),
-        blank_to_null(J.text(v, "pizza_name")).alias("n_pizza_name"),
-        blank_to_null(J.text(v, "orden_direccion")).alias("n_address"),
-        F.when(rid != 0, rid).alias("n_recipe_id"),
-        blank_to_null(J.text(v, "nombre")).alias("n_customer"),
-        F.coalesce(blank_to_null(J.text(v, "estado")), F.lit("pendiente")).alias("n_status"),
-        F.coalesce(blank_to_null(J.text(v, "modo_entrega")), F.lit("para_llevar")).alias("n_mode"),
-    )
-    cols = ["pizza_id", "quantity", "unit_price", "total_price", "pizza_size", "pizza_category", "pizza_name",
-            "address", "recipe_id", "customer", "status", "mode"]
-    win = _winners(vals, "order_id", ["n_" + c for c in cols])
+    vals = ev.filter(F.col("reason").isNull()).select("order_id", "request_id", *order_edit_values(v))
+    cols = ORDER_EDIT_COLUMNS
+    win = _winners(vals, "order_id", list(cols)).withColumnsRenamed({c: "n_" + c for c in cols})
     joined = order_lines.join(win, "order_id", "left")
     hit = F.col("set_by").isNotNull()
     full = joined.select(
@@ -176,22 +191,26 @@ def patch_rows(table: DataFrame, patches: DataFrame, keys: list[str]) -> Change:
 
 # --- deliveries and couriers -------------------------------------------------------------------
 
-def sync_delivery_status(events: DataFrame, deliveries: DataFrame, couriers: DataFrame, order_lines: DataFrame) -> Change:
-    """Courier reports set a delivery's status (latest valid report wins) and copy it to every
-    line of the delivery's order. Any authorised courier may report any delivery."""
+def delivery_reports(events: DataFrame, deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Couriers' status reports with delivery_id, order_id, estado and reason, NULL if they count."""
     v = F.col("v")
-    ev = resolve_couriers(events.filter(F.col("is_obj")), couriers)
-    bad_body = events.filter(~F.col("is_obj")).select("request_id", F.lit("bad_body").alias("reason"))
-    known = deliveries.select(F.col("id").alias("delivery_id"), F.lit(True).alias("_known"))
-    ev = ev.withColumn("delivery_id", F.col("target_id").try_cast("bigint")).join(known, "delivery_id", "left")
-    estado = J.any_text(v, "nuevoEstado")
-    ev = ev.withColumn("estado", estado)
+    known = deliveries.select(F.col("id").alias("delivery_id"), "order_id", F.lit(True).alias("_known"))
+    ev = resolve_couriers(events, couriers).withColumns({
+        "delivery_id": F.col("target_id").try_cast("bigint"), "estado": J.any_text(v, "nuevoEstado"),
+    }).join(known, "delivery_id", "left")
     reason = (
-        F.when(~F.col("authorized"), "unauthorized")
+        F.when(~F.col("is_obj"), "bad_body")
+        .when(~F.col("authorized"), "unauthorized")
         .when(~F.coalesce(F.col("estado").isin(*ORDER_STATUSES), F.lit(False)), "bad_status")
         .when(F.col("_known").isNull(), "not_found")
     )
-    ev = ev.withColumn("reason", reason)
+    return ev.withColumn("reason", reason).drop("_known")
+
+
+def sync_delivery_status(events: DataFrame, deliveries: DataFrame, couriers: DataFrame, order_lines: DataFrame) -> Change:
+    """Courier reports set a delivery's status (latest valid report wins) and copy it to every
+    line of the delivery's order. Any authorised courier may report any delivery."""
+    ev = delivery_reports(events, deliveries, couriers)
     win = _winners(ev.filter(F.col("reason").isNull()), "delivery_id", ["estado"])
     new_deliveries = deliveries.join(win, deliveries["id"] == win["delivery_id"], "left").withColumn(
         "status", F.coalesce(F.col("estado"), F.col("status"))
@@ -203,8 +222,7 @@ def sync_delivery_status(events: DataFrame, deliveries: DataFrame, couriers: Dat
     new_orders = order_lines.join(per_order, "order_id", "left").withColumn(
         "status", F.coalesce(F.col("_st"), F.col("status"))
     ).drop("_st")
-    rejects = _rejects(ev, F.col("reason")).unionByName(bad_body)
-    return Change(snap, rejects, {
+    return Change(snap, _rejects(ev, F.col("reason")), {
         "deliveries": new_deliveries.drop("delivery_id", "estado", "set_by"),
         "order_lines": new_orders,
     })

@@ -44,9 +44,12 @@ def normalize_order_sizes(orders: DataFrame) -> DataFrame:
 
 
 def order_quantity(v: Column) -> Column:
-    """Quantity as an integer (numeric strings allowed, truncated); 1 when missing, 0 or unreadable."""
-    q = J.number(v, "quantity").try_cast("int")
-    return F.when(q.isNull() | (q == 0), F.lit(1)).otherwise(q)
+    """Quantity as an integer (numeric strings allowed, truncated); 1 when missing, 0 or unreadable,
+    and NULL when it is too large to store."""
+    n = J.number(v, "quantity")
+    q = n.try_cast("int")
+    readable = n.isNotNull() | F.coalesce(J.is_number_kind(J.kind(v, "quantity")), F.lit(False))
+    return F.when(~readable | (q == 0), F.lit(1)).otherwise(q)
 
 
 def default_order_id(v: Column, ts: Column, request_id: Column) -> Column:

@@ -109,3 +109,22 @@ def assign_deliveries(orders: DataFrame, couriers: DataFrame) -> tuple[DataFrame
         "request_id", "order_id", F.lit("no_courier").alias("reason")
     )
     return deliveries, rejects
+
+
+def delivery_punctuality(reports: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Minutes between a delivery's promised time and the first report that it arrived.
+
+    reports: delivery_id, ts. A promise is two hours after the order on the order's Bogotá day, so a
+    promised time before 02:00 belongs to the next day.
+    """
+    arrived = reports.groupBy("delivery_id").agg(F.min("ts").alias("delivered_at"))
+    is_time = F.col("promised_time").rlike("^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    day = F.date_add("assigned_on", F.when(F.col("promised_time") < "02:00:00", 1).otherwise(0))
+    wall = F.try_to_timestamp(F.concat_ws(" ", day.cast("string"), F.when(is_time, F.col("promised_time"))), F.lit("yyyy-MM-dd HH:mm:ss"))
+    promised = F.when(is_time, F.to_utc_timestamp(wall, BOGOTA))
+    late = F.floor((F.unix_micros("delivered_at") - F.unix_micros("promised_at")) / F.lit(60_000_000))
+    return (
+        deliveries.join(arrived, deliveries["id"] == arrived["delivery_id"])
+        .select("delivery_id", "order_id", "courier_id", promised.alias("promised_at"), "delivered_at")
+        .withColumn("late_minutes", late.cast("bigint"))
+    )

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hornero.functions import json_body as J
+from hornero.functions.text import email_key
 from hornero.operators import changes as ch
 from hornero.operators import ledger as lg
+from hornero.operators import order_replay as replay
 from hornero.operators import orders as od
 from hornero.operators import parties as pt
 from hornero.operators import quality as q
@@ -15,7 +19,7 @@ from hornero.operators import recipes as rec
 from hornero.session import use_utc
 from hornero.sources import requests as rq
 from hornero.sources.tables import Tables
-from hornero.sources.versions import default_out, publish
+from hornero.sources.versions import State, default_out, publish
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
 _FOLD = "translate(lower({}), 'áéíóúüñ', 'aeiouun')"
@@ -71,7 +75,7 @@ _NEW_ORDERS = """FROM api_requests WHERE method = 'POST' AND path = '/api/ordene
 _SIZE = """CASE {s} WHEN 'PEQUEÑA' THEN 'S' WHEN 'PEQUEÑO' THEN 'S' WHEN 'SMALL' THEN 'S' WHEN 'S' THEN 'S'
   WHEN 'GRANDE' THEN 'L' WHEN 'LARGE' THEN 'L' WHEN 'L' THEN 'L'
   WHEN 'FAMILIAR' THEN 'XL' WHEN 'FAMILY' THEN 'XL' WHEN 'EXTRA_LARGE' THEN 'XL' WHEN 'XL' THEN 'XL' ELSE 'M' END"""
-_QTY = "CASE WHEN CAST(trunc(q) AS INTEGER) IS NULL OR CAST(trunc(q) AS INTEGER) = 0 THEN 1 ELSE CAST(trunc(q) AS INTEGER) END"
+_QTY = "CASE WHEN q IS NULL OR trunc(q) = 0 THEN 1 ELSE TRY_CAST(trunc(q) AS INTEGER) END"
 
 NORMALIZE_ORDER_SIZES_SQL = f"""
 SELECT request_id, size_sent, {_SIZE.format(s='size_sent')} AS pizza_size,
@@ -238,20 +242,16 @@ def delete_couriers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return change.result
 
 
+class Intake(NamedTuple):
+    """outcome: one row per new order with its values, resolved recipe, reason and missing ingredients.
+    taken: what each accepted order needs of each ingredient."""
 
-def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole order intake: validate new-order requests, resolve each one's recipe (by id, else
-    by name), apply the service defaults and size codes, admit the orders in arrival order
-    against stock (all-or-nothing, every ingredient of recipe x quantity), deduct accepted needs
-    first-expired-first-out, append the accepted orders and dispatch a delivery for each
-    accepted home-delivery order.
+    outcome: DataFrame
+    taken: DataFrame
 
-    An order whose given recipe id is not an active recipe, or whose ingredients are short, is
-    refused as 'stock_insuficiente'; a shortage lists the ingredients that ran short at the
-    order's turn in ``missing``. An order whose recipe cannot be resolved skips the stock gate. Publishes order_lines, stock_lots, movements, deliveries and rejects as one version
-    and returns one outcome row per request.
-    """
-    t = _t(spark, data_dir)
+
+def _take_in(spark: SparkSession, t: Tables) -> Intake:
+    """Check the new orders of the log, resolve their recipes and admit them against stock."""
     reqs = _new_orders(t)
     v = F.col("v")
     defaults = od.default_order_requests(reqs)
@@ -259,7 +259,7 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "request_id", "ts", F.col("actor_email").alias("cashier_email"),
         F.size(q.errors_of(q.order_codes(v))).alias("n_err"),
         od.size_code(J.any_text(v, "pizza_size")).alias("pizza_size"),
-        F.coalesce(J.integer(v, "pizza_id"), F.lit(0)).alias("pizza_id"),
+        J.integer(v, "pizza_id").alias("pizza_id"),
         J.text(v, "pizza_name").alias("term"),
     )
     orders = defaults.join(extra, "request_id", "inner")
@@ -275,7 +275,9 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         .withColumn("resolved", F.coalesce(F.col("recipe_id"), F.col("named_id")))
         .withColumn(
             "reject",
-            F.when(F.col("n_err") > 0, F.lit("invalid")).when(F.col("unknown_recipe"), F.lit("stock_insuficiente")),
+            F.when(F.col("n_err") > 0, F.lit("invalid"))
+            # No stock covers a quantity too large to store.
+            .when(F.col("unknown_recipe") | F.col("quantity").isNull(), F.lit("stock_insuficiente")),
         )
         .checkpoint(eager=True)
     )
@@ -296,18 +298,36 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "reason",
         F.when(F.col("reject").isNotNull(), F.col("reject")).when(~F.coalesce(F.col("accepted"), F.lit(True)), "stock_insuficiente"),
     ).withColumn("missing", F.coalesce(F.col("missing"), F.array().cast("array<string>"))).checkpoint(eager=True)
+    return Intake(outcome, lines.join(decided.filter(F.col("accepted")), "request_id", "left_semi"))
+
+
+def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole order intake: validate new-order requests, resolve each one's recipe (by id, else
+    by name), apply the service defaults and size codes, admit the orders in arrival order
+    against stock (all-or-nothing, every ingredient of recipe x quantity), deduct accepted needs
+    first-expired-first-out, append the accepted orders and dispatch a delivery for each
+    accepted home-delivery order.
+
+    An order whose given recipe id is not an active recipe, or whose ingredients are short, is
+    refused as 'stock_insuficiente'; a shortage lists the ingredients that ran short at the
+    order's turn in ``missing``. An order whose recipe cannot be resolved skips the stock gate. Publishes
+    order_lines, stock_lots, movements, deliveries and rejects as one version and returns one outcome
+    row per request.
+    """
+    use_utc(spark)
+    t = State(spark, data_dir, out_dir or default_out(spark, "place_orders"))
+    outcome, taken = _take_in(spark, t)
     ok = outcome.filter(F.col("reason").isNull())
     # Lines added to a stored order go on after its last one, in arrival order.
     last = t.order_lines.groupBy("order_id").agg(F.max("line_no").alias("last_line"))
     turn = F.row_number().over(Window.partitionBy("order_id").orderBy("request_id"))
     numbered = ok.join(last, "order_id", "left").withColumn("line_no", F.coalesce("last_line", F.lit(0)) + turn)
     new_lines = numbered.select(
-        "order_id", F.col("line_no").cast("bigint").alias("line_no"), F.col("pizza_id").cast("bigint").alias("pizza_id"),
+        "order_id", F.col("line_no").cast("bigint").alias("line_no"), F.coalesce("pizza_id", F.lit(0)).alias("pizza_id"),
         "quantity", "unit_price", F.coalesce(F.col("total_price"), (F.col("unit_price") * F.col("quantity")).try_cast("decimal(10,2)")).alias("total_price"),
         "pizza_size", "pizza_category", "pizza_name", "address", F.col("resolved").alias("recipe_id"),
         F.lit("pendiente").alias("status"), "mode", "customer", "cashier_email",
     )
-    taken = lines.join(decided.filter(F.col("accepted")), "request_id", "left_semi")
     allocation = lg.allocate_lots(
         taken.select(F.col("request_id").alias("demand_id"), "ingredient_id", F.col("need").alias("qty")),
         t.stock_lots.select(F.col("id").alias("lot_id"), "ingredient_id", "qty", "expires_on"),
@@ -319,7 +339,7 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.col("order_id").alias("reference"), F.col("cashier_email").alias("actor"), "ts",
     )
     moves = moves.withColumn("line", F.row_number().over(Window.partitionBy("request_id").orderBy("ingredient_id")))
-    accepted_reqs = reqs.join(ok.select("request_id"), "request_id", "left_semi")
+    accepted_reqs = _new_orders(t).join(ok.select("request_id"), "request_id", "left_semi")
     deliveries, no_courier = pt.assign_deliveries(accepted_reqs, t.couriers)
     top = t.deliveries.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_m"))
     new_deliveries = deliveries.crossJoin(F.broadcast(top)).select(
@@ -329,14 +349,98 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     rejects = outcome.filter(F.col("reason").isNotNull()).select("request_id", "reason").unionByName(
         no_courier.select("request_id", "reason")
     )
-    publish(spark, out_dir or default_out(spark, "place_orders"), {
-        "order_lines": t.order_lines.unionByName(new_lines),
+    publish(spark, t.root, {
+        "order_lines": t.append("order_lines", new_lines),
         "stock_lots": lg.drain_lots(t.stock_lots, allocation),
-        "movements": t.movements.unionByName(lg.new_movements(t.movements, moves)),
-        "deliveries": t.deliveries.unionByName(new_deliveries),
+        "movements": t.append("movements", lg.new_movements(t.movements, moves)),
+        "deliveries": t.append("deliveries", new_deliveries),
         "rejects": rejects,
     })
     return outcome.select(
         "request_id", "order_id", F.col("resolved").alias("recipe_id"),
         F.col("reason").isNull().alias("accepted"), "reason", "missing",
     )
+
+
+def stock_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock of every ingredient that each valid order needed, at the order's time, to explain refusals."""
+    t = _t(spark, data_dir)
+    active = t.recipes.where("active").select(F.col("id").alias("recipe_id"))
+    per_recipe = rec.recipe_components(t.recipe_lines, t.ingredients).groupBy("recipe_id", "ingredient_id").agg(F.sum("qty").alias("per_unit"))
+    v = F.col("v")
+    asked = _new_orders(t).where(F.size(q.errors_of(q.order_codes(v))) == 0).select(
+        "request_id", "ts", J.integer(v, "receta_id").alias("recipe_id"), od.order_quantity(v).alias("quantity")
+    )
+    needs = asked.join(active, "recipe_id").join(per_recipe, "recipe_id").select(
+        "request_id", "ingredient_id", (F.col("per_unit") * F.col("quantity")).cast(lg.NEED).alias("need"), "ts"
+    )
+    return lg.stock_at(needs, t.stock_lots, t.movements)
+
+
+def delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each delivery arrived against its promised time, to judge couriers and promises."""
+    t = _t(spark, data_dir)
+    reports = ch.delivery_reports(rq.for_route(t.api_requests, "PUT", "/api/domicilios/{id}/estado"), t.deliveries, t.couriers)
+    return pt.delivery_punctuality(reports.where("reason IS NULL AND estado = 'entregado'"), t.deliveries)
+
+
+def _order_events(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Deletes, edits and status changes of the log, and the values of the edits."""
+    v = F.col("v")
+    callers = ch.stored_callers(t.app_users)
+    log = t.api_requests
+
+    def by_cashier(method: str, kind: str, late, status) -> DataFrame:
+        events = rq.for_route(log, method, "/api/ordenes/{order_id}")
+        events = events.filter(F.col("is_obj")) if method == "PUT" else events
+        return events.join(callers, email_key(F.col("actor_email")) == F.col("ek"), "left").select(
+            F.col("target_id").alias("order_id"), "request_id", F.lit(kind).alias("kind"), F.col("caller_email").alias("caller"),
+            status.alias("status"), F.lit(None).cast("string").alias("reject"), late.alias("late"), F.lit(False).alias("optional"),
+        )
+
+    values = rq.for_route(log, "PUT", "/api/ordenes/{order_id}").filter(F.col("is_obj")).select("request_id", *ch.order_edit_values(v))
+    nothing = F.lit(None).cast("string")
+    set_status = dict(zip(ch.ORDER_EDIT_COLUMNS, ch.order_edit_values(v)))["status"]
+    edits = by_cashier("PUT", replay.EDIT, F.when(ch.lacks_order_field(v), "missing_field"), set_status)
+    deletes = by_cashier("DELETE", replay.DELETE, nothing, nothing)
+    status = J.any_text(v, "estado")
+    statuses = rq.for_route(log, "PATCH", "/api/ordenes/domicilio/estado").select(
+        J.any_text(v, "order_id").alias("order_id"), "request_id", F.lit(replay.STATUS).alias("kind"), nothing.alias("caller"),
+        status.alias("status"),
+        F.when(~F.col("is_obj"), "bad_body").when(~F.coalesce(status.isin(*od.ORDER_STATUSES), F.lit(False)), "bad_status").alias("reject"),
+        nothing.alias("late"), F.lit(False).alias("optional"),
+    )
+    reports = ch.delivery_reports(rq.for_route(log, "PUT", "/api/domicilios/{id}/estado"), t.deliveries, t.couriers).select(
+        "order_id", "request_id", F.lit(replay.STATUS).alias("kind"), nothing.alias("caller"), F.col("estado").alias("status"),
+        F.col("reason").alias("reject"), nothing.alias("late"), F.lit(True).alias("optional"),
+    )
+    return edits.union(deletes).union(statuses).union(reports), values
+
+
+def replay_order_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Nightly job: replay the log's new orders, edits, deletes and status changes in arrival order.
+
+    Each request sees the orders as the earlier ones left them, so an order placed in the log can be
+    edited or deleted later. Publishes order_lines, deliveries and rejects as one version and returns
+    the order book with the request that last changed each line.
+    """
+    t = _t(spark, data_dir)
+    outcome = _take_in(spark, t).outcome
+    callers = ch.stored_callers(t.app_users)
+    placed = outcome.filter(F.col("reason").isNull()).join(callers, email_key(F.col("cashier_email")) == F.col("ek"), "left").select(
+        "request_id", "order_id", *[c for c in replay.LINE if c != "recipe_id"], F.col("resolved").alias("recipe_id"),
+        F.coalesce("caller_email", "cashier_email").alias("cashier_email"),
+    ).checkpoint()
+    events, values = _order_events(t)
+    res = replay.replay_orders(spark, t.order_lines, placed, events.checkpoint(), values)
+    lines = res.lines.checkpoint()
+    reports = rq.for_route(t.api_requests, "PUT", "/api/domicilios/{id}/estado")
+    deliveries = ch.sync_delivery_status(reports, t.deliveries, t.couriers, t.order_lines).tables["deliveries"]
+    refused = outcome.filter(F.col("reason").isNotNull()).select("request_id", "reason")
+    publish(spark, out_dir or default_out(spark, "replay_order_requests"), {
+        "order_lines": lines.select(*t.order_lines.columns), "deliveries": deliveries, "rejects": res.rejects.union(refused),
+    })
+    return lines.select(
+        "order_id", "line_no", "pizza_id", "quantity", "unit_price", "total_price", "pizza_size", "status", "mode", "customer",
+        "recipe_id", "cashier_email", "changed_by",
+    )

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hornero.operators import sales as ops
+from hornero.operators import sales_history as history
 from hornero.session import use_utc
 from hornero.sources import reports as report_io
 from hornero.sources.tables import load_table
-from hornero.sources.versions import default_out, write_table
+from hornero.sources.versions import default_out, read_latest, write_table
 
 # Reference SQL (DuckDB, tables as views) stating what each report returns; the tests compare
 # the jobs with it.
@@ -158,3 +159,20 @@ def pizza_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units to expect per pizza in the coming week, with a back-test, to plan purchases and staff."""
     return ops.demand_forecast(_typed(spark, data_dir).filter(F.col("valid")))
+
+
+def period_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Figures of every week, month, quarter and year, from days stored under ``out_dir``.
+
+    The export in ``data_dir`` is added to the stored days first. Run the job again with the same folder
+    for each new export; earlier sales aren't read again.
+    """
+    out_dir = out_dir or default_out(spark, "period_kpis")
+    history.add_sales_days(spark, out_dir, _valid(spark, data_dir))
+    return history.period_kpis(read_latest(spark, out_dir, history.DAYS))
+
+
+def repair_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true date of each sales line whose day and month can be swapped."""
+    use_utc(spark)
+    return history.repair_dates(spark, load_table(spark, data_dir, "pizza_sales"))
