@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hornero.functions import json_body as J
 from hornero.functions.text import blank_to_null, email_key, fold, strip, trimmed_or_null
-from hornero.operators.orders import ORDER_STATUSES, size_code
+from hornero.operators.orders import ORDER_MODES, ORDER_STATUSES, size_code
 from hornero.operators.parties import resolve_couriers
 
 
@@ -189,6 +189,60 @@ def patch_rows(table: DataFrame, patches: DataFrame, keys: list[str]) -> Change:
     return Change(out, rejects, {})
 
 
+#: The column that each key of an order patch changes and the values it allows; None allows NULL too.
+PATCH_KEYS = {
+    "pizza_id": ("pizza_id", "number >= 0"), "quantity": ("quantity", "number >= 1"), "unit_price": ("unit_price", "number >= 0"),
+    "total_price": ("total_price", "number >= 0"), "pizza_size": ("pizza_size", ("S", "M", "L", "XL")), "pizza_category": ("pizza_category", None),
+    "pizza_name": ("pizza_name", None), "orden_direccion": ("address", None), "receta_id": ("recipe_id", None), "estado": ("status", ORDER_STATUSES),
+    "modo_entrega": ("mode", ORDER_MODES), "nombre": ("customer", None), "correo_cajero": ("cashier_email", "text"),
+}
+
+
+def patch_orders(patches: DataFrame, order_lines: DataFrame) -> Change:
+    """Partial updates of whole orders: a named column changes on every line, NULL clears it.
+
+    patches: patch_id, order_id, fields (a JSON object). A patch is refused as a whole: 'bad_body',
+    'empty', 'unknown_field', 'bad_value' (not allowed in its column) or 'not_found'. The latest accepted
+    patch that names a column sets it. The result has set_by, the last patch that changed the order.
+    """
+    types = dict(order_lines.dtypes)
+    v = J.parse("fields")
+    sent = F.from_json("fields", "map<string,string>")
+    allowed = []
+    for key, (column, rule) in PATCH_KEYS.items():
+        whole = J.integer(v, key) if types[column] in ("int", "bigint") else J.number(v, key)
+        number = whole.try_cast(types[column])
+        if isinstance(rule, tuple):
+            good = J.text(v, key).isin(*rule)
+        elif rule == "text":
+            good = F.length(strip(J.text(v, key))) > 0
+        elif types[column] == "string":
+            good = J.absent(v, key) | J.text(v, key).isNotNull()
+        else:
+            good = J.absent(v, key) | number.isNotNull() if rule is None else number >= int(rule[-1])
+        allowed.append(F.coalesce(good, F.lit(False)) | J.kind(v, key).isNull())
+    known = order_lines.select("order_id").distinct().withColumn("_known", F.lit(True))
+    read = patches.withColumns({"sent": sent, "good": F.forall(F.array(*allowed), lambda x: x), "is_obj": J.is_object(v)}).join(known, "order_id", "left")
+    reason = (
+        F.when(~F.col("is_obj"), "bad_body").when(F.size("sent") == 0, "empty")
+        .when(F.exists(F.map_keys("sent"), lambda key: ~key.isin(*PATCH_KEYS)), "unknown_field")
+        .when(~F.col("good"), "bad_value").when(F.col("_known").isNull(), "not_found")
+    )
+    read = read.withColumn("reason", reason)
+    latest = read.where("reason IS NULL").groupBy("order_id").agg(F.max("patch_id").alias("set_by"), *[
+        F.max(F.when(F.map_contains_key("sent", key), F.struct("patch_id", F.col("sent")[key].alias("value")))).alias(f"new_{column}")
+        for key, (column, _) in PATCH_KEYS.items()
+    ])
+    changed = {column for column, _ in PATCH_KEYS.values()}
+    full = order_lines.join(latest, "order_id", "left").select(*[
+        F.when(F.col(f"new_{c}").isNotNull(), F.col(f"new_{c}.value").try_cast("decimal(38,10)" if types[c] != "string" else "string").cast(types[c]))
+        .otherwise(F.col(c)).alias(c) if c in changed else F.col(c)
+        for c in order_lines.columns
+    ], "set_by")
+    rejects = read.where("reason IS NOT NULL").select(F.col("patch_id").alias("request_id"), "reason")
+    return Change(full, rejects, {"order_lines": full.drop("set_by")})
+
+
 # --- deliveries and couriers -------------------------------------------------------------------
 
 def delivery_reports(events: DataFrame, deliveries: DataFrame, couriers: DataFrame) -> DataFrame:

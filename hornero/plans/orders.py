@@ -210,6 +210,14 @@ def replace_orders(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return change.result
 
 
+def patch_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Partial order updates: only the named columns change, and an explicit null clears a column."""
+    t = _t(spark, data_dir)
+    change = ch.patch_orders(t.order_patches, t.order_lines)
+    _publish(spark, "patch_orders", change, out_dir)
+    return change.result
+
+
 def delete_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     t = _t(spark, data_dir)
     events = rq.for_route(t.api_requests, "DELETE", "/api/ordenes/{order_id}")

@@ -45,9 +45,12 @@ ORDER_KEYS = (
 )
 BODY_KEYS: dict[str, tuple[str, ...]] = {
     "POST /api/ordenes": ORDER_KEYS,
+    "PUT /api/ordenes": ORDER_KEYS,
+    "POST /api/ordenes/{order_id}": ORDER_KEYS,
     "PUT /api/ordenes/{order_id}": ORDER_KEYS,
     "PATCH /api/ordenes/domicilio/estado": ("order_id", "estado"),
     "PUT /api/domicilios/{id}/estado": ("nuevoEstado", "correo", "telefono"),
+    "PUT /api/repartidores/{id}": ("nombre", "correo", "telefono", "estado"),
     "PUT /api/repartidores/{id}/estado": ("estado", "correo", "telefono"),
     "POST /api/stock/entrada": ("ingrediente_id", "tipo_movimiento", "motivo", "cantidad", "referencia", "usuario", "lote"),
     "POST /api/stock/salida": ("ingrediente_id", "tipo_movimiento", "motivo", "cantidad", "referencia", "usuario", "lote"),
@@ -59,8 +62,17 @@ BODY_KEYS: dict[str, tuple[str, ...]] = {
     "POST /api/recetas": ("nombre", "tipo_pizza", "tamano", "precio_base", "tolerancia_merma", "ingredientes"),
     "PUT /api/recetas/{id}": ("nombre", "tipo_pizza", "tamano", "precio_base", "tolerancia_merma", "ingredientes"),
     "POST /usuarios": ("nombre", "email", "telefono", "rol", "estado"),
+    "PUT /usuarios": ("nombre", "email", "telefono", "rol", "estado"),
+    "POST /usuarios/{id}": ("nombre", "email", "telefono", "rol", "estado"),
     "PUT /usuarios/{id}": ("nombre", "email", "telefono", "rol", "estado"),
 }
+# Types of the keys that aren't text. Numbers may arrive as text.
+KEY_TYPES = {
+    "pizza_id": "bigint", "quantity": "bigint", "unit_price": "decimal(18,2)", "total_price": "decimal(18,2)", "receta_id": "bigint",
+    "ingrediente_id": "bigint", "cantidad": "decimal(18,3)", "cantidad_disponible": "decimal(18,3)", "min_threshold": "decimal(18,3)",
+    "fecha_vencimiento": "date", "costo_unitario": "decimal(18,2)", "vida_util": "bigint", "precio_base": "decimal(18,2)",
+    "tolerancia_merma": "decimal(18,2)", "ingredientes": "array<struct<ingrediente_id: bigint, cantidad_requerida: decimal(18,3)>>",
+}
 
 
 def route_of(method: Column, path: Column) -> Column:
@@ -147,15 +159,26 @@ def classify(requests: DataFrame) -> DataFrame:
     ).withColumn("is_obj", J.is_object(F.col("v")))
 
 
+def _typed(v: Column, key: str) -> Column:
+    """A body key as its column's type, NULL where it can't be read as such."""
+    kind = KEY_TYPES.get(key, "string")
+    if kind == "string":
+        return J.any_text(v, key)
+    if kind == "date":
+        return F.substring(J.text(v, key), 1, 10).try_cast("date")
+    if kind.startswith("array"):
+        return J.array_of(v, key, kind[len("array<") : -1])
+    return J.number(v, key).try_cast(kind)
+
+
 def typed_route_tables(classified: DataFrame) -> dict[str, DataFrame]:
     """One table per route with readable bodies, from the output of ``classify``: the request
-    columns plus one text column per body key (numbers as written, nested lists as JSON text)."""
+    columns plus one typed column per body key."""
     out = {}
     for route, keys in BODY_KEYS.items():
         df = classified.filter((F.col("route") == route) & F.col("is_obj"))
         cols = [F.col(c) for c in ("request_id", "ts", "method", "path", "actor_email")]
         if "{" in route:
             cols.append(F.col("target_id"))
-        cols += [J.any_text(F.col("v"), k).alias(k) for k in keys]
-        out[route] = df.select(*cols)
+        out[route] = df.select(*cols, *[_typed(F.col("v"), k).alias(k) for k in keys])
     return out

@@ -55,6 +55,7 @@ _DDL = {
     ),
     "supplier_items": "id bigint, name string, stock int, supplier string",
     "purchase_orders": "id bigint, item_id bigint, quantity int, status string",
+    "order_patches": "patch_id bigint, ts timestamp, order_id string, fields string",
     "supplier_requests": "request_id bigint, ts timestamp, method string, path string, body string",
 }
 

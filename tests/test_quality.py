@@ -121,3 +121,21 @@ def test_routes_and_malformed(spark):
     assert got[3][0] is None
     bad = {r.request_id: r.problem for r in rq.malformed_requests(reqs).collect()}
     assert bad == {3: "route", 4: "body_on_delete", 5: "body"}
+
+
+def test_every_readable_request_has_a_typed_row(spark):
+    bodies = {"/api/ordenes": {"quantity": "2", "unit_price": 1.5}, "/api/repartidores/4": {"nombre": "Ana"}, "/usuarios": {"rol": "admin"}}
+    cases = [("PUT", "/api/ordenes"), ("POST", "/api/ordenes/ORD-1"), ("PUT", "/usuarios"), ("POST", "/usuarios/3"), ("PUT", "/api/repartidores/4"),
+             ("POST", "/api/recetas"), ("POST", "/api/stock")]
+    rows = [(i, method, path, None, bodies.get(path, {"ingredientes": [{"ingrediente_id": 1, "cantidad_requerida": 0.5}],
+                                                      "fecha_vencimiento": "2025-01-31T10:00:00", "cantidad_disponible": "many"}))
+            for i, (method, path) in enumerate(cases)]
+    rows += [(90, "DELETE", "/api/ordenes/ORD-1", None, None), (91, "POST", "/usuarios", None, "{bro"), (92, "POST", "/nowhere", None, {})]
+    requests = log(spark, rows)
+    tables = {name: table.collect() for name, table in rq.typed_route_tables(rq.classify(requests)).items()}
+    assert sorted(row.request_id for table in tables.values() for row in table) == list(range(len(cases)))
+    order, stock, recipe = (tables[name][0] for name in ("PUT /api/ordenes", "POST /api/stock", "POST /api/recetas"))
+    assert (order.quantity, float(order.unit_price), order.receta_id) == (2, 1.5, None)
+    assert (str(stock.fecha_vencimiento), stock.cantidad_disponible) == ("2025-01-31", None)
+    assert [(line.ingrediente_id, float(line.cantidad_requerida)) for line in recipe.ingredientes] == [(1, 0.5)]
+    assert sorted(row.request_id for row in rq.malformed_requests(requests).collect()) == [91, 92]

@@ -100,8 +100,14 @@ def test_empty_run_keeps_old_reports(spark, tmp_path):
     before = rows_of_spark(read_report(spark, out, "sales_by_size"))
     empty = raw_rows(spark, [{"order_date": "junk", "total_price": "1"}])
     plans.run_sales_reports(spark, empty, out)
-    assert (tmp_path / "reports" / "_EMPTY_OUTPUT.txt").exists()
+    runs = sorted((tmp_path / "reports").iterdir())
+    assert [(run / "_EMPTY_OUTPUT.txt").exists() for run in runs] == [False, True]
+    assert not (runs[1] / "sales_by_size").exists()
     assert rows_of_spark(read_report(spark, out, "sales_by_size")) == before
+    plans.run_sales_reports(spark, raw_rows(spark, [{"order_date": "2024-01-01", "total_price": "1"}]), out)
+    newest = max((tmp_path / "reports").iterdir())
+    assert not (newest / "_EMPTY_OUTPUT.txt").exists()
+    assert [row.total_sales for row in read_report(spark, out, "sales_by_size").collect()] == [1]
     assert read_report(spark, str(tmp_path / "nowhere"), "sales_by_size").count() == 0
 
 
