@@ -228,3 +228,40 @@ def recipe_profit(order_lines: DataFrame, recipes: DataFrame, components: DataFr
     df = df.withColumn("profit", (F.col("revenue").cast("decimal(30,4)") - F.col("cost")).cast("decimal(38,4)"))
     share = divide_half_up(F.col("profit") * 100, F.col("revenue"), 4).cast("decimal(38,2)")
     return df.select("recipe_id", "name", "units", "revenue", "cost", "profit", share.alias("profit_pct"))
+
+
+def recipe_status(recipes: DataFrame, components: DataFrame, lots: DataFrame) -> DataFrame:
+    """Cost of every active recipe and whether one can be made now: recipe_id, cost, available."""
+    return recipe_availability(recipes, components, lots, recipe_cost(recipes, components)).select("recipe_id", "cost", "available")
+
+
+def changed_ingredients(old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Ingredients whose price, active flag or total stock differs; each side is (ingredients, lots)."""
+    def state(ingredients: DataFrame, lots: DataFrame) -> DataFrame:
+        stock = on_hand(lots).withColumnRenamed("ingredient_id", "id")
+        return ingredients.join(stock, "id", "left").select(
+            "id", "unit_cost", "active", F.coalesce("on_hand", F.lit(0)).cast("decimal(38,2)").alias("on_hand")
+        )
+
+    return state(*old).exceptAll(state(*new)).select(F.col("id").alias("ingredient_id")).distinct()
+
+
+def refresh_recipes(status: DataFrame, changed: DataFrame, recipes: DataFrame, components: DataFrame, lots: DataFrame,
+                    lines: DataFrame) -> DataFrame:
+    """Recalculate the recipes that use a changed ingredient and keep those whose status differs.
+
+    status: the stored recipe_status. lines names every ingredient of a recipe, inactive ones too, so that
+    one turned inactive counts. Returns recipe_id, old_cost, new_cost, old_available, new_available, margin_pct.
+    """
+    touched = lines.join(changed, "ingredient_id", "left_semi").select("recipe_id").distinct()
+    some = recipes.join(touched, recipes["id"] == touched["recipe_id"], "left_semi")
+    parts = components.join(touched, "recipe_id", "left_semi")
+    fresh = recipe_status(some, parts, lots).select("recipe_id", F.col("cost").alias("new_cost"), F.col("available").alias("new_available"))
+    margins = recipe_margin(some, recipe_cost(some, parts)).select("recipe_id", F.col("margin_pct").cast("decimal(38,2)").alias("margin_pct"))
+    old = status.select("recipe_id", F.col("cost").alias("old_cost"), F.col("available").alias("old_available"))
+    return old.join(fresh, "recipe_id").join(margins, "recipe_id").where(
+        "old_cost <> new_cost OR old_available <> new_available"
+    ).select(
+        "recipe_id", F.col("old_cost").cast("decimal(38,4)").alias("old_cost"), F.col("new_cost").cast("decimal(38,4)").alias("new_cost"),
+        "old_available", "new_available", "margin_pct",
+    )

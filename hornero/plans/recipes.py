@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hornero.functions import json_body as J
+from hornero.operators import changes as ch
+from hornero.operators import ledger as lg
+from hornero.operators import quality as q
 from hornero.operators import recipes as rec
-from hornero.session import use_utc
+from hornero.plans.ledger import lot_changes
+from hornero.session import checkpoint_dir, use_utc
 from hornero.sources import requests as rq
 from hornero.sources.tables import Tables
+from hornero.sources.versions import catalog, default_out, publish, read_latest
 
+#: The stored table of recipes with their cost and availability.
+STATUS = "recipe_status"
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
 _FOLD = "translate(lower({}), 'áéíóúüñ', 'aeiouun')"
@@ -235,3 +242,30 @@ def recipe_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each recipe earned on its sold units, to decide prices and what stays on the menu."""
     t = _t(spark, data_dir)
     return rec.recipe_profit(t.order_lines, t.recipes, _components(t))
+
+
+def recipe_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recipes whose cost or availability changes with the log's price and stock updates.
+
+    The status of all active recipes is kept as a table under ``out_dir``. Only recipes that use a changed
+    ingredient are calculated again, and the table's next version has their new values.
+    """
+    t = _t(spark, data_dir)
+    checkpoint_dir(spark)
+    out_dir = out_dir or default_out(spark, "recipe_changes")
+    if STATUS not in catalog(spark, out_dir):
+        publish(spark, out_dir, {STATUS: rec.recipe_status(t.recipes, rec.recipe_components(t.recipe_lines, t.ingredients), t.stock_lots)})
+    status = read_latest(spark, out_dir, STATUS)
+    update_ingredients = rq.for_route(t.api_requests, "PUT", "/api/ingredientes/{id}")
+    ingredients = ch.replace_ingredients(
+        update_ingredients, t.ingredients, q.validate_ingredient_requests(t.api_requests), q.duplicate_ingredient_names(t.api_requests, t.ingredients)
+    ).result.checkpoint()
+    lots = lg.upsert_lots(lot_changes(t.api_requests, t.ingredients), t.stock_lots).lots.checkpoint()
+    changed = rec.changed_ingredients((t.ingredients, t.stock_lots), (ingredients, lots))
+    components = rec.recipe_components(t.recipe_lines, ingredients)
+    changes = rec.refresh_recipes(status, changed, t.recipes, components, lots, t.recipe_lines).checkpoint()
+    new = changes.select("recipe_id", "new_cost", "new_available")
+    publish(spark, out_dir, {STATUS: status.join(new, "recipe_id", "left").select(
+        "recipe_id", F.coalesce("new_cost", "cost").alias("cost"), F.coalesce("new_available", "available").alias("available")
+    )})
+    return changes
