@@ -2,8 +2,8 @@
 
 A page's events are gathered into blocks, the lines of the method: each has its text, the tags seen
 in it and the elements around it. The ratio of text to tags of each block is smoothed along the page
-and split into two clusters; dense blocks mark where the content is. The element that holds most of
-their text is the article, and everything in it stays except parts that name themselves as
+and split into two clusters; dense blocks mark where the content is. The smallest element that holds
+them all is the article's, and everything in it stays except parts that name themselves as
 something else, such as menus, notices, forms and comments. A name doesn't hide an element that the
 article is in: layout wrappers are often named after the sidebar or menu beside it.
 """
@@ -49,7 +49,7 @@ SMOOTH = np.exp(-np.arange(-2, 3) ** 2 / 2)
 
 
 class _Blocks(HTMLParser):
-    """Blocks of a page as [text parts, number of tags, ids of the elements around it]."""
+    """Blocks of a page as (text parts, number of tags, innermost element around it)."""
 
     def __init__(self, shown: Container[int] = ()) -> None:
         """``shown``: ids of elements that stay whatever their names are."""
@@ -59,18 +59,22 @@ class _Blocks(HTMLParser):
         self.named: set[int] = set()
         #: Whether an article is in such an element, and the length of the text in them.
         self.wrapped, self.unseen = False, 0
-        self.blocks: list[tuple[list[str], int, tuple[int, ...]]] = []
-        self.names: dict[int, str] = {}
+        self.blocks: list[tuple[list[str], int, int]] = []
+        #: Name and parent of every element; the page itself is element 0. Parents come before children.
+        self.names, self.parents = ["page"], [0]
         self._open: list[tuple[str, int, bool, bool]] = []
+        self._kinds: Counter[str] = Counter()
         self._parts: list[str] = []
         self._tags = 0
         self._hidden = 0
         self._aside = 0
 
+    def _inner(self) -> int:
+        return self._open[-1][1] if self._open else 0
+
     def end_block(self) -> None:
         if self._parts:
-            around = tuple(number for _, number, _, _ in self._open)
-            self.blocks.append((self._parts, self._tags, around))
+            self.blocks.append((self._parts, self._tags, self._inner()))
             self._parts, self._tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -81,7 +85,7 @@ class _Blocks(HTMLParser):
             return
         if tag in SELF_ENDING:
             self._close(tag, within=GROUPS)
-        hidden = tag in ASIDE or tag == "header" and not self._in_article()
+        hidden = tag in ASIDE or tag == "header" and not (self._kinds["article"] or self._kinds["main"])
         number, named = len(self.names), False
         if attrs and not hidden and tag not in ("html", "body", "article", "main"):
             # The attribute hidden holds for all elements.
@@ -93,14 +97,13 @@ class _Blocks(HTMLParser):
             self.named.add(number)
             named = number not in self.shown
         self.wrapped |= tag in ("article", "main") and self._aside > 0
-        self.names[number] = tag
+        self.names.append(tag)
+        self.parents.append(self._inner())
         self._open.append((tag, number, hidden, named))
+        self._kinds[tag] += 1
         self._hidden += hidden
         self._aside += named
 
-    def _in_article(self) -> bool:
-        return any(name in ("article", "main") for name, _, _, _ in self._open)
-
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers aren't needed."""
         return j
@@ -118,14 +121,18 @@ class _Blocks(HTMLParser):
 
     def _close(self, tag: str, within: frozenset[str] = frozenset()) -> None:
         """End the innermost open element of this kind, and what was left open in it."""
-        for place in range(len(self._open) - 1, -1, -1):
-            if self._open[place][0] == tag:
-                self._hidden -= sum(hidden for _, _, hidden, _ in self._open[place:])
-                self._aside -= sum(named for _, _, _, named in self._open[place:])
-                del self._open[place:]
-                return
+        if not self._kinds[tag]:
+            return
+        place = len(self._open) - 1
+        while self._open[place][0] != tag:
             if self._open[place][0] in within:
                 return
+            place -= 1
+        for name, _, hidden, named in self._open[place:]:
+            self._kinds[name] -= 1
+            self._hidden -= hidden
+            self._aside -= named
+        del self._open[place:]
 
     def handle_data(self, data: str) -> None:
         if self._aside and not self._hidden:
@@ -148,28 +155,33 @@ def dense_blocks(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
         if abs(middle - threshold) < 1e-9:
             break
         threshold = middle
-    return smooth >= threshold
+    upper = smooth >= threshold
+    # Clusters this close together are one: the whole page is content.
+    if upper.all() or not upper.any() or smooth[~upper].mean() > smooth[upper].mean() / 2:
+        return np.ones(len(smooth), bool)
+    return upper
 
 
-def _read(page: str, shown: Container[int] = ()) -> tuple[_Blocks, list[tuple[str, int, tuple[int, ...]]]]:
+def _read(page: str, shown: Container[int] = ()) -> tuple[_Blocks, list[tuple[str, int, int]]]:
     """The parser after the whole page, and the blocks that have text."""
     parser = _Blocks(shown)
     parser.feed(page)
     parser.close()
     parser.end_block()
-    blocks = [(" ".join("".join(parts).split()), tags, around) for parts, tags, around in parser.blocks]
+    blocks = [(" ".join("".join(parts).split()), tags, inner) for parts, tags, inner in parser.blocks]
     return parser, [block for block in blocks if block[0]]
 
 
-def _weigh(blocks: list[tuple[str, int, tuple[int, ...]]]) -> tuple[Counter[int], int]:
-    """Length of the dense text in each element, and in all."""
+def _weigh(parser: _Blocks, blocks: list[tuple[str, int, int]]) -> list[int]:
+    """Length of the dense text in each element, added up from the innermost."""
     lengths = np.array([len(text) for text, _, _ in blocks])
     dense = dense_blocks(lengths, np.array([tags for _, tags, _ in blocks]))
-    weight: Counter[int] = Counter()
-    for (_, _, around), length, chosen in zip(blocks, lengths, dense):
-        if chosen:
-            weight.update({number: int(length) for number in around})
-    return weight, int(lengths[dense].sum())
+    weight = [0] * len(parser.names)
+    for (_, _, inner), length, chosen in zip(blocks, lengths.tolist(), dense):
+        weight[inner] += length * bool(chosen)
+    for number in range(len(weight) - 1, 0, -1):
+        weight[parser.parents[number]] += weight[number]
+    return weight
 
 
 def _wrappers(page: str) -> set[int]:
@@ -178,16 +190,22 @@ def _wrappers(page: str) -> set[int]:
     These hold a main element or the longest article. Comments are often articles too, but shorter.
     On pages without articles, they hold most of the dense text.
     """
-    parser, blocks = _read(page, range(len(page)))  # all elements
+    parser, blocks = _read(page, range(len(page) + 1))  # all elements
     if not blocks:
         return set()
-    weight, total = _weigh(blocks)
-    articles = [number for number in weight if parser.names[number] == "article"]
-    longest = max(articles, key=lambda number: (weight[number], -number), default=None)
-    held = {n for _, _, around in blocks for place, inner in enumerate(around)
-            if inner == longest or parser.names[inner] == "main" for n in around[:place]}
+    weight = _weigh(parser, blocks)
+    longest = max(
+        (n for n, name in enumerate(parser.names) if name == "article" and weight[n]),
+        key=lambda n: (weight[n], -n), default=None,
+    )
+    held: set[int] = set()
+    for number, name in enumerate(parser.names):
+        if number == longest or name == "main" and weight[number]:
+            while number and parser.parents[number] not in held:
+                number = parser.parents[number]
+                held.add(number)
     if longest is None:
-        held |= {number for number, length in weight.items() if length > 0.5 * total}
+        held |= {number for number, length in enumerate(weight) if length > 0.5 * weight[0]}
     return held & parser.named
 
 
@@ -203,16 +221,15 @@ def extract_text(page: str | None) -> str:
             parser, blocks = _read(page, shown)
     if not blocks:
         return ""
-    weight, total = _weigh(blocks)
-    articles = [n for n in weight if parser.names[n] in ("article", "main")]
-    # The innermost element with most of the dense text; a marked article needs less to be it.
-    holds = [n for n, held in weight.items() if held > 0.6 * total or n in articles and held > 0.3 * total]
-    marked = [n for n in holds if n in articles and weight[n] == max(weight[a] for a in articles)]
-    if marked:
-        region = max(marked)
-    else:
-        region = max((n for n in holds if parser.names[n] not in SELF_ENDING), default=None)
-    return " ".join(text for text, _, around in blocks if region is None or region in around)
+    weight = _weigh(parser, blocks)
+    # The innermost element with all of the dense text; children come after their parents.
+    region = max(number for number, length in enumerate(weight) if length == weight[0])
+    while parser.names[region] in SELF_ENDING or parser.names[region] in INLINE:
+        region = parser.parents[region]
+    inside = [region == 0]
+    for number in range(1, len(parser.names)):
+        inside.append(number == region or inside[parser.parents[number]])
+    return " ".join(text for text, _, inner in blocks if inside[inner])
 
 
 def main_text(html: Column) -> Column:

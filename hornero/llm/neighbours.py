@@ -1,8 +1,8 @@
 """Nearest vectors by inner product, through a graph of neighbours.
 
-NN-descent starts from neighbours found in blocks of vectors on the same sides of random planes. In each round, the neighbours of a vector
-meet there and are compared with each other, because a neighbour of a neighbour is likely to be a
-neighbour too. Searches then walk the finished graph: they look at the neighbours of the best vectors
+NN-descent starts from neighbours found in blocks of vectors on the same sides of random planes. In
+each round, the neighbours of a vector meet there and are compared with each other, because a
+neighbour of a neighbour is likely to be a neighbour too. Searches then walk the finished graph: they look at the neighbours of the best vectors
 found so far until none of them is new. Equal vectors share one node of the graph.
 """
 
@@ -24,8 +24,10 @@ FEW = 0.01
 #: Vectors compared with each other at the start, and how often they are dealt into such blocks.
 #: With one deal only, neighbours would never lead out of a block.
 BLOCK, DEALS = 512, 20
-#: Best nodes that a search remembers, and how many it extends at a time.
-POOL, STEP = 240, 48
+#: Best nodes that a search remembers in a graph of up to so many nodes; it grows with the fourth root.
+POOL, POOL_NODES = 240, 20_000
+#: Nodes that a search extends at a time.
+STEP = 48
 _GRAPH = "node long, near array<long>, sims array<float>, fresh array<boolean>"
 
 
@@ -36,21 +38,33 @@ def usable(vector: Column) -> Column:
 
 
 def encode(vectors: np.ndarray, radius: float) -> list[bytes]:
-    """One byte for each component and a scale.
+    """One byte for each component, their scale, and a gap.
 
-    One component is added that brings every vector to the length ``radius``; between vectors of
-    one length, largest inner product and smallest distance mean the same.
+    A component is thought to be added that brings every vector to the length ``radius``: between
+    vectors of one length, largest inner product and smallest distance mean the same. The gap is what
+    that component lacks to ``radius``. It is small for most vectors, however long the longest is.
     """
-    rest = np.sqrt(np.maximum(radius**2 - (vectors**2).sum(axis=1), 0))
-    full = np.column_stack([vectors, rest])
-    scale = (np.abs(full).max(axis=1) / 127).astype(np.float32)
-    codes = np.rint(full / scale[:, None]).astype(np.int8)
-    return [s.tobytes() + c.tobytes() for s, c in zip(scale, codes)]
+    squares = (vectors**2).sum(axis=1)
+    gaps = squares / (radius + np.sqrt(np.maximum(radius**2 - squares, 0)))
+    scale = (np.abs(vectors).max(axis=1) / 127).astype(np.float32)
+    codes = np.rint(vectors / np.maximum(scale, 1e-38)[:, None]).clip(-127, 127).astype(np.int8)
+    return [s.tobytes() + g.tobytes() + c.tobytes() for s, g, c in zip(scale, gaps.astype(np.float32), codes)]
 
 
-def decode(codes: list[bytes]) -> np.ndarray:
+def decode(codes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and their gaps."""
     raw = np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1)
-    return raw[:, 4:].astype(np.float32) * np.ascontiguousarray(raw[:, :4]).view(np.float32)
+    scales, gaps = np.ascontiguousarray(raw[:, :8]).view(np.float32).T
+    return raw[:, 8:].astype(np.float32) * scales[:, None], gaps
+
+
+def closeness(codes: list[bytes]) -> np.ndarray:
+    """Squared distances of all pairs, added component included, as negative numbers; never with itself."""
+    vectors, gaps = decode(codes)
+    squares = (vectors**2).sum(axis=1)
+    sims = 2 * (vectors @ vectors.T) - squares[:, None] - squares - (gaps[:, None] - gaps) ** 2
+    np.fill_diagonal(sims, -np.inf)
+    return sims
 
 
 def _best(nodes: np.ndarray, sims: np.ndarray, most: int) -> np.ndarray:
@@ -64,9 +78,7 @@ def _start(codes: DataFrame, blocks: int, degree: int) -> DataFrame:
     """A first graph: the nearest within blocks, for each deal by other random planes."""
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        nodes, vectors = block["node"].to_numpy(), decode(block["code"].tolist())
-        sims = vectors @ vectors.T
-        np.fill_diagonal(sims, -np.inf)
+        nodes, sims = block["node"].to_numpy(), closeness(block["code"].tolist())
         most = min(degree, len(nodes) - 1)
         order = np.argpartition(-sims, max(0, most - 1), axis=1)[:, :most]
         near, best = nodes[order], np.take_along_axis(sims, order, axis=1)
@@ -77,7 +89,7 @@ def _start(codes: DataFrame, blocks: int, degree: int) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def sides(codes: pd.Series) -> pd.Series:
-        vectors = decode(codes.tolist())
+        vectors, _ = decode(codes.tolist())
         planes = np.random.default_rng(11).normal(size=(vectors.shape[1], deals, blocks.bit_length() - 1))
         above = np.einsum("vc,cdp->vdp", vectors, planes, optimize=True) > 0
         return pd.Series(list(above @ (1 << np.arange(above.shape[2], dtype=np.int64))))
@@ -109,11 +121,9 @@ def _meet(degree: int):
                 if len(first) < 2:
                     continue
                 nodes = nodes[first]
-                vectors = decode([met[i]["code"] for i in first])
                 worst = np.array([met[i]["worst"] for i in first], np.float32)
                 fresh = np.array([met[i]["fresh"] for i in first])
-                sims = vectors @ vectors.T
-                np.fill_diagonal(sims, -np.inf)
+                sims = closeness([met[i]["code"] for i in first])
                 useful = (sims > worst[:, None]) & (fresh[:, None] | fresh)
                 for place in np.flatnonzero(useful.any(axis=1)):
                     found = np.flatnonzero(useful[place])
@@ -177,30 +187,33 @@ def build_graph(codes: DataFrame, degree: int = DEGREE) -> DataFrame:
     return graph
 
 
-def _search_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _search_step(pool: int):
     """Add the nodes just reached to each search's pool and choose the next to extend."""
-    for batch in batches:
-        pools, sims, done, following = [], [], [], []
-        for row in batch.itertuples():
-            reached = [] if row.reached is None else row.reached
-            nodes = np.array([r["node"] for r in reached], np.int64)
-            fresh = ~np.isin(nodes, row.pool)
-            close = np.empty(0, np.float32)
-            if fresh.any():
-                codes = decode([r["code"] for r, new in zip(reached, fresh) if new])
-                # Without the added component, this is the inner product itself.
-                close = codes[:, :-1] @ decode([row.code])[0, :-1]
-            nodes = np.concatenate([row.pool, nodes[fresh]]).astype(np.int64)
-            close = np.concatenate([row.sims, close]).astype(np.float32)
-            best = _best(nodes, close, POOL)
-            nodes, close = nodes[best], close[best]
-            over = np.isin(nodes, row.done)
-            turn = nodes[~over][:STEP]
-            pools.append(nodes)
-            sims.append(close)
-            done.append(np.concatenate([nodes[over], turn]).astype(np.int64))
-            following.append(turn)
-        yield batch[["node", "code"]].assign(pool=pools, sims=sims, done=done, turn=following)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pools, sims, done, following = [], [], [], []
+            for row in batch.itertuples():
+                reached = [] if row.reached is None else row.reached
+                nodes = np.array([r["node"] for r in reached], np.int64)
+                fresh = ~np.isin(nodes, row.pool)
+                close = np.empty(0, np.float32)
+                if fresh.any():
+                    vectors, _ = decode([r["code"] for r, new in zip(reached, fresh) if new])
+                    close = vectors @ decode([row.code])[0][0]
+                nodes = np.concatenate([row.pool, nodes[fresh]]).astype(np.int64)
+                close = np.concatenate([row.sims, close]).astype(np.float32)
+                best = _best(nodes, close, pool)
+                nodes, close = nodes[best], close[best]
+                over = np.isin(nodes, row.done)
+                turn = nodes[~over][:STEP]
+                pools.append(nodes)
+                sims.append(close)
+                done.append(np.concatenate([nodes[over], turn]).astype(np.int64))
+                following.append(turn)
+            yield batch[["node", "code"]].assign(pool=pools, sims=sims, done=done, turn=following)
+
+    return run
 
 
 def search_graph(codes: DataFrame, graph: DataFrame, starts: DataFrame) -> DataFrame:
@@ -208,6 +221,7 @@ def search_graph(codes: DataFrame, graph: DataFrame, starts: DataFrame) -> DataF
 
     A search ends when all nodes in its pool are extended. None is extended twice, so each one ends.
     """
+    pool = int(POOL * max(1.0, codes.count() / POOL_NODES) ** 0.25)
     schema = "node long, code binary, pool array<long>, sims array<float>, done array<long>, turn array<long>"
     # Links are followed both ways, so that nodes that nobody is near to can be reached.
     links = graph.select("node", F.explode("near").alias("other"))
@@ -233,7 +247,7 @@ def search_graph(codes: DataFrame, graph: DataFrame, starts: DataFrame) -> DataF
             .groupBy(F.col("search").alias("node"))
             .agg(F.collect_list(F.struct("node", "code")).alias("reached"))
         )
-        state = state.join(reached, "node", "left").mapInPandas(_search_step, schema).checkpoint()
+        state = state.join(reached, "node", "left").mapInPandas(_search_step(pool), schema).checkpoint()
     return state.select("node", "pool")
 
 
@@ -241,16 +255,18 @@ def nearest(spark: SparkSession, vectors: DataFrame, wanted: Column, most: int =
     """The ``most`` nearest rows of each row of ``vectors`` (vec_id, embedding) that is ``wanted``.
 
     Result: query_id, rank (from 1), vec_id, score (inner product in double precision), ties by the
-    smaller vec_id. A row isn't its own neighbour, but equal vectors are neighbours. Vectors that are
+    smaller vec_id. A row isn't its own neighbour, but equal vectors are neighbours. A row that occurs
+    twice has a list for each copy, and is one neighbour to others. Vectors that are
     null or zero, or hold a null or non-finite component, take no part. Vectors have one length.
     """
     checkpoint_dir(spark)
     rows = vectors.where(usable(F.col("embedding"))).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("vector"), wanted.alias("wanted")
     )
-    # Of equal vectors, no search returns more than the first few.
+    # A repeated row is one neighbour. Of equal vectors, no search returns more than the first few.
+    again = F.row_number().over(Window.partitionBy("vector", "vec_id").orderBy("vec_id"))
     turn = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    members = rows.withColumn("turn", turn).where(F.col("turn") <= most + 1).checkpoint()
+    members = rows.withColumn("again", again).where("again = 1").withColumn("turn", turn).where(F.col("turn") <= most + 1).checkpoint()
     nodes = members.where("turn = 1").select(F.col("vec_id").alias("node"), "vector")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     radius = nodes.agg(F.max(norm)).first()[0] or 1.0

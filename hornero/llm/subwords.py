@@ -15,7 +15,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: The first id that the vocabulary leaves free marks the end of a text.
 END = 50256
 #: Words whose ids a worker keeps, and the longest that it keeps.
-KEPT_WORDS, KEPT_LENGTH = 400_000, 40
+KEPT_WORDS, KEPT_LENGTH = 200_000, 40
 _LINE = "\n"
 
 

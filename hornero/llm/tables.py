@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hornero.sources.tables import table_path
@@ -10,3 +13,15 @@ from hornero.sources.tables import table_path
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Full scan of ``documents``, ``embeddings``, ``pages``, ``benchmark`` or ``labels``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Send fewer rows at a time to Python, for tables of whole texts, in the jobs run meanwhile."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hornero.llm.subwords import END, read_vocabulary, subwords
-from hornero.llm.tables import read_table
+from hornero.llm.tables import read_table, small_batches
 from hornero.session import scratch_path
 
 #: Tokens of a sequence and sequences of a shard (32 MB).
@@ -26,6 +27,8 @@ LENGTH, SHARD_ROWS = 1024, 16384
 ROUNDS = 6
 #: Texts encoded at a time.
 SLICE = 500
+#: Texts read to learn which ids are frequent.
+COMMON_TEXTS = 500
 
 
 def permute(places: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -47,11 +50,28 @@ def permute(places: np.ndarray, size: int, key: int) -> np.ndarray:
     return result.astype(np.int64)
 
 
-def _pack(vocabulary, length: int):
+def order_ids(vocabulary: bytes, texts: list[str | None]) -> np.ndarray:
+    """All 16-bit ids, those frequent in ``texts`` first."""
+    ids = np.frombuffer(b"".join(subwords(vocabulary).encode(texts)), np.uint16)
+    return np.argsort(-np.bincount(ids, minlength=1 << 16), kind="stable").astype(np.uint16)
+
+
+def shrink_record(record: bytes, ranks: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Compress ids as their frequency ranks, low and high bytes apart: most high bytes are 0."""
+    return compressor.compress(ranks[np.frombuffer(record, np.uint16)].view(np.uint8).reshape(-1, 2).T.tobytes())
+
+
+def expand_record(packed: bytes, order: np.ndarray, expander: zstandard.ZstdDecompressor) -> bytes:
+    halves = np.frombuffer(expander.decompress(packed), np.uint8).reshape(2, -1)
+    return order[np.ascontiguousarray(halves.T).view(np.uint16)[:, 0]].tobytes()
+
+
+def _pack(vocabulary, order: np.ndarray, length: int):
     """Join the ids of a task's documents, each with its end mark, and cut them into sequences."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, shrink = subwords(vocabulary.value), zstandard.ZstdCompressor(3).compress
+        ranks = np.argsort(order).astype(np.uint16)
+        encoder, shrink = subwords(vocabulary.value), partial(shrink_record, ranks=ranks, compressor=zstandard.ZstdCompressor(3))
         part, nth, end = TaskContext.get().partitionId(), 0, END.to_bytes(2, "little")
         held, owners = b"", []
         for batch in batches:
@@ -96,9 +116,12 @@ def write_tokens(
     """
     packed = path.rstrip("/") + ".sequences"
     held = spark.sparkContext.broadcast(vocabulary or read_vocabulary())
-    docs.select("doc_id", "text").mapInPandas(
-        _pack(held, length), "part int, nth long, doc_ids array<long>, n_tokens long, record binary"
-    ).write.option("compression", "zstd").parquet(packed)
+    # A few texts tell which ids are frequent. That only affects how small the records in between are.
+    order = order_ids(held.value, [row["text"] for row in docs.select("text").limit(COMMON_TEXTS).toLocalIterator()])
+    with small_batches(spark):
+        docs.select("doc_id", "text").mapInPandas(
+            _pack(held, order, length), "part int, nth long, doc_ids array<long>, n_tokens long, record binary"
+        ).write.option("compression", "zstd").parquet(packed)
     sequences = spark.read.parquet(packed)
     parts = sequences.groupBy("part").agg(F.count("*").alias("n")).orderBy("part").toPandas()
     total = int(parts["n"].sum())
@@ -110,7 +133,7 @@ def write_tokens(
 
     @F.pandas_udf("binary")
     def expand(records: pd.Series) -> pd.Series:
-        return records.map(zstandard.ZstdDecompressor().decompress)
+        return records.map(partial(expand_record, order=order, expander=zstandard.ZstdDecompressor()))
 
     placed = sequences.withColumn("slot", place("part", "nth")).withColumn(
         "shard", F.floor(F.col("slot") / shard_rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 
@@ -78,3 +79,29 @@ def test_stored_pages(spark, medium):
         blocks = re.split(r"</?(?:h1|p|br)>", re.sub(r"</?b>", "", article))
         text = " ".join(html.unescape(" ".join(blocks)).split())
         assert (found[page.page_id].text, found[page.page_id].n_chars) == (text, len(text))
+
+
+STORY = "A made-up story about a lake, a boat and an old map. " * 12
+
+
+def test_stories_in_several_elements_stay_whole():
+    parts = [f"<p>{STORY}First.</p>", f"<p>{STORY}Second.</p>"]
+    layouts = [
+        "<nav>Home</nav><article>{}</article><article>{}</article><footer>End</footer>",
+        "<nav>Home</nav><article>{}</article><div>{}</div><footer>End</footer>",
+        "<nav>Home</nav><div>{0}{0}{0}</div><div>{1}</div><footer>End</footer>",
+    ]
+    for layout in layouts:
+        text = pages.extract_text(layout.format(*parts))
+        assert "First." in text and "Second." in text and "Home" not in text and "End" not in text
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        pages.extract_text("<div>word " * n + "</span>" * n)
+        return time.process_time() - start
+
+    seconds(1000)
+    # 16 times the page; time that grows with its square would be 256 times as long.
+    assert seconds(32_000) < 100 * max(seconds(2000), 0.005)

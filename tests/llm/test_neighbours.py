@@ -66,3 +66,18 @@ def test_few_rows(spark):
     schema = "vec_id long, embedding array<float>"
     assert neighbours.nearest(spark, spark.createDataFrame([], schema), F.lit(True)).count() == 0
     assert neighbours.nearest(spark, spark.createDataFrame([(1, [1.0])], schema), F.lit(True)).count() == 0
+
+
+def test_one_very_long_vector_and_repeated_rows(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(1500, 16))
+    vectors[7] *= 300
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame([*rows, rows[40], rows[40], rows[41]], "vec_id long, embedding array<double>")
+    hits = neighbours.nearest(spark, table, F.col("vec_id") % 20 == 0).collect()
+    by_query = {}
+    for hit in hits:
+        by_query.setdefault(hit.query_id, []).append(hit.vec_id)
+    assert {query: len(found) for query, found in by_query.items()} == {i: 60 if i == 40 else 20 for i in range(0, 1500, 20)}
+    expected = {query: set(np.argsort(-np.where(np.arange(1500) == query, -np.inf, vectors @ vectors[query]))[:20]) for query in by_query}
+    assert np.mean([len(expected[query] & set(found)) / 20 for query, found in by_query.items()]) > 0.9
