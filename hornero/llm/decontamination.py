@@ -20,17 +20,23 @@ from hornero.llm.words import hash_words, split_words
 #: Words compared at each position of a window (1) or ignored (0). The first four together hit every
 #: stretch of 15 words with up to three replaced; the last finds items too short for them.
 MASKS = ("1101111", "11100010011", "11000101011", "100101010011", "11111")
+#: More masks for items of fewer than ``SHORT`` words, which need not hold any of the others unbroken.
+SHORT, SHORT_MASKS = 11, ("111", "11011")
 #: Two texts overlap where ``AGREE`` in ``STRETCH`` words in a row are the same.
 STRETCH, AGREE = 15, 0.8
 #: Items with fewer words can't prove a leak.
 LEAST_WORDS = 5
 _BEFORE, _AROUND = STRETCH - 1, STRETCH - 1 + max(map(len, MASKS)) + STRETCH - 1
-_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, (len(MASKS), 12), np.uint64) | np.uint64(1)
+_FACTORS = dict(zip(
+    MASKS + SHORT_MASKS,
+    np.random.default_rng(7).integers(1, 1 << 63, (len(MASKS + SHORT_MASKS), 12), np.uint64) | np.uint64(1),
+))
 
 
-def hash_windows(words: np.ndarray) -> Iterator[np.ndarray]:
+def hash_windows(words: np.ndarray, masks: tuple[str, ...] = MASKS) -> Iterator[np.ndarray]:
     """For each mask, a hash of every window's chosen words; windows lie within the text."""
-    for mask, factors in zip(MASKS, _FACTORS):
+    for mask in masks:
+        factors = _FACTORS[mask]
         windows = len(words) - len(mask) + 1
         if windows < 1:
             yield np.empty(0, np.uint64)
@@ -44,8 +50,11 @@ def hash_windows(words: np.ndarray) -> Iterator[np.ndarray]:
         yield total ^ total >> np.uint64(29)
 
 
-def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None, least: int, pad: int) -> DataFrame:
-    """(key, hash, around, n_words) of windows whose hash the bitmap holds; None holds all.
+def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None, least: int, pad: int, short: bool) -> DataFrame:
+    """(key, hash, around, n_words) of windows whose hash the bitmap holds.
+
+    Without a bitmap, rows are items: all their windows count, and short ones use more masks. With one,
+    ``short`` tells whether these masks are needed.
 
     ``around`` has 32-bit hashes of the words near the window, ``pad`` beyond the text's ends.
     """
@@ -59,7 +68,8 @@ def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None, least: int, p
                     continue
                 padded = np.full(len(words) + 2 * _AROUND, pad, np.uint32)
                 padded[_BEFORE : _BEFORE + len(words)] = words.astype(np.uint32) | np.uint32(2)
-                for found in hash_windows(words):
+                more = len(words) < SHORT if bitmap is None else short
+                for found in hash_windows(words, MASKS + SHORT_MASKS if more else MASKS):
                     places = np.arange(len(found))
                     if bitmap is not None:
                         places = np.flatnonzero(in_bitmap(bitmap, found))
@@ -102,13 +112,14 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     white space don't count. Rows with a null id or text, and items of fewer than five words, take
     no part; repeated rows give one pair.
     """
-    items = _windows(benchmark, "item_id", None, LEAST_WORDS, 1).select(
+    items = _windows(benchmark, "item_id", None, LEAST_WORDS, 1, True).select(
         F.col("key").alias("item_id"),
         "hash",
         F.col("around").alias("item_around"),
         F.col("n_words").alias("item_words"),
     ).distinct()
-    hits = _windows(docs, "doc_id", fill_bitmap(items), LEAST_WORDS, 0)
+    any_short = not items.where(F.col("item_words") < SHORT).isEmpty()
+    hits = _windows(docs, "doc_id", fill_bitmap(items), LEAST_WORDS, 0, any_short)
     return (
         hits.select(F.col("key").alias("doc_id"), "hash", "around")
         .join(items, "hash")

@@ -10,7 +10,7 @@ and their thresholds come from a dynamic program over estimated candidate counts
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 from itertools import combinations
 from math import comb
 
@@ -60,12 +60,11 @@ def fingerprint(text: str | None, width: int) -> int:
 def fingerprints(docs: DataFrame, width: int) -> DataFrame:
     """(doc_id, print) for every row of ``docs``; ``print`` holds the 64 bits as a signed long."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            prints = np.array([fingerprint(text, width) for text in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "print": prints.view(np.int64)})
+    @F.pandas_udf("long")
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(text, width) for text in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, print long")
+    return docs.select("doc_id", run("text").alias("print"))
 
 
 def group_bits(sample: np.ndarray, parts: int) -> list[list[int]]:
@@ -230,10 +229,21 @@ def near_duplicates(
 
 
 def keep_one(spark: SparkSession, docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
-    """The row of ``docs`` with the smallest doc_id of each group of near copies, all columns."""
-    groups = near_duplicates(spark, docs, width, max_bits)
-    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(extra, docs["doc_id"] == extra["_copy"], "left_anti")
+    """The row of ``docs`` with the smallest doc_id of each group of near copies, all columns.
+
+    Rows that share a doc_id or have none are told apart, so exactly one row of each group stays. ``docs``
+    must give its rows in the same order each time, as a stored table does.
+    """
+    row = f"row_{uuid.uuid4().hex}"
+    rows = docs.withColumn(row, F.monotonically_increasing_id())
+    groups = near_duplicates(spark, rows.select(F.col(row).alias("doc_id"), "text"), width, max_bits).select(
+        F.col("doc_id").alias(row), "component_id"
+    )
+    crowded = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = groups.join(crowded, "component_id").join(rows.select(row, "doc_id"), row)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias("first"))
+    copies = members.join(first, "component_id").where(F.col(row) != F.col("first")).select(row)
+    return rows.join(copies, row, "left_anti").drop(row)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

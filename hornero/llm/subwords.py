@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import tiktoken
@@ -15,7 +16,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: The first id that the vocabulary leaves free marks the end of a text.
 END = 50256
 #: Words whose ids a worker keeps, and the longest that it keeps.
-KEPT_WORDS, KEPT_LENGTH = 200_000, 40
+KEPT_WORDS, KEPT_LENGTH = 400_000, 40
 _LINE = "\n"
 
 
@@ -45,7 +46,8 @@ class Subwords:
     def _learn(self, words: set[str]) -> None:
         """Encode new words in one go, a line for each."""
         if len(self._known) + len(words) > KEPT_WORDS:
-            self._known.clear()
+            # The words met first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), KEPT_WORDS // 4))
         plain = [word for word in words if _LINE not in word and len(word) <= KEPT_LENGTH]
         if plain:
             ids = self._plain(_LINE.join(plain))
@@ -57,8 +59,7 @@ class Subwords:
 
     def encode_pieces(self, texts: list[list[str]]) -> list[bytes]:
         """Ids of each text, given as the pieces that follow one another in it."""
-        known = self._known
-        self._learn(set().union(*texts).difference(known))
+        self._learn(set().union(*texts).difference(self._known))
         return [self._join(pieces) for pieces in texts]
 
     def _join(self, pieces: list[str]) -> bytes:

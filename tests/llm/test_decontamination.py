@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
-from hornero.llm.decontamination import drop_leaks, find_leaks
+from hornero.llm.decontamination import AGREE, drop_leaks, find_leaks
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -48,3 +49,18 @@ def test_empty_tables(spark):
     assert find_leaks(spark, docs, items).count() == 0
     assert drop_leaks(spark, docs, items).count() == 1
     assert find_leaks(spark, docs.where("false"), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_short_items_with_replaced_words(spark):
+    # Made-up items of 5 to 14 words; every choice of words that leaves 80% of them is replaced in a document.
+    items, docs = [], []
+    for size in range(5, 15):
+        words = [f"w{size}x{i}" for i in range(size)]
+        items.append((size, " ".join(words)))
+        lost = int(size * (1 - AGREE) + 1e-9)
+        for places in combinations(range(size), lost):
+            changed = ["other" if i in places else word for i, word in enumerate(words)]
+            docs.append((size * 1000 + len(docs), " ".join(["before", *changed, "after"])))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = find_leaks(spark, frame, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {row.doc_id for row in found} == {doc_id for doc_id, _ in docs}

@@ -98,3 +98,16 @@ def test_empty_table_and_keep_one(spark):
     kept = simhash.keep_one(spark, docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Made-up texts; ids repeat, are missing or too large for a double.
+    big = 9007199254740993
+    rows = [(5, "one two three four"), (5, "one two three four"), (None, "one two three four"), (None, "five six seven eight"),
+            (5, "a text that only shares its id"), (big, "nine ten eleven twelve"), (big + 1, "nine ten eleven twelve")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = simhash.keep_one(spark, docs).collect()
+    assert sorted((row.text, row.doc_id) for row in kept) == [
+        ("a text that only shares its id", 5), ("five six seven eight", None), ("nine ten eleven twelve", big), ("one two three four", 5),
+    ]
+    assert {row.doc_id for row in simhash.fingerprints(docs, 3).collect()} == {5, None, big, big + 1}
