@@ -50,10 +50,18 @@ def permute(places: np.ndarray, size: int, key: int) -> np.ndarray:
     return result.astype(np.int64)
 
 
-def order_ids(vocabulary: bytes, texts: list[str | None]) -> np.ndarray:
-    """All 16-bit ids, those frequent in ``texts`` first."""
-    ids = np.frombuffer(b"".join(subwords(vocabulary).encode(texts)), np.uint16)
-    return np.argsort(-np.bincount(ids, minlength=1 << 16), kind="stable").astype(np.uint16)
+def order_ids(docs: DataFrame, vocabulary) -> np.ndarray:
+    """All 16-bit ids, those frequent in the first texts of ``docs`` first."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = np.frombuffer(b"".join(subwords(vocabulary.value).encode(batch["text"].tolist())), np.uint16)
+            found, often = np.unique(ids, return_counts=True)
+            yield pd.DataFrame({"id": found.astype(np.int64), "n": often})
+
+    table = docs.select("text").limit(COMMON_TEXTS).mapInPandas(run, "id long, n long").toPandas()
+    counts = np.bincount(table["id"].to_numpy(np.int64), table["n"].to_numpy(float), 1 << 16)
+    return np.argsort(-counts, kind="stable").astype(np.uint16)
 
 
 def shrink_record(record: bytes, ranks: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
@@ -117,7 +125,7 @@ def write_tokens(
     packed = path.rstrip("/") + ".sequences"
     held = spark.sparkContext.broadcast(vocabulary or read_vocabulary())
     # A few texts tell which ids are frequent. That only affects how small the records in between are.
-    order = order_ids(held.value, [row["text"] for row in docs.select("text").limit(COMMON_TEXTS).toLocalIterator()])
+    order = order_ids(docs, held)
     with small_batches(spark):
         docs.select("doc_id", "text").mapInPandas(
             _pack(held, order, length), "part int, nth long, doc_ids array<long>, n_tokens long, record binary"
