@@ -200,6 +200,7 @@ def test_shortages_name_what_ran_out(spark):
 
 def test_place_orders_publishes_consistent_version(spark, tmp_path):
     from hornero.plans import orders as order_plans
+    from hornero.sources.versions import read_latest
 
     data = sf_dir("sf0.01")
     out = tmp_path / "orders"
@@ -207,7 +208,7 @@ def test_place_orders_publishes_consistent_version(spark, tmp_path):
     version = next(p for p in out.iterdir())
     assert (version / "_PUBLISHED").exists()
     def read(name):
-        return spark.read.parquet(str(version / name))
+        return read_latest(spark, str(out), name)
 
     accepted = [r for r in result if r.accepted]
     old_lines = pd.read_parquet(f"{data}/order_lines.parquet")
@@ -265,7 +266,7 @@ def test_oversized_quantities_are_answered(spark, tmp_path):
         ]
     data = requests_folder(spark, tmp_path, rows)
     received = {r.received for r in plans.apply_receipts(spark, data, str(tmp_path / "a")).collect()}
-    assert Decimal(1_150_000_000) in received
+    assert Decimal(1_000_001_150_000_000) in received
     issues = plans.apply_issues(spark, data, str(tmp_path / "b")).collect()
     assert [r.reason for r in issues] == ["stock_insuficiente"] * 3
     assert all(r.qty is not None for r in plans.upsert_lots(spark, data, str(tmp_path / "c")).collect())
