@@ -1,23 +1,25 @@
 """A small causal self-attention model in numpy: training, and scoring by overlapping windows.
 
 The vocabulary's ids share about a thousand slots: frequent ids have their own, the others are grouped
-by frequency. The model predicts the next slot; an id's share of its slot makes that a probability of
-the id itself.
+by frequency. The model predicts the next slot in two steps, first its group and then the member of that
+group; an id's share of its slot makes that a probability of the id itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-SLOTS, OWN, WIDTH = 1024, 900, 32
+GROUPS, MEMBERS = 16, 64
+SLOTS, OWN, WIDTH = GROUPS * MEMBERS, 900, 32
 #: Tokens of a window, and how many of them only give context if an earlier window scored them.
 WINDOW, CONTEXT = 32, 8
 #: Windows computed at a time; so few that they stay in a core's cache.
-BATCH = 16
+BATCH = 64
 #: Windows of a training step.
-STEP = 16
+STEP = 32
 #: Largest exponent in scoring; a sum over all slots stays finite.
 HIGHEST = np.float32(80)
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
@@ -25,14 +27,21 @@ _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 Weights = dict[str, np.ndarray]
 
 
-def start_weights(seed: int = 0) -> Weights:
+def start_weights(seed: int = 0, counts: np.ndarray | None = None) -> Weights:
+    """Random weights; with ``counts`` of all slots, chances start at the slots' frequencies."""
     rng = np.random.default_rng(seed)
     shapes = {
         "token": (SLOTS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-        "value": (WIDTH, WIDTH), "out": (WIDTH, SLOTS), "bias": (SLOTS,),
+        "value": (WIDTH, WIDTH), "group": (WIDTH, GROUPS), "group_bias": (GROUPS,),
+        "member": (GROUPS, WIDTH, MEMBERS), "member_bias": (GROUPS, MEMBERS),
     }
-    scale = {"bias": 0.0, "place": 0.02}
-    return {name: (rng.normal(size=s) * scale.get(name, 0.3)).astype(np.float32) for name, s in shapes.items()}
+    scale = {"group_bias": 0.0, "member_bias": 0.0, "place": 0.02, "group": 0.05, "member": 0.05}
+    weights = {name: (rng.normal(size=s) * scale.get(name, 0.3)).astype(np.float32) for name, s in shapes.items()}
+    if counts is not None:
+        members = counts.reshape(GROUPS, MEMBERS) + 0.5
+        for name, often in (("group_bias", members.sum(axis=1)), ("member_bias", members)):
+            weights[name] = np.log(often / often.max(axis=-1, keepdims=True)).astype(np.float32)
+    return weights
 
 
 def join_weights(weights: Weights) -> np.ndarray:
@@ -61,31 +70,52 @@ def _attend(weights: Weights, slots: np.ndarray) -> tuple[np.ndarray, ...]:
     return x, query, key, value, seen, x + seen @ value
 
 
+def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group that occurs, with its places."""
+    order, ends = np.argsort(groups, kind="stable"), np.cumsum(np.bincount(groups, minlength=GROUPS))
+    for group, (start, end) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
+        if start < end:
+            yield group, order[start:end]
+
+
 def slopes(weights: Weights, slots: np.ndarray, following: np.ndarray, counted: np.ndarray) -> tuple[float, Weights]:
     """Mean loss over the counted places, in nats, and its gradient."""
     x, query, key, value, seen, hidden = _attend(weights, slots)
-    chance = _softmax(hidden @ weights["out"] + weights["bias"])
-    total = np.float32(max(1, counted.sum()))
-    picked = np.take_along_axis(chance, following[..., None], 2)[..., 0]
-    loss = float(-(np.log(picked + 1e-30) * counted).sum() / total)
-    wrong = chance * counted[..., None]
-    np.put_along_axis(wrong, following[..., None], (picked * counted - counted)[..., None], 2)
-    wrong /= total
-    back = wrong @ weights["out"].T
+    result = {name: np.zeros_like(part) for name, part in weights.items()}
+    chosen = np.flatnonzero(counted)
+    total = np.float32(max(1, len(chosen)))
+    ends = hidden.reshape(-1, WIDTH)[chosen]
+    groups, members = np.divmod(following.ravel()[chosen], MEMBERS)
+
+    def miss(logits: np.ndarray, right: np.ndarray) -> tuple[float, np.ndarray]:
+        """Loss of the right choices, and how far each chance is off."""
+        chance, places = _softmax(logits), np.arange(len(right))
+        lost = -float(np.log(chance[places, right] + 1e-30).sum() / total)
+        chance[places, right] -= 1
+        return lost, chance / total
+
+    loss, wrong = miss(ends @ weights["group"] + weights["group_bias"], groups)
+    result["group"], result["group_bias"] = ends.T @ wrong, wrong.sum(axis=0)
+    d_ends = wrong @ weights["group"].T
+    for group, rows in _by_group(groups):
+        own = ends[rows]
+        lost, wrong = miss(own @ weights["member"][group] + weights["member_bias"][group], members[rows])
+        loss += lost
+        result["member"][group], result["member_bias"][group] = own.T @ wrong, wrong.sum(axis=0)
+        d_ends[rows] += wrong @ weights["member"][group].T
+    back = np.zeros_like(hidden)
+    back.reshape(-1, WIDTH)[chosen] = d_ends
     d_value = seen.transpose(0, 2, 1) @ back
     d_seen = back @ value.transpose(0, 2, 1)
     d_score = seen * (d_seen - (d_seen * seen).sum(axis=-1, keepdims=True)) / np.float32(WIDTH**0.5)
     d_query, d_key = d_score @ key, d_score.transpose(0, 2, 1) @ query
     flat = x.reshape(-1, WIDTH)
-    result = {name: np.zeros_like(part) for name, part in weights.items()}
     d_x = back.copy()
     for name, part in (("query", d_query), ("key", d_key), ("value", d_value)):
         result[name] = flat.T @ part.reshape(-1, WIDTH)
         d_x += part @ weights[name].T
     np.add.at(result["token"], slots.ravel(), d_x.reshape(-1, WIDTH))
     result["place"] = d_x.sum(axis=0)
-    result["out"] = hidden.reshape(-1, WIDTH).T @ wrong.reshape(-1, SLOTS)
-    result["bias"] = wrong.sum(axis=(0, 1))
     return loss, result
 
 
@@ -126,10 +156,17 @@ def train(weights: Weights, texts: list[np.ndarray], end: int, seed: int, rate:
                 second[name] = 0.98 * second[name] + 0.02 * part**2
                 move = first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.98**step)) + 1e-8)
                 # Small weights keep exponents away from overflow, so that scoring needs no shift.
-                weights[name] = np.clip(weights[name] - rate * move, -2, 2).astype(np.float32)
+                least = -30 if name.endswith("bias") else -2
+                weights[name] = np.clip(weights[name] - rate * move, least, 2).astype(np.float32)
     return weights
 
 
+def _log_chance(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
+    np.minimum(logits, HIGHEST, out=logits)
+    picked = logits[np.arange(len(right)), right]
+    return picked - np.log(np.exp(logits, out=logits).sum(axis=1))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Weights, and each id's slot and natural log share of it."""
@@ -150,23 +187,22 @@ class LanguageModel:
         owner = np.repeat(np.arange(len(texts)), 1 + np.maximum(0, -(-(lengths - WINDOW) // (WINDOW - CONTEXT))))
         lookup = self.weights["token"][:, None] + self.weights["place"]
         match = self.weights["query"] @ self.weights["key"].T / np.float32(WIDTH**0.5)
-        place, ones = np.arange(WINDOW), np.ones((SLOTS, 1), np.float32)
-        # A last input of 1 adds the bias within the product. Slots without ids have no chance.
-        filled = np.bincount(self.slots, minlength=SLOTS) > 0
-        out = np.vstack([self.weights["out"], np.where(filled, self.weights["bias"], np.float32(-1e9))])
-        hidden = np.ones((BATCH * WINDOW, WIDTH + 1), np.float32)
+        place, ones = np.arange(WINDOW), np.ones((WINDOW, 1), np.float32)
+        # Slots and groups without ids have no chance.
+        filled = np.bincount(self.slots, minlength=SLOTS).reshape(GROUPS, MEMBERS) > 0
+        group_bias = np.where(filled.any(axis=1), self.weights["group_bias"], np.float32(-1e9))
+        member_bias = np.where(filled, self.weights["member_bias"], np.float32(-1e9))
         for first in range(0, len(before), BATCH):
             rows = slice(first, first + BATCH)
             x = lookup[before[rows], place]
             seen = np.exp(np.minimum((x @ match) @ x.transpose(0, 2, 1), HIGHEST) + _MASK)
-            mixed = (seen @ x) / (seen @ ones[:WINDOW])
+            mixed = (seen @ x) / (seen @ ones)
             chosen = np.flatnonzero(scored[rows])
-            hidden[: len(chosen), :WIDTH] = x.reshape(-1, WIDTH)[chosen]
-            hidden[: len(chosen), :WIDTH] += mixed.reshape(-1, WIDTH)[chosen] @ self.weights["value"]
-            logits = hidden[: len(chosen)] @ out
-            np.minimum(logits, HIGHEST, out=logits)
-            picked = logits[np.arange(len(chosen)), following[rows].ravel()[chosen]]
-            chance = picked - np.log(np.exp(logits, out=logits) @ ones)[:, 0]
+            hidden = x.reshape(-1, WIDTH)[chosen] + mixed.reshape(-1, WIDTH)[chosen] @ self.weights["value"]
+            groups, members = np.divmod(following[rows].ravel()[chosen], MEMBERS)
+            chance = _log_chance(hidden @ self.weights["group"] + group_bias, groups)
+            for group, own in _by_group(groups):
+                chance[own] += _log_chance(hidden[own] @ self.weights["member"][group] + member_bias[group], members[own])
             total += np.bincount(owner[first + chosen // WINDOW], chance, len(texts))
         return total / np.log(10)
 

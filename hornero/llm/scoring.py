@@ -1,8 +1,9 @@
 """Probabilities of whole texts under word frequencies and under an attention model.
 
 All training texts are counted: their words, and through these the subword ids. The attention model's
-weights are trained where the texts are, on all of them, and averaged between rounds. Each text is then scored in overlapping windows. Frequent words are looked up in a table of bounded size;
-the others are joined with the counts.
+weights are trained where the texts are, on all of them, and averaged between rounds. Each text is then
+scored in overlapping windows. Frequent words are looked up in a table of bounded size; the others are
+joined with the counts.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ def fit_model(docs: DataFrame, words: DataFrame, vocabulary) -> LanguageModel:
             for batch in batches:
                 texts = [slots[ids] for ids in _encode(subwords(vocabulary.value), list(map(_spaced, batch["text"])))]
                 seed = [number, TaskContext.get().partitionId(), size]
-                weights = train(weights, texts, end, seed, 0.01 / (1 + number))
+                weights = train(weights, texts, end, seed, 0.02 / (1 + number))
                 size += sum(map(len, texts))
             if size:
                 parts = join_weights(weights).astype(float) * size
@@ -143,16 +144,15 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, vocab
     tools = spark.sparkContext.broadcast((_frequent(words), model))
     whole = float(np.log10(train_tokens + 0.5 * (distinct + 1)))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, (frequent, model) = subwords(held.value), tools.value
-        for batch in batches:
-            for start in range(0, len(batch), SLICE):
-                piece = batch.iloc[start : start + SLICE]
-                texts = list(map(_spaced, piece["text"]))
-                counts = [np.array([frequent.get(word, 0) for word in text] + [ends], float) for text in texts]
-                yield pd.DataFrame(
+    @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<string>")
+    def score(whole_texts: pd.Series) -> pd.DataFrame:
+        encoder, (frequent, model), pieces = subwords(held.value), tools.value, []
+        for start in range(0, len(whole_texts), SLICE):
+            texts = list(map(_spaced, whole_texts.iloc[start : start + SLICE]))
+            counts = [np.array([frequent.get(word, 0) for word in text] + [ends], float) for text in texts]
+            pieces.append(
+                pd.DataFrame(
                     {
-                        "doc_id": piece["doc_id"],
                         "n_tokens": [len(text) + 1 for text in texts],
                         "n_known": [int((found > 0).sum()) for found in counts],
                         # Words outside the table follow from the join.
@@ -161,10 +161,12 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, vocab
                         "rare": [[word[1:] for word in text if word not in frequent] for text in texts],
                     }
                 )
+            )
+        return pd.concat(pieces, ignore_index=True)
 
     scored = (
-        docs.select("doc_id", "text")
-        .mapInPandas(run, "doc_id long, n_tokens long, n_known long, base double, score double, rare array<string>")
+        docs.select("doc_id", score("text").alias("found"))
+        .select("doc_id", "found.*")
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
