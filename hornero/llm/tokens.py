@@ -86,7 +86,8 @@ def _pack(vocabulary, order: np.ndarray, length: int):
             for start in range(0, len(batch), SLICE):
                 piece = batch.iloc[start : start + SLICE]
                 rows = []
-                for doc_id, ids in zip(piece["doc_id"], encoder.encode(piece["text"].tolist())):
+                doc_ids = [None if doc_id is None else int(doc_id) for doc_id in piece["doc_id"]]
+                for doc_id, ids in zip(doc_ids, encoder.encode(piece["text"].tolist())):
                     owners.append(doc_id)
                     whole, first = held + ids + end, 0
                     while len(whole) - first >= 2 * length:
@@ -127,7 +128,8 @@ def write_tokens(
     # A few texts tell which ids are frequent. That only affects how small the records in between are.
     order = order_ids(docs, held)
     with small_batches(spark):
-        docs.select("doc_id", "text").mapInPandas(
+        # As text, ids stay exact beside a null.
+        docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
             _pack(held, order, length), "part int, nth long, doc_ids array<long>, n_tokens long, record binary"
         ).write.option("compression", "zstd").parquet(packed)
     sequences = spark.read.parquet(packed)
@@ -148,7 +150,7 @@ def write_tokens(
     )
     (
         placed.select("shard", "slot", "record")
-        .repartition(max(1, -(-total // shard_rows)), "shard")
+        .repartitionById(max(1, -(-total // shard_rows)), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", expand("record").cast("string").alias("value"))
         .write.partitionBy("shard")

@@ -48,3 +48,14 @@ def test_round_trip(spark, scratch):
 def test_empty_table(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert tokens.write_tokens(spark, docs, f"{scratch}/none").count() == 0
+
+
+def test_sequences_hold_whole_texts_and_exact_ids(spark, scratch):
+    rows = [(2**53 + 1, "one two three " * 9), (None, "four five"), (7, "six")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    index = tokens.write_tokens(spark, docs, scratch + "/ids", length=4096).collect()
+    read = tokens.read_tokens(spark, scratch + "/ids", length=4096).collect()
+    assert [row.doc_ids for row in index] == [[2**53 + 1, None, 7]]
+    whole = Subwords(read_vocabulary())._encoding
+    wanted = [i for _, text in rows for i in [*whole.encode_ordinary(text), END]]
+    assert read[0].ids[: index[0].n_tokens] == wanted
