@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from hornero.llm.tables import read_table
 from hornero.session import checkpoint_dir
@@ -68,10 +68,14 @@ def round_pairs(sizes: np.ndarray, chances: np.ndarray, draws: np.ndarray) -> in
     return held
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def _round_block(last: bool, seed: int):
     def run(block: pd.DataFrame) -> pd.DataFrame:
         # Long documents first: what is left unfinished at the end is then a short one.
-        block = block.sort_values(["size", "doc_id", "chance"], ascending=False, ignore_index=True)
+        block = block.sort_values(["size", "id", "key"], ascending=False, ignore_index=True)
         where = [int(block[name].iloc[0]) for name in ("source_no", "block")]
         draws = np.random.default_rng([seed, last, *where]).random(len(block) + 1)
         chances = block["chance"].to_numpy(float, copy=True)
@@ -90,16 +94,20 @@ def mix_copies(
     share: float = SHARE,
     seed: int = 0,
 ) -> DataFrame:
-    """How often the mix takes each row of ``docs``: doc_id, size, source_size, target, copies.
+    """How often the mix takes each row of ``docs``: doc_id, key, size, source_size, target, copies.
 
     ``size`` counts words (null text: 0) and ``target`` is in words of the row's source. Sources are
     ordered by name, null last, and get ``weights`` in turn; no target exceeds twice its source.
+    ``key`` is a hash of doc_id, source and text, which tells rows with one doc_id apart.
     Documents without words get no copy. Equal input gives an equal mix, however it is partitioned.
     Names and totals of the sources, not their documents, pass through the driver.
     """
     checkpoint_dir(spark)
     rows = docs.select(
-        "doc_id",
+        # Apart from a null, ids stay exact in pandas.
+        F.coalesce("doc_id", F.lit(0)).cast("long").alias("id"),
+        F.col("doc_id").isNull().alias("no_id"),
+        _row_key().alias("key"),
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     ).checkpoint()
@@ -117,12 +125,14 @@ def mix_copies(
     )
     whole = F.floor("rate").cast("int")
     started = rows.join(sources, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id",
+        "id",
+        "no_id",
+        "key",
         "size",
         "source_no",
         F.when(F.col("size") > 0, whole).otherwise(0).alias("whole"),
         F.when(F.col("size") > 0, F.col("rate") - whole).otherwise(0.0).alias("chance"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks")).alias("block"),
+        F.pmod(F.xxhash64("key", F.lit(seed)), F.col("blocks")).alias("block"),
     )
     blocks = max((-(-row[2] // BLOCK) for row in totals), default=1)
     done, schema = [], started.schema
@@ -138,22 +148,31 @@ def mix_copies(
     for level in done[1:]:
         mixed = mixed.union(level)
     return mixed.join(sources.select("source_no", "source_size", "target"), "source_no").select(
-        "doc_id", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies")
+        F.when(~F.col("no_id"), F.col("id")).alias("doc_id"),
+        "key",
+        "size",
+        "source_size",
+        "target",
+        (F.col("whole") + F.col("chance")).cast("long").alias("copies"),
     )
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it, all columns."""
-    copies = mix_copies(spark, docs, weights).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.sort_array(F.collect_list("copies")).alias("_copies")
-    )
-    nth = F.row_number().over(Window.partitionBy("_id").orderBy("_id"))
-    repeated = (
-        docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")))
-        .withColumn("_nth", nth)
-        .withColumn("_copy", F.explode(F.expr("array_repeat(0, cast(element_at(_copies, _nth) as int))")))
+    """``docs`` with each row as often as the mix takes it, all columns.
+
+    Rows that are equal in doc_id, source and text share out the copies of all of them. Extra columns
+    may have any name.
+    """
+    copies = mix_copies(spark, docs, weights).groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    own = F.floor(F.col("copies") / F.col("rows")) + (nth <= F.col("copies") % F.col("rows")).cast("int")
+    return (
+        docs.select(F.struct("*").alias("row"), _row_key().alias("key"))
+        .join(copies, "key")
+        .select("row", own.cast("int").alias("own"))
+        .select("row", F.explode(F.expr("array_repeat(0, own)")))
+        .select("row.*")
     )
-    return repeated.drop("_id", "_copies", "_nth", "_copy")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,19 @@ def test_documents_repeat_as_often_as_counted(spark):
 
 def test_empty_table(spark):
     assert mixing.mix_documents(spark, documents(spark).where("false")).count() == 0
+
+
+def test_rows_with_one_id_keep_their_own_copies_and_columns(spark):
+    big = 2**53 + 1
+    rows = [(big, "one two three", "a", 1, 2), (big, "four", "b", 3, 4), (None, "five six", "a", 5, 6), (None, "x " * 9, "b", 7, 8)]
+    docs = spark.createDataFrame(rows * 3, "doc_id long, text string, source string, _copies int, key int")
+    copies = mixing.mix_copies(spark, docs).collect()
+    wanted, found = {}, {}
+    for row in copies:
+        wanted[row.doc_id, row["size"]] = wanted.get((row.doc_id, row["size"]), 0) + row.copies
+    mixed = mixing.mix_documents(spark, docs)
+    assert mixed.columns == docs.columns
+    for row in mixed.collect():
+        assert tuple(row) in rows
+        found[row.doc_id, len(row.text.split())] = found.get((row.doc_id, len(row.text.split())), 0) + 1
+    assert found == {name: n for name, n in wanted.items() if n}
