@@ -125,14 +125,11 @@ def predict_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     was learned. Equally near languages go by name. Extra columns are not read.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [profiles.predict(text) for text in batch["text"]]
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "lang_pred": [x for x, _ in found], "score": [y for _, y in found]}
-            )
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([profiles.predict(text) for text in texts], columns=["lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", predict("text").alias("found")).select("doc_id", "found.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,3 +53,9 @@ def test_odd_rows(spark):
     none = docs.where("false")
     assert language.predict_languages(docs, language.fit_profiles(none)).where("lang_pred = 'und'").count() == 7
     assert language.predict_languages(none, language.fit_profiles(docs)).count() == 0
+
+
+def test_large_ids_stay_exact_beside_a_null(spark):
+    docs = spark.createDataFrame([(2**53 + 1, "a b"), (None, None)], "doc_id long, text string").coalesce(1)
+    found = language.predict_languages(docs, language.Profiles({})).collect()
+    assert {row.doc_id for row in found} == {2**53 + 1, None}
