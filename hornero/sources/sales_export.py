@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BOM = "\ufeff"
+#: Most rows of a written file.
+FILE_ROWS = 500_000
 
 
 def sniff_separator(first_line: str | None) -> str:
@@ -29,8 +31,8 @@ def read_sales_csv(spark: SparkSession, path: str, sep: str | None = None) -> Da
 
     The separator is sniffed from the first line (one row fetched, no full pass). No type
     inference: inference costs a pass and would turn times into timestamps dated today. Empty
-    fields are NULL; a malformed line keeps its row with NULLs where it cannot be read. Files stay
-    splittable (no multi-line records), so the read parallelises by file block.
+    fields are NULL; a malformed line keeps its row with NULLs where it cannot be read. Plain files stay
+    splittable (no multi-line records), so the read parallelises by file block; gzipped ones by file.
     """
     if sep is None:
         try:
@@ -56,12 +58,15 @@ def read_sales_csv(spark: SparkSession, path: str, sep: str | None = None) -> Da
 
 def write_sales_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write sales rows as headered, fully quoted delimited text (for exchanges and tests).
-    Values keep their surrounding spaces ('M ' and 'M' are different sizes)."""
+    Values keep their surrounding spaces ('M ' and 'M' are different sizes). Files are gzipped, which
+    takes a small part of the disk, and hold few enough rows to be read side by side."""
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("sep", sep)
         .option("quoteAll", True)
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", FILE_ROWS)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

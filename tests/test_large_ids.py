@@ -21,8 +21,8 @@ def data_dir(spark, small, tmp_path_factory):
     for name in os.listdir(small):
         if name != "api_requests.parquet":
             os.symlink(os.path.join(small, name), os.path.join(path, name))
-    log = Tables(spark, small).api_requests
-    log.withColumn("request_id", F.col("request_id") + FAR).write.parquet(table_path(path, "api_requests"))
+    requests = Tables(spark, small).api_requests
+    requests.withColumn("request_id", F.col("request_id") + FAR).write.parquet(table_path(path, "api_requests"))
     return path
 
 
@@ -30,11 +30,12 @@ def same_apart_from_ids(spark, job, small, data_dir, scratch):
     near, far = job(spark, small, scratch + "/near"), job(spark, data_dir, scratch + "/far")
     if "request_id" in far.columns:
         far = far.withColumn("request_id", F.col("request_id") - FAR)
-    near, far = sorted(map(str, near.collect())), sorted(map(str, far.collect()))
+    # An order's own id holds the request's.
+    near, far = (sorted(map(str, df.drop("order_id").collect())) for df in (near, far))
     assert near == far and near
 
 
-@pytest.mark.parametrize("job", [ledger.stock_year_close])
+@pytest.mark.parametrize("job", [ledger.stock_year_close, ledger.apply_receipts])
 def test_movements(spark, small, data_dir, scratch, job):
     same_apart_from_ids(spark, job, small, data_dir, scratch)
     old = {row.id for row in Tables(spark, small).movements.select("id").collect()}
