@@ -35,7 +35,7 @@ def same_apart_from_ids(spark, job, small, data_dir, scratch):
     assert near == far and near
 
 
-@pytest.mark.parametrize("job", [ledger.stock_year_close, ledger.apply_receipts, ledger.apply_issues, orders.place_orders])
+@pytest.mark.parametrize("job", [ledger.stock_year_close, ledger.apply_receipts, ledger.apply_issues, orders.place_orders, ledger.prepare_recipes])
 def test_movements(spark, small, data_dir, scratch, job):
     same_apart_from_ids(spark, job, small, data_dir, scratch)
     old = {row.id for row in Tables(spark, small).movements.select("id").collect()}
