@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hornero.functions import json_body as J
+from hornero.functions.scan import number_after
 from hornero.functions.text import blank_to_null, email_key, fold, strip, trimmed_or_null
 from hornero.operators.orders import ORDER_MODES, ORDER_STATUSES, size_code
 from hornero.operators.parties import resolve_couriers
@@ -539,10 +540,8 @@ def save_recipes(events: DataFrame, recipes: DataFrame, lines: DataFrame, ingred
     fresh = win.select(F.col("tid").alias("recipe_id"), "set_by", F.posexplode("n_lines").alias("pos", "l")).unionByName(
         created.select(F.col("id").alias("recipe_id"), F.col("request_id").alias("set_by"), F.posexplode("lines").alias("pos", "l"))
     )
-    top = lines.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_m"))
-    fresh = fresh.crossJoin(F.broadcast(top)).select(
-        (F.col("_m") + F.col("set_by") * 1_000_000 + F.col("pos") + 1).alias("id"), "recipe_id",
-        F.col("l.ingredient_id").alias("ingredient_id"), F.col("l.qty").alias("qty"),
+    fresh = number_after(lines, fresh, ["set_by", "pos"]).select(
+        "id", "recipe_id", F.col("l.ingredient_id").alias("ingredient_id"), F.col("l.qty").alias("qty"),
     )
     new_lines = old_lines.unionByName(fresh)
     return Change(result, _rejects(ev, F.col("reason")), {"recipes": new_recipes, "recipe_lines": new_lines})
