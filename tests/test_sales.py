@@ -4,6 +4,7 @@ The small export rows built here, junk dates and prices included, are made up fo
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -13,6 +14,7 @@ from hornero.functions.units import divide_half_up
 from hornero.operators import sales as ops
 from hornero.plans import sales as plans
 from hornero.sources.reports import read_report
+from hornero.sources.sales_export import read_sales_csv, write_sales_csv
 from hornero.sources.tables import schema
 from tests.compare import diff, rows_of_duck, rows_of_spark, same_rows
 from tests.conftest import duck, sf_dir
@@ -132,3 +134,12 @@ def test_approximate_orders_on_quiet_days(spark, small):
     found = {r.order_date_std: r.approx_orders for r in plans.daily_orders_approx(spark, small).collect()}
     assert found.keys() == exact.keys()
     assert all(abs(found[day] - n) <= 0.05 * n for day, n in exact.items())
+
+
+def test_written_export_is_compressed_and_reads_back(spark, scratch):
+    rows = [("1", " M ", None), ("2", 'a "b"; c, ñ', "x")] * 3
+    df = spark.createDataFrame(rows, "order_id string, pizza_size string, pizza_name string")
+    write_sales_csv(df, scratch + "/export", ";")
+    files = [name for name in os.listdir(scratch + "/export") if name.startswith("part-")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    assert sorted(map(str, read_sales_csv(spark, scratch + "/export").collect())) == sorted(map(str, df.collect()))
