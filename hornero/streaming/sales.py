@@ -16,12 +16,23 @@ from hornero.sources.versions import default_out
 from hornero.streaming.sinks import BATCH_COL, latest, read_batches, stream_files
 
 LOG = logging.getLogger(__name__)
+#: Rows that a task adds up by order.
+TASK_ROWS = 200_000
 PARTIAL_DDL = "order_date_std date, order_id string, amount decimal(38,4), qty bigint, month date"
 DAILY_DDL = (
     "order_date_std date, daily_sales decimal(38,2), daily_qty bigint, orders bigint, avg_ticket decimal(38,2)"
 )
 
 
+def _by_order(lines: DataFrame, rows: int, amount: str, qty: str) -> DataFrame:
+    """Sums of each day's orders. The lines are dealt out first, to more tasks the more ``rows`` there are:
+    nearly each line has an order of its own, and a task that reads them would hold all of its part."""
+    keys = ["order_date_std", "order_id"]
+    return lines.repartition(1 + rows // TASK_ROWS, *keys).groupBy(*keys).agg(
+        F.sum(amount).cast("decimal(38,4)").alias("amount"), F.sum(qty).cast("bigint").alias("qty")
+    )
+
+
 def run_daily_kpis(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep per-day KPIs current as export files arrive; late rows for any past day update it.
 
@@ -36,10 +47,7 @@ def run_daily_kpis(spark: SparkSession, source: str, out_dir: str, max_files: in
 
     def process(batch: DataFrame, batch_id: int) -> None:
         valid = ops.valid_sales(ops.type_sales(batch))
-        partial = valid.groupBy("order_date_std", "order_id").agg(
-            F.sum("amount").cast("decimal(38,4)").alias("amount"), F.sum("quantity_i").cast("bigint").alias("qty")
-        )
-        partial = partial.withColumn("month", F.trunc("order_date_std", "month"))
+        partial = _by_order(valid, batch.count(), "amount", "quantity_i").withColumn("month", F.trunc("order_date_std", "month"))
         batch_partials = os.path.join(partial_path, f"{BATCH_COL}={batch_id}")
         LOG.debug("batch %d: writing partials", batch_id)
         partial.write.mode("overwrite").partitionBy("month").parquet(batch_partials)
@@ -52,9 +60,7 @@ def run_daily_kpis(spark: SparkSession, source: str, out_dir: str, max_files: in
             F.col(BATCH_COL) <= batch_id
         )
         history = history.join(touched, ["month", "order_date_std"], "left_semi")
-        per_order = history.groupBy("order_date_std", "order_id").agg(
-            F.sum("amount").alias("amount"), F.sum("qty").alias("qty")
-        )
+        per_order = _by_order(history, history.count(), "amount", "qty")
         ops._daily_from_orders(per_order).write.mode("overwrite").parquet(
             os.path.join(daily_path, f"{BATCH_COL}={batch_id}")
         )

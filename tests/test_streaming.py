@@ -93,6 +93,15 @@ def test_sales_stream_equals_batch_after_restart(spark, tmp_path):
     assert same_rows(rows_of_spark(final), rows_of_spark(sales_plans.daily_kpis(spark, data)))
 
 
+def test_more_sales_are_added_up_by_more_tasks(spark, tmp_path, monkeypatch):
+    data, out = sf_dir("sf0.01"), str(tmp_path / "out")
+    monkeypatch.setattr(sales_stream, "TASK_ROWS", 1000)
+    final = sales_stream.sales_stream_daily_kpis(spark, data, out)
+    assert same_rows(rows_of_spark(final), rows_of_spark(sales_plans.daily_kpis(spark, data)))
+    files = spark.read.parquet(out + "/partials").groupBy(F.input_file_name()).count()
+    assert max(row["count"] for row in files.collect()) < 1000
+
+
 def test_order_status_stream_equals_batch_merge(spark, tmp_path):
     data = sf_dir("sf0.01")
     parts = split_table(spark, data, "api_requests", str(tmp_path / "parts"))
