@@ -116,6 +116,16 @@ def test_admission_equals_loop_on_random_batches(spark):
     assert _admit(spark, requests, stock) == admit_loop(requests, stock)
 
 
+def test_answers_of_many_rounds_are_one_table(spark, capsys):
+    lines = spark.createDataFrame([(n, 1, Decimal(9 - n)) for n in range(1, 9)], "request_id bigint, ingredient_id bigint, need decimal(20,2)")
+    decided = lg.admit(spark, lines, spark.createDataFrame([(1, Decimal(12))], "ingredient_id bigint, avail decimal(20,2)"))
+    assert {r.request_id for r in decided.where("accepted").collect()} == {1, 5}
+    capsys.readouterr()
+    decided.explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Union" not in plan and "Exchange" not in plan
+
+
 def test_issues_equal_loop_and_conserve_stock(spark, tmp_path):
     data = sf_dir("sf0.01")
     out = str(tmp_path / "issues")
