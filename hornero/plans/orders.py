@@ -325,6 +325,7 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     use_utc(spark)
     t = State(spark, data_dir, out_dir or default_out(spark, "place_orders"))
     outcome, taken = _take_in(spark, t)
+    taken = taken.checkpoint(eager=True)
     ok = outcome.filter(F.col("reason").isNull())
     # Lines added to a stored order go on after its last one, in arrival order.
     last = t.order_lines.groupBy("order_id").agg(F.max("line_no").alias("last_line"))
