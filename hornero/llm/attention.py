@@ -7,6 +7,7 @@ group; an id's share of its slot makes that a probability of the id itself.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,26 +18,27 @@ SLOTS, OWN, WIDTH = GROUPS * MEMBERS, 900, 32
 #: Tokens of a window, and how many of them only give context if an earlier window scored them.
 WINDOW, CONTEXT = 32, 8
 #: Windows computed at a time; so few that they stay in a core's cache.
-BATCH = 64
+BATCH = 128
 #: Windows of a training step.
-STEP = 32
-#: Largest exponent in scoring; a sum over all slots stays finite.
+STEP = 128
+#: Largest exponent; a sum over all slots stays finite.
 HIGHEST = np.float32(80)
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
+SHAPES = {
+    "token": (SLOTS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
+    "value": (WIDTH, WIDTH), "group": (WIDTH, GROUPS), "group_bias": (GROUPS,),
+    "member": (GROUPS, WIDTH, MEMBERS), "member_bias": (GROUPS, MEMBERS),
+}
+
 Weights = dict[str, np.ndarray]
 
 
 def start_weights(seed: int = 0, counts: np.ndarray | None = None) -> Weights:
     """Random weights; with ``counts`` of all slots, chances start at the slots' frequencies."""
     rng = np.random.default_rng(seed)
-    shapes = {
-        "token": (SLOTS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-        "value": (WIDTH, WIDTH), "group": (WIDTH, GROUPS), "group_bias": (GROUPS,),
-        "member": (GROUPS, WIDTH, MEMBERS), "member_bias": (GROUPS, MEMBERS),
-    }
     scale = {"group_bias": 0.0, "member_bias": 0.0, "place": 0.02, "group": 0.05, "member": 0.05}
-    weights = {name: (rng.normal(size=s) * scale.get(name, 0.3)).astype(np.float32) for name, s in shapes.items()}
+    weights = {name: (rng.normal(size=s) * scale.get(name, 0.3)).astype(np.float32) for name, s in SHAPES.items()}
     if counts is not None:
         members = counts.reshape(GROUPS, MEMBERS) + 0.5
         for name, often in (("group_bias", members.sum(axis=1)), ("member_bias", members)):
@@ -48,74 +50,94 @@ def join_weights(weights: Weights) -> np.ndarray:
     return np.concatenate([part.ravel() for part in weights.values()])
 
 
-def split_weights(joined: np.ndarray) -> Weights:
-    weights, first = start_weights(), 0
-    for name, part in weights.items():
-        weights[name] = joined[first : first + part.size].reshape(part.shape).astype(np.float32)
-        first += part.size
+def _cut(joined: np.ndarray) -> Weights:
+    """The weights as views of ``joined``."""
+    weights, first = {}, 0
+    for name, shape in SHAPES.items():
+        size = math.prod(shape)
+        weights[name] = joined[first : first + size].reshape(shape)
+        first += size
     return weights
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    x /= x.sum(axis=-1, keepdims=True)
-    return x
+def split_weights(joined: np.ndarray) -> Weights:
+    return _cut(joined.astype(np.float32))
+
+
+def _attend(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How places match, their attention and what it mixes, for windows of inputs ``x``."""
+    match = weights["query"] @ weights["key"].T / np.float32(WIDTH**0.5)
+    asked = (x.reshape(-1, WIDTH) @ match).reshape(x.shape)
+    turned = np.ascontiguousarray(x.transpose(0, 2, 1))
+    seen = asked @ turned
+    np.minimum(seen, HIGHEST, out=seen)
+    seen += _MASK
+    np.exp(seen, out=seen)
+    seen /= seen @ np.ones((WINDOW, 1), seen.dtype)
+    return match, asked, turned, seen, seen @ x
 
 
-def _attend(weights: Weights, slots: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Inputs, projections, attention and hidden states of windows of slots."""
-    x = weights["token"][slots] + weights["place"]
-    query, key, value = (x @ weights[name] for name in ("query", "key", "value"))
-    seen = _softmax(query @ key.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + _MASK)
-    return x, query, key, value, seen, x + seen @ value
+def _sort_chosen(counted: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The counted places with the groups and members that follow them. Places of one group lie side by
+    side, so that each group is a slice."""
+    chosen = np.flatnonzero(counted)
+    groups, members = np.divmod(following.ravel().take(chosen).astype(np.int16), np.int16(MEMBERS))
+    order = np.argsort(groups, kind="stable")
+    return chosen[order], groups[order], members[order]
 
 
-def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each group that occurs, with its places."""
-    order, ends = np.argsort(groups, kind="stable"), np.cumsum(np.bincount(groups, minlength=GROUPS))
-    for group, (start, end) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
-        if start < end:
-            yield group, order[start:end]
+def _slices(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each group that occurs in sorted ``groups``, with its places."""
+    stops = np.cumsum(np.bincount(groups, minlength=GROUPS)).tolist()
+    for group, (start, stop) in enumerate(zip([0, *stops], stops)):
+        if start < stop:
+            yield group, slice(start, stop)
 
 
 def slopes(weights: Weights, slots: np.ndarray, following: np.ndarray, counted: np.ndarray) -> tuple[float, Weights]:
     """Mean loss over the counted places, in nats, and its gradient."""
-    x, query, key, value, seen, hidden = _attend(weights, slots)
+    x = weights["token"].take(slots, axis=0) + weights["place"]
+    match, asked, turned, seen, mixed = _attend(weights, x)
+    flat, mixed = x.reshape(-1, WIDTH), mixed.reshape(-1, WIDTH)
     result = {name: np.zeros_like(part) for name, part in weights.items()}
-    chosen = np.flatnonzero(counted)
+    chosen, groups, members = _sort_chosen(counted, following)
     total = np.float32(max(1, len(chosen)))
-    ends = hidden.reshape(-1, WIDTH)[chosen]
-    groups, members = np.divmod(following.ravel()[chosen], MEMBERS)
+    mixed = mixed.take(chosen, axis=0)
+    ends = flat.take(chosen, axis=0) + mixed @ weights["value"]
 
     def miss(logits: np.ndarray, right: np.ndarray) -> tuple[float, np.ndarray]:
         """Loss of the right choices, and how far each chance is off."""
-        chance, places = _softmax(logits), np.arange(len(right))
+        chance, places = np.exp(np.minimum(logits, HIGHEST, out=logits), out=logits), np.arange(len(right))
+        chance /= chance @ np.ones((chance.shape[1], 1), chance.dtype)
         lost = -float(np.log(chance[places, right] + 1e-30).sum() / total)
         chance[places, right] -= 1
-        return lost, chance / total
+        chance /= total
+        return lost, chance
 
     loss, wrong = miss(ends @ weights["group"] + weights["group_bias"], groups)
     result["group"], result["group_bias"] = ends.T @ wrong, wrong.sum(axis=0)
     d_ends = wrong @ weights["group"].T
-    for group, rows in _by_group(groups):
-        own = ends[rows]
-        lost, wrong = miss(own @ weights["member"][group] + weights["member_bias"][group], members[rows])
+    for group, rows in _slices(groups):
+        lost, wrong = miss(ends[rows] @ weights["member"][group] + weights["member_bias"][group], members[rows])
         loss += lost
-        result["member"][group], result["member_bias"][group] = own.T @ wrong, wrong.sum(axis=0)
+        result["member"][group], result["member_bias"][group] = ends[rows].T @ wrong, wrong.sum(axis=0)
         d_ends[rows] += wrong @ weights["member"][group].T
-    back = np.zeros_like(hidden)
-    back.reshape(-1, WIDTH)[chosen] = d_ends
-    d_value = seen.transpose(0, 2, 1) @ back
-    d_seen = back @ value.transpose(0, 2, 1)
-    d_score = seen * (d_seen - (d_seen * seen).sum(axis=-1, keepdims=True)) / np.float32(WIDTH**0.5)
-    d_query, d_key = d_score @ key, d_score.transpose(0, 2, 1) @ query
-    flat = x.reshape(-1, WIDTH)
-    d_x = back.copy()
-    for name, part in (("query", d_query), ("key", d_key), ("value", d_value)):
-        result[name] = flat.T @ part.reshape(-1, WIDTH)
-        d_x += part @ weights[name].T
-    np.add.at(result["token"], slots.ravel(), d_x.reshape(-1, WIDTH))
-    result["place"] = d_x.sum(axis=0)
+    d_x = np.zeros_like(flat)
+    d_x[chosen] = d_ends
+    result["value"] = mixed.T @ d_ends
+    d_mixed = (d_x @ weights["value"].T).reshape(x.shape)
+    d_seen = d_mixed @ turned
+    d_seen -= (d_seen * seen) @ np.ones((WINDOW, 1), seen.dtype)
+    d_seen *= seen
+    d_asked = (d_seen @ x).reshape(-1, WIDTH)
+    d_match = flat.T @ d_asked / np.float32(WIDTH**0.5)
+    result["query"], result["key"] = d_match @ weights["key"], d_match.T @ weights["query"]
+    d_x += d_asked @ match.T
+    d_x += (seen.transpose(0, 2, 1) @ d_mixed + d_seen.transpose(0, 2, 1) @ asked).reshape(-1, WIDTH)
+    result["place"] = d_x.reshape(x.shape).sum(axis=0)
+    order = np.argsort(slots.ravel().astype(np.int16), kind="stable")
+    found, firsts = np.unique(slots.ravel()[order], return_index=True)
+    result["token"][found] = np.add.reduceat(d_x[order], firsts, axis=0)
     return loss, result
 
 
@@ -143,28 +165,29 @@ def train(weights: Weights, texts: list[np.ndarray], end: int, seed: int, rate:
     """Adam over windows in random order."""
     before, following, scored = cut_windows(texts, end)
     rng = np.random.default_rng(seed)
-    first = {name: np.zeros_like(part) for name, part in weights.items()}
-    second = {name: np.zeros_like(part) for name, part in weights.items()}
-    weights, step, size = dict(weights), 0, STEP
+    joined = join_weights(weights).astype(np.float32)
+    # Small weights keep exponents away from overflow, so that no sum needs a shift.
+    least = join_weights({name: np.full_like(part, -30 if name.endswith("bias") else -2) for name, part in weights.items()})
+    first, second, step = np.zeros_like(joined), np.zeros_like(joined), 0
     for _ in range(passes):
         order = rng.permutation(len(before))
-        for start in range(0, len(order), size):
-            rows, step = order[start : start + size], step + 1
-            _, slope = slopes(weights, before[rows], np.maximum(following[rows], 0), scored[rows].astype(np.float32))
-            for name, part in slope.items():
-                first[name] = 0.9 * first[name] + 0.1 * part
-                second[name] = 0.98 * second[name] + 0.02 * part**2
-                move = first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.98**step)) + 1e-8)
-                # Small weights keep exponents away from overflow, so that scoring needs no shift.
-                least = -30 if name.endswith("bias") else -2
-                weights[name] = np.clip(weights[name] - rate * move, least, 2).astype(np.float32)
-    return weights
+        for start in range(0, len(order), STEP):
+            rows, step = order[start : start + STEP], step + 1
+            _, slope = slopes(_cut(joined), before[rows], np.maximum(following[rows], 0), scored[rows])
+            part = join_weights(slope)
+            first += np.float32(0.1) * (part - first)
+            second += np.float32(0.02) * (part * part - second)
+            size = np.sqrt(second)
+            size += np.float32(1e-8)
+            joined -= np.float32(rate * (1 - 0.98**step) ** 0.5 / (1 - 0.9**step)) * first / size
+            np.clip(joined, least, 2, out=joined)
+    return _cut(joined)
 
 
 def _log_chance(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
     np.minimum(logits, HIGHEST, out=logits)
     picked = logits[np.arange(len(right)), right]
-    return picked - np.log(np.exp(logits, out=logits).sum(axis=1))
+    return picked - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype))
 
 
 @dataclass(frozen=True)
@@ -185,23 +208,18 @@ class LanguageModel:
         total = np.add.reduceat(self.shares[np.concatenate(texts)].astype(float), starts)
         before, following, scored = cut_windows([self.slots[text] for text in texts], int(self.slots[self.end]))
         owner = np.repeat(np.arange(len(texts)), 1 + np.maximum(0, -(-(lengths - WINDOW) // (WINDOW - CONTEXT))))
-        lookup = self.weights["token"][:, None] + self.weights["place"]
-        match = self.weights["query"] @ self.weights["key"].T / np.float32(WIDTH**0.5)
-        place, ones = np.arange(WINDOW), np.ones((WINDOW, 1), np.float32)
         # Slots and groups without ids have no chance.
         filled = np.bincount(self.slots, minlength=SLOTS).reshape(GROUPS, MEMBERS) > 0
         group_bias = np.where(filled.any(axis=1), self.weights["group_bias"], np.float32(-1e9))
         member_bias = np.where(filled, self.weights["member_bias"], np.float32(-1e9))
         for first in range(0, len(before), BATCH):
             rows = slice(first, first + BATCH)
-            x = lookup[before[rows], place]
-            seen = np.exp(np.minimum((x @ match) @ x.transpose(0, 2, 1), HIGHEST) + _MASK)
-            mixed = (seen @ x) / (seen @ ones)
-            chosen = np.flatnonzero(scored[rows])
-            hidden = x.reshape(-1, WIDTH)[chosen] + mixed.reshape(-1, WIDTH)[chosen] @ self.weights["value"]
-            groups, members = np.divmod(following[rows].ravel()[chosen], MEMBERS)
+            x = self.weights["token"].take(before[rows], axis=0) + self.weights["place"]
+            mixed = _attend(self.weights, x)[-1].reshape(-1, WIDTH)
+            chosen, groups, members = _sort_chosen(scored[rows], following[rows])
+            hidden = x.reshape(-1, WIDTH).take(chosen, axis=0) + mixed.take(chosen, axis=0) @ self.weights["value"]
             chance = _log_chance(hidden @ self.weights["group"] + group_bias, groups)
-            for group, own in _by_group(groups):
+            for group, own in _slices(groups):
                 chance[own] += _log_chance(hidden[own] @ self.weights["member"][group] + member_bias[group], members[own])
             total += np.bincount(owner[first + chosen // WINDOW], chance, len(texts))
         return total / np.log(10)

@@ -69,11 +69,6 @@ class Subwords:
         except KeyError:  # a piece too long or too odd to keep
             return b"".join([known[x] if x in known else self._plain(x).tobytes() for x in pieces])
 
-    def starts_word(self) -> np.ndarray:
-        """For each id up to ``END``, whether it stands for a piece that begins with a space."""
-        single = self._encoding.decode_single_token_bytes
-        return np.array([single(i)[:1] == b" " for i in range(END)] + [False])
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text; null and empty texts have none."""
         cut = [_cut(text) if text else [] for text in texts]

@@ -43,6 +43,28 @@ def test_attention_beats_word_frequencies_on_held_out_texts(spark, medium):
     assert len(rows) > 100 and score > base
 
 
+def test_words_beyond_the_table_get_their_share(spark, small, monkeypatch):
+    monkeypatch.setattr(scoring, "FREQUENT", 50)
+    docs = read_table(spark, small, "documents").select("doc_id", "text")
+    words = scoring.count_words(docs).cache()
+    lexicon, distinct = scoring.build_lexicon(words, docs.count())
+    model = scoring.fit_model(docs, lexicon, distinct)
+    assert 0 < len(lexicon.frequent) <= 50 < distinct.sum()
+    whole = np.zeros(attention.SLOTS)
+    for word, n in words.collect():
+        ids, rare = lexicon.encode([] if word is None else [word])
+        whole[model.slots[ids[0]]] += np.exp(float(model.shares[ids[0]])) * (n + 0.5 if rare else 1)
+    # One unknown word for each kind of ending.
+    for number in range(len(lexicon.frequent), lexicon.end):
+        whole[model.slots[number]] += np.exp(float(model.shares[number])) * 0.5
+    assert np.allclose(whole[np.unique(model.slots)], 1, atol=1e-4)
+
+
+def test_context_tells_more_than_word_frequencies(spark, medium):
+    rows = [row for row in scoring.document_scores(spark, medium).collect() if row.held_out]
+    assert sum(row.score - row.base_score for row in rows) > 0.2 * sum(row.n_tokens for row in rows)
+
+
 def test_slopes_match_differences():
     rng = np.random.default_rng(0)
     weights = {name: part.astype(float) for name, part in attention.start_weights().items()}
