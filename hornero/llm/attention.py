@@ -141,13 +141,13 @@ def slopes(weights: Weights, slots: np.ndarray, following: np.ndarray, counted:
     return loss, result
 
 
-def cut_windows(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cut_windows(texts: list[np.ndarray], end: int, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows over texts, each an array of places that ends with ``end``.
 
     Returns for every window what comes before each place, the place itself (-1 beyond the text),
     and where the window scores. Each place of each text is scored in exactly one window.
     """
-    step, before, following, scored = WINDOW - CONTEXT, [], [], []
+    step, before, following, scored = WINDOW - context, [], [], []
     for text in texts:
         count = 1 + max(0, -(-(len(text) - WINDOW) // step))
         padded = np.full((count - 1) * step + WINDOW + 1, -1, np.int64)
@@ -156,14 +156,14 @@ def cut_windows(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarr
         before.append(np.maximum(padded[places], 0))
         following.append(padded[places + 1])
         counts = following[-1] >= 0
-        counts[1:, :CONTEXT] = False
+        counts[1:, :context] = False
         scored.append(counts)
     return np.concatenate(before), np.concatenate(following), np.concatenate(scored)
 
 
 def train(weights: Weights, texts: list[np.ndarray], end: int, seed: int, rate: float, passes: int = 1) -> Weights:
-    """Adam over windows in random order."""
-    before, following, scored = cut_windows(texts, end)
+    """Adam over windows in random order. They don't overlap, so that each is learned from as a whole."""
+    before, following, scored = cut_windows(texts, end, 0)
     rng = np.random.default_rng(seed)
     joined = join_weights(weights).astype(np.float32)
     # Small weights keep exponents away from overflow, so that no sum needs a shift.

@@ -52,7 +52,7 @@ def test_words_beyond_the_table_get_their_share(spark, small, monkeypatch):
     assert 0 < len(lexicon.frequent) <= 50 < distinct.sum()
     whole = np.zeros(attention.SLOTS)
     for word, n in words.collect():
-        ids, rare = lexicon.encode([] if word is None else [word])
+        ids, rare = lexicon.encode(word)
         whole[model.slots[ids[0]]] += np.exp(float(model.shares[ids[0]])) * (n + 0.5 if rare else 1)
     # One unknown word for each kind of ending.
     for number in range(len(lexicon.frequent), lexicon.end):
